@@ -7,8 +7,3 @@ from pyspark.sql import functions as F
 def dot(left: str, right: str, length: int) -> Column:
     """The dot product. It is written out term by term because Spark compiles no lambdas."""
     return F.expr(" + ".join(f"`{left}`[{k}] * `{right}`[{k}]" for k in range(length)))
-
-
-def norm(vector: str, length: int) -> Column:
-    """The Euclidean length."""
-    return F.sqrt(dot(vector, vector, length))

@@ -2,84 +2,70 @@
 
 Users and items are treated alike. A block is home to some *members* of one side, and each rating
 links a member to a *partner* on the other. To solve for a member, its home needs the Gram matrix
-of all partners and the *moments* of its own: the sum of ``z z^T``, where ``z`` is a partner's
-vector with a 1 appended.
+of the whole other side and the *moments* of its partners: the sum of ``z z^T``, where ``z`` is a
+partner's vector with a 1 appended.
 
 Ordinarily the partners' vectors travel to the member. A *hot* member has too many ratings for
 that, so its partners' blocks sum the moments where they are and send only the sums.
 """
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicrec.models.blocks import Arrays, Inbox, Parcel, add_up, address
+from topicrec.models.blocks import Arrays, Inbox, Parcel, add_up, address, equal_groups, narrowed
 
-# Kinds of parcel. Results travel as the name of their side.
+# Kinds of parcel. Results travel under the name of their side.
 GIVEN, VECTORS, MOMENTS, GRAM, LOSS = "given", "vectors", "moments", "gram", "loss"
 USER, ITEM = "user", "item"
 
-# Vectors gathered at a time, few enough to stay in the processor's cache.
-_CHUNK = 16_384
-
 
 def pack(entries: pa.Table) -> Arrays:
     """Index a block's entries: id, partner, partner_block and sum_for_partner.
 
     An entry without a partner only names a block that needs a hot member's vector.
     """
-    ids = np.unique(entries["id"].to_numpy())
-
-    def member_rows(table: pa.Table) -> np.ndarray:
-        return np.searchsorted(ids, table["id"].to_numpy()).astype(np.int32)
-
-    held = entries.filter(entries["partner"].is_valid())
-    held = held.sort_by([("id", "ascending"), ("partner", "ascending")])
-    summed = entries.filter(entries["sum_for_partner"])
-    summed = summed.sort_by([(name, "ascending") for name in ("partner_block", "partner", "id")])
-    hot_starts = np.sort(np.unique(summed["partner"].to_numpy(), return_index=True)[1])
+    ids, members = np.unique(entries["id"].to_numpy(), return_inverse=True)
+    entries = entries.append_column("member", pa.array(members))
+    held = _sorted(entries.filter(entries["partner"].is_valid()), "member", "partner")
+    summed = _sorted(entries.filter(entries["sum_for_partner"]), "partner_block", "partner", "id")
+    hot_starts = np.sort(np.unique(summed["partner"], return_index=True)[1])
     sent = entries.filter(pc.invert(entries["sum_for_partner"]))
-    routes = np.unique(sent["partner_block"].to_numpy() * np.int64(len(ids)) + member_rows(sent))
+    routes = sent.group_by(["partner_block", "member"], use_threads=False).aggregate([])
+    routes = _sorted(routes, "partner_block", "member")
     return {
         "ids": ids,
-        "n_held": np.bincount(member_rows(held), minlength=len(ids)),
-        "held_partners": np.unique(held["partner"].to_numpy(), return_inverse=True)[1],
-        "route_blocks": (routes // len(ids)).astype(np.int32),
-        "route_members": (routes % len(ids)).astype(np.int32),
-        "hot_ids": summed["partner"].to_numpy()[hot_starts],
-        "hot_blocks": summed["partner_block"].to_numpy()[hot_starts],
-        "n_summed": np.diff(hot_starts, append=len(summed)),
-        "summed_members": member_rows(summed),
+        "n_held": narrowed(np.bincount(held["member"], minlength=len(ids))),
+        "held_partners": narrowed(np.unique(held["partner"], return_inverse=True)[1]),
+        "route_blocks": narrowed(routes["partner_block"]),
+        "route_members": narrowed(routes["member"]),
+        "hot_ids": summed["partner"][hot_starts],
+        "hot_blocks": summed["partner_block"][hot_starts],
+        "n_summed": np.diff(hot_starts, append=len(summed["member"])),
+        "summed_members": narrowed(summed["member"]),
     }
 
 
-def _moments(
-    vectors: np.ndarray, rows: np.ndarray, sizes: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield group numbers with their moments, for consecutive groups of ``rows`` of ``vectors``.
+def _sorted(table: pa.Table, *order: str) -> Arrays:
+    table = table.sort_by([(name, "ascending") for name in order])
+    return {name: table[name].to_numpy() for name in table.column_names}
 
-    Groups of equal size are stacked and multiplied in one call.
-    """
-    extended = np.column_stack([vectors, np.ones(len(vectors))])
-    starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes):
-        equal = np.flatnonzero(sizes == size)
-        at_once = ceil(_CHUNK / (size + extended.shape[1]))
-        for first in range(0, len(equal), at_once):
-            groups = equal[first : first + at_once]
-            stacked = extended[rows[starts[groups, None] + np.arange(size)]]
-            yield groups, stacked.transpose(0, 2, 1) @ stacked
+
+def _moments(vectors: np.ndarray) -> np.ndarray:
+    """The moments of each of a stack of equally large groups of vectors."""
+    extended = np.concatenate([vectors, np.ones((*vectors.shape[:2], 1))], axis=2)
+    return extended.mT @ extended
 
 
 def _share(block: int, arrays: Arrays, vectors: np.ndarray) -> Iterator[Parcel]:
     """Send the members' vectors, or for hot partners their moments, to the partners' homes."""
-    routed = arrays["route_members"]
-    yield from address(arrays["route_blocks"], block, VECTORS, arrays["ids"][routed], vectors[routed])
+    ids, routed = arrays["ids"], arrays["route_members"]
+    yield from address(arrays["route_blocks"], block, VECTORS, ids[routed], vectors[routed])
     sums = np.empty((len(arrays["hot_ids"]), (vectors.shape[1] + 1) ** 2))
-    for partners, moments in _moments(vectors, arrays["summed_members"], arrays["n_summed"]):
+    for partners, places in equal_groups(arrays["n_summed"]):
+        moments = _moments(vectors[arrays["summed_members"][places]])
         sums[partners] = moments.reshape(len(partners), -1)
     yield from address(arrays["hot_blocks"], block, MOMENTS, arrays["hot_ids"], sums)
 
@@ -90,24 +76,60 @@ def _share_gram(block: int, peers: range, vectors: np.ndarray) -> Iterator[Parce
 
 
 def announce(block: int, arrays: Arrays, inbox: Inbox, peers: range) -> Iterator[Parcel]:
-    """Share given vectors with the blocks ``peers`` of the other side, as if just solved for."""
+    """Share given vectors with the other side, whose blocks are ``peers``, as if just solved."""
     (given,) = inbox[GIVEN]
     yield from _share_gram(block, peers, given.values)
     if arrays:
         yield from _share(block, arrays, given.values[np.searchsorted(given.ids, arrays["ids"])])
 
 
-def _member_moments(
-    arrays: Arrays, inbox: Inbox, n_factors: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield members with their whole moments: over the ratings held here, plus those received."""
-    partners = add_up(inbox[VECTORS])[1] if inbox[VECTORS] else np.empty((0, n_factors))
-    received = dict(zip(*add_up(inbox[MOMENTS]), strict=True)) if inbox[MOMENTS] else {}
-    is_hot = np.isin(arrays["ids"], list(received))
-    for members, moments in _moments(partners, arrays["held_partners"], arrays["n_held"]):
-        for place in np.flatnonzero(is_hot[members]):
-            moments[place] += received[arrays["ids"][members[place]]].reshape(moments.shape[1:])
-        yield members, moments
+def _solve_from_moments(
+    gram: np.ndarray, moments: np.ndarray, reg: float, alpha: float
+) -> np.ndarray:
+    k = len(gram)
+    lhs = gram + alpha * moments[:, :k, :k]
+    lhs[:, np.arange(k), np.arange(k)] += reg * moments[:, k, k:]
+    return np.linalg.solve(lhs, (1 + alpha) * moments[:, :k, k:])[:, :, 0]
+
+
+def _solve_from_partners(
+    gram: np.ndarray, partners: np.ndarray, reg: float, alpha: float
+) -> np.ndarray:
+    _, n_ratings, k = partners.shape
+    if n_ratings >= k:
+        return _solve_from_moments(gram, _moments(partners), reg, alpha)
+    # Most members have fewer ratings than factors. By the Woodbury identity, they need only a
+    # system of one equation per rating.
+    scaled = partners @ np.linalg.inv(gram + reg * n_ratings * np.eye(k))
+    weights = np.linalg.solve(np.eye(n_ratings) + alpha * scaled @ partners.mT, np.ones(n_ratings))
+    return (1 + alpha) * (weights[:, None, :] @ scaled)[:, 0, :]
+
+
+def _solve_members(
+    arrays: Arrays, inbox: Inbox, reg: float, alpha: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each member its best vector, the sum of its partners' vectors, and their number."""
+    gram = add_up(inbox[GRAM])[1]
+    k = len(gram)
+    received = add_up(inbox[VECTORS])[1] if inbox[VECTORS] else np.empty((0, k))
+    n_ratings = arrays["n_held"].astype(np.int64)
+    vectors, partner_sums = np.empty((2, len(n_ratings), k))
+    for members, places in equal_groups(n_ratings, overhead=k):
+        if places.size:
+            partners = received.take(arrays["held_partners"][places], axis=0)
+            vectors[members] = _solve_from_partners(gram, partners, reg, alpha)
+            partner_sums[members] = partners.sum(axis=1)
+
+    if inbox[MOMENTS]:
+        hot_ids, sums = add_up(inbox[MOMENTS])
+        hot, moments = np.searchsorted(arrays["ids"], hot_ids), sums.reshape(-1, k + 1, k + 1)
+        # Ratings between two hot members are held at home like ordinary ones.
+        for member, end, total in zip(hot, np.cumsum(n_ratings)[hot], moments, strict=True):
+            held = arrays["held_partners"][end - n_ratings[member] : end]
+            total += _moments(received[None, held])[0]
+        vectors[hot] = _solve_from_moments(gram, moments, reg, alpha)
+        partner_sums[hot], n_ratings[hot] = moments[:, k, :k], moments[:, k, k]
+    return vectors, partner_sums, n_ratings
 
 
 def solve(
@@ -133,16 +155,7 @@ def solve(
     if not arrays:
         return
 
-    ids, gram = arrays["ids"], add_up(inbox[GRAM])[1]
-    k = len(gram)
-    vectors, sums = np.empty((len(ids), k)), np.empty((len(ids), k + 1))
-    for members, moments in _member_moments(arrays, inbox, k):
-        sums[members] = moments[:, k]
-        lhs = gram + alpha * moments[:, :k, :k]
-        lhs[:, np.arange(k), np.arange(k)] += reg * moments[:, k, k:]
-        vectors[members] = np.linalg.solve(lhs, (1 + alpha) * moments[:, :k, k:])[..., 0]
-    partner_sums, n_ratings = sums[:, :k], sums[:, k]
-
+    vectors, partner_sums, n_ratings = _solve_members(arrays, inbox, reg, alpha)
     # At their minimum, the items' errors and penalties come to (1 + alpha) * (1 - score) per
     # rating. The users' penalties make up the rest of the loss.
     if side == ITEM:
@@ -151,6 +164,6 @@ def solve(
         loss = reg * n_ratings @ np.square(vectors).sum(axis=1)
     yield Parcel(block, block, LOSS, np.array([iteration]), np.array([[loss]]))
     if keep:
-        yield Parcel(block, block, side, ids, np.column_stack([vectors, n_ratings]))
+        yield Parcel(block, block, side, arrays["ids"], np.column_stack([vectors, n_ratings]))
     yield from _share_gram(block, peers, vectors)
     yield from _share(block, arrays, vectors)

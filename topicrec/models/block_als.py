@@ -1,7 +1,7 @@
 """Alternating least squares over cached blocks, for the fits that ``pyspark.ml`` cannot do.
 
 It fits many independent models in the same Spark stages, takes 64-bit ids, spreads a user or item
-with a large share of the ratings over many tasks, starts from given vectors, and resumes after a
+with a large share of the ratings over many tasks, starts from fixed vectors, and resumes after a
 stop. Ratings have model_id, user_id and item_id; vectors have model_id, side, id, n_ratings and
 factors.
 """
@@ -9,7 +9,8 @@ factors.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import groupby
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,18 +19,16 @@ from pyspark.sql import functions as F
 from topicrec.functions.hashing import HASH_RANGE, bucket, seeded_hash
 from topicrec.models import als_steps
 from topicrec.models.als_steps import ITEM, USER
-from topicrec.models.blocks import Blocks, Step, cached_blocks, entries_per_block, write_blocks
+from topicrec.models.blocks import Blocks, BlockSize, cached_blocks, write_blocks
 from topicrec.models.progress import fingerprint, iterate, open_progress
-from topicrec.operators.joins import skew_join
-from topicrec.session import run_each, task_slots
+from topicrec.operators.joins import spread
+from topicrec.session import run_together, task_slots
 from topicrec.settings import FactorSettings
 from topicrec.sources import files
 from topicrec.sources.scratch import materialize, scratch_path
 
 # A block receives at most one vector per rating: 240 MB with 30 factors.
-MAX_BLOCK_RATINGS = 1_000_000
-# A user or item is hot when it would fill more than this share of a block.
-HOT_SHARE = 0.25
+RATING_BLOCKS = BlockSize(limit=1_000_000)
 # The layout is planned from one collected row per model.
 MAX_MODELS = 10_000
 
@@ -42,99 +41,165 @@ class BlockFit:
     losses: DataFrame
 
 
+def fit_in_blocks(
+    ratings: DataFrame,
+    settings: FactorSettings,
+    progress_path: str | None = None,
+    save_every: int = 5,
+    block_size: BlockSize = RATING_BLOCKS,
+) -> BlockFit:
+    """Fit a model for each ``model_id``; the result does not depend on the cluster's size.
+
+    Called again with the same ``progress_path``, the fit goes on from its last saved iteration.
+    """
+    spark = ratings.sparkSession
+    models = _per_model(ratings, F.count("*"), fingerprint("user_id", "item_id"))
+    identity = {**asdict(settings), "iterations": None, "ratings": models}
+    progress = open_progress(spark, progress_path, identity)
+    sizes = {model: size for model, size, _ in models}
+    folder = progress.write_once("blocks", partial(_write_sides, ratings, sizes, block_size))
+
+    with _open_solver(spark, folder, settings) as solver:
+
+        def advance(parcels: DataFrame | None, iterations: range) -> DataFrame:
+            if parcels is None:
+                parcels = solver.announce(_start_vectors(ratings, settings))
+            for iteration in iterations:
+                for side in (USER, ITEM):
+                    parcels = solver.solve(side, parcels, iteration, iteration == iterations[-1])
+            return parcels
+
+        _, state = iterate(progress, advance, settings.iterations, save_every)
+        return BlockFit(solver.vectors(state), solver.losses(state))
+
+
+def solve_users(
+    ratings: DataFrame,
+    items: DataFrame,
+    settings: FactorSettings,
+    block_size: BlockSize = RATING_BLOCKS,
+) -> DataFrame:
+    """The user vectors that minimise the loss for fixed ``items`` (model_id, id, factors).
+
+    Every rated item must be among them.
+    """
+    spark = ratings.sparkSession
+    # Unrated items take up room too: they enter the Gram matrix.
+    entries = ratings.select("model_id").unionByName(items.select("model_id"))
+    folder = scratch_path(spark, "blocks")
+    _write_sides(ratings, dict(_per_model(entries, F.count("*"))), block_size, folder)
+    with _open_solver(spark, folder, settings) as solver:
+        solved = solver.solve(USER, solver.announce(items), iteration=1, keep=True)
+        return materialize(solver.vectors(solved), "user-vectors")
+
+
+def ratings_per_member(ratings: DataFrame) -> DataFrame:
+    """model_id, side, id and n_ratings of every rated user and item."""
+    users, items = (
+        ratings.groupBy("model_id", F.col(f"{side}_id").alias("id")).agg(
+            F.lit(side).alias("side"), F.count("*").alias("n_ratings")
+        )
+        for side in (USER, ITEM)
+    )
+    return users.unionByName(items)
+
+
+def _start_vectors(ratings: DataFrame, settings: FactorSettings) -> DataFrame:
+    """Item vectors with components between -0.5 and 0.5 that depend on the seed and id alone."""
+    factors = F.transform(
+        F.sequence(F.lit(0), F.lit(settings.n_factors - 1)),
+        lambda component: seeded_hash(settings.seed, "item_id", component) / HASH_RANGE - 0.5,
+    )
+    rated = spread(ratings.select("model_id", "item_id").distinct(), "item_id")
+    items = rated.groupBy("item_id").agg(F.collect_list("model_id").alias("models"))
+    return items.withColumn("factors", factors).select(
+        F.explode("models").alias("model_id"), F.col("item_id").alias("id"), "factors"
+    )
+
+
+def _per_model(rows: DataFrame, *aggregates: Column) -> list[tuple]:
+    summaries = rows.groupBy("model_id").agg(*aggregates).orderBy("model_id").take(MAX_MODELS + 1)
+    if len(summaries) > MAX_MODELS:
+        raise ValueError(f"At most {MAX_MODELS} models can be fitted at once")
+    return [tuple(summary) for summary in summaries]
+
+
 @dataclass(frozen=True)
 class _Layout:
     """Each model has a run of blocks in proportion to its ratings, the same on both sides."""
 
     model_of_block: list[int]
     partitions: int
-    hot_above: int
 
     @classmethod
-    def plan(cls, spark: SparkSession, sizes: dict[int, int], block_limit: int) -> "_Layout":
+    def plan(cls, spark: SparkSession, sizes: dict[int, int], block_size: BlockSize) -> "_Layout":
         total = sum(sizes.values())
-        per_block = entries_per_block(spark, total, block_limit)
+        partitions = block_size.n_blocks(total, task_slots(spark))
         largest_first = sorted(sizes, key=lambda model: (-sizes[model], model))
-        models = [m for m in largest_first for _ in range(ceil(sizes[m] / per_block))]
-        partitions = min(len(models), max(task_slots(spark), ceil(total / per_block)))
-        return cls(models, max(partitions, 1), hot_threshold(block_limit))
-
-    def peers(self, model: int) -> range:
-        first = self.model_of_block.index(model)
-        return range(first, first + self.model_of_block.count(model))
+        blocks = [m for m in largest_first for _ in range(ceil(partitions * sizes[m] / total))]
+        return cls(blocks, partitions)
+
+    @cached_property
+    def runs(self) -> dict[int, range]:
+        """The blocks of each model."""
+        runs, end = {}, 0
+        for model, blocks in groupby(self.model_of_block):
+            runs[model] = range(end, end + len(list(blocks)))
+            end = runs[model].stop
+        return runs
 
     def home(self, id_column: str) -> Column:
-        """The block of a user or item; null in a model that has no blocks."""
-        runs = {model: self.peers(model) for model in set(self.model_of_block)}
-        models = F.lit(list(runs)).cast("array<int>")
+        """The block of a user or item."""
 
         def of_model(values: list[int]) -> Column:
-            return F.map_from_arrays(models, F.lit(values).cast("array<int>"))[F.col("model_id")]
+            return F.map_from_arrays(_ints(list(self.runs)), _ints(values))[F.col("model_id")]
 
-        first = of_model([run.start for run in runs.values()])
-        return first + bucket(of_model([len(run) for run in runs.values()]), id_column)
+        first = of_model([run.start for run in self.runs.values()])
+        return first + bucket(of_model([len(run) for run in self.runs.values()]), id_column)
 
     def model_id(self) -> Column:
         """The model to which the column ``block`` belongs."""
-        return F.lit(self.model_of_block).cast("array<int>")[F.col("block")].alias("model_id")
-
-    def step(self, work: Callable) -> Step:
-        """Bind a function of ``als_steps`` to the blocks that share a model with its own."""
-        runs = {model: self.peers(model) for model in set(self.model_of_block)}
-        peers = [runs[model] for model in self.model_of_block]
-        return lambda block, arrays, inbox: work(block, arrays, inbox, peers[block])
-
+        return _ints(self.model_of_block)[F.col("block")].alias("model_id")
 
-def hot_threshold(block_limit: int = MAX_BLOCK_RATINGS) -> int:
-    """The number of ratings above which a user's or item's ratings are kept apart."""
-    return int(block_limit * HOT_SHARE)
 
+def _ints(values: list[int]) -> Column:
+    return F.lit(values).cast("array<int>")
 
-def ratings_per_member(ratings: DataFrame) -> DataFrame:
-    """model_id, side, id and ``count`` for every rated user and item."""
-    sides = ratings.select("model_id", F.col("user_id").alias(USER), F.col("item_id").alias(ITEM))
-    return sides.unpivot("model_id", [USER, ITEM], "side", "id").groupBy("model_id", "side", "id").count()
 
+def _hot_ids(ratings: DataFrame, sizes: dict[int, int], hot_above: int) -> dict[str, list[int]]:
+    """The users and items that are hot in any model: at most a few for each block."""
+    if max(sizes.values(), default=0) <= hot_above:
+        return {}
+    hot = ratings_per_member(ratings).where(F.col("n_ratings") > hot_above)
+    return dict(hot.groupBy("side").agg(F.collect_set("id")).collect())
 
-def _per_model(rows: DataFrame, *aggregates: Column) -> list[tuple]:
-    summaries = rows.groupBy("model_id").agg(*aggregates).orderBy("model_id").take(MAX_MODELS + 1)
-    if len(summaries) > MAX_MODELS:
-        raise ValueError(f"At most {MAX_MODELS} models can be fitted at once")
-    return [tuple(summary) for summary in summaries]
-
-
-def _write_sides(ratings: DataFrame, layout: _Layout, folder: str) -> None:
-    """Store the ratings twice, blocked by user and by item."""
-    hot = ratings_per_member(ratings).where(F.col("count") > layout.hot_above)
-    placed = ratings
-    for side in (USER, ITEM):
-        flags = hot.where(F.col("side") == side).select(
-            "model_id", F.col("id").alias(f"{side}_id"), F.lit(True).alias(f"{side}_hot")
-        )
-        placed = skew_join(placed, flags, ["model_id", f"{side}_id"], "left").fillna(False)
-        placed = placed.withColumn(f"{side}_block", layout.home(f"{side}_id"))
 
-    def write_side(side: str) -> None:
-        entries = _entries(placed, side, ITEM if side == USER else USER)
+def _write_sides(
+    ratings: DataFrame, sizes: dict[int, int], block_size: BlockSize, folder: str
+) -> None:
+    """Store the ratings twice, in blocks of users and in blocks of items."""
+    spark = ratings.sparkSession
+    layout = _Layout.plan(spark, sizes, block_size)
+    hot_ids = _hot_ids(ratings, sizes, block_size.hot_above)
+
+    def write_side(side: str, other: str) -> None:
+        member, partner = F.col(f"{side}_id"), F.col(f"{other}_id")
+        member_hot = member.isin(hot_ids.get(side, []))
+        partner_hot = partner.isin(hot_ids.get(other, []))
+        route = [
+            layout.home(f"{side}_id").alias("block"),
+            member.alias("id"),
+            layout.home(f"{other}_id").alias("partner_block"),
+            (partner_hot & ~member_hot).alias("sum_for_partner"),
+        ]
+        summed_elsewhere = member_hot & ~partner_hot
+        held = ratings.where(~summed_elsewhere).select(*route, partner.alias("partner"))
+        routes_only = ratings.where(summed_elsewhere).select(*route).distinct()
+        entries = held.unionByName(routes_only, allowMissingColumns=True)
         write_blocks(entries, als_steps.pack, layout.partitions, f"{folder}/{side}")
 
-    run_each(ratings.sparkSession, write_side, [USER, ITEM])
-    files.write_json(ratings.sparkSession, f"{folder}/layout.json", asdict(layout))
-
-
-def _entries(placed: DataFrame, side: str, other: str) -> DataFrame:
-    """One side's view of the ratings. Those of a hot member shrink to a row per partner block."""
-    member_hot, partner_hot = F.col(f"{side}_hot"), F.col(f"{other}_hot")
-    elsewhere = member_hot & ~partner_hot
-    route = [
-        F.col(f"{side}_block").alias("block"),
-        F.col(f"{side}_id").alias("id"),
-        F.col(f"{other}_block").alias("partner_block"),
-        (partner_hot & ~member_hot).alias("sum_for_partner"),
-    ]
-    held = placed.where(~elsewhere).select(*route, F.col(f"{other}_id").alias("partner"))
-    routes_only = placed.where(elsewhere).select(*route).distinct()
-    return held.unionByName(routes_only, allowMissingColumns=True)
+    run_together(spark, partial(write_side, USER, ITEM), partial(write_side, ITEM, USER))
+    files.write_json(spark, f"{folder}/layout.json", asdict(layout))
 
 
 @dataclass(frozen=True)
@@ -143,18 +208,21 @@ class _Solver:
     sides: dict[str, Blocks]
     settings: FactorSettings
 
-    def announce(self, items: DataFrame) -> DataFrame:
-        """The parcels that tell the users' blocks about these item vectors."""
-        homed = items.select(
-            self.layout.home("id").alias("block"), "id", F.col("factors").alias("values")
+    def _step(self, side: str, parcels: DataFrame, work: Callable) -> DataFrame:
+        """Run a function of ``als_steps``, telling each block which others share its model."""
+        peers = [self.layout.runs[model] for model in self.layout.model_of_block]
+        return self.sides[side].step(
+            parcels, lambda block, arrays, inbox: work(block, arrays, inbox, peers[block])
         )
-        given = self.sides[ITEM].wrap(homed.dropna(subset="block"), als_steps.GIVEN)
-        return self.sides[ITEM].step(given, self.layout.step(als_steps.announce))
+
+    def announce(self, items: DataFrame) -> DataFrame:
+        homed = items.select(self.layout.home("id"), "id", "factors").toDF("block", "id", "values")
+        return self._step(ITEM, self.sides[ITEM].wrap(homed, als_steps.GIVEN), als_steps.announce)
 
     def solve(self, side: str, parcels: DataFrame, iteration: int, keep: bool) -> DataFrame:
         weights = {"reg": self.settings.reg, "alpha": self.settings.alpha}
         work = partial(als_steps.solve, side=side, iteration=iteration, keep=keep, **weights)
-        return self.sides[side].step(parcels, self.layout.step(work))
+        return self._step(side, parcels, work)
 
     def vectors(self, parcels: DataFrame) -> DataFrame:
         n_factors = self.settings.n_factors
@@ -169,8 +237,10 @@ class _Solver:
 
     def losses(self, parcels: DataFrame) -> DataFrame:
         parts = self.sides[USER].unwrap(parcels, [als_steps.LOSS])
-        by_iteration = parts.groupBy(self.layout.model_id(), F.col("id").cast("int").alias("iteration"))
-        return by_iteration.agg(F.sum(F.col("values")[0]).alias("loss"))
+        iteration = F.col("id").cast("int").alias("iteration")
+        return parts.groupBy(self.layout.model_id(), iteration).agg(
+            F.sum(F.col("values")[0]).alias("loss")
+        )
 
 
 @contextmanager
@@ -181,66 +251,3 @@ def _open_solver(spark: SparkSession, folder: str, settings: FactorSettings) ->
         cached_blocks(spark, f"{folder}/{ITEM}", layout.partitions) as items,
     ):
         yield _Solver(layout, {USER: users, ITEM: items}, settings)
-
-
-def _start_vectors(ratings: DataFrame, settings: FactorSettings) -> DataFrame:
-    """Item vectors with components between -0.5 and 0.5 that depend on the seed and id alone."""
-    factors = F.transform(
-        F.sequence(F.lit(0), F.lit(settings.n_factors - 1)),
-        lambda component: seeded_hash(settings.seed, "id", component) / HASH_RANGE - 0.5,
-    )
-    items = ratings.select("model_id", F.col("item_id").alias("id")).distinct()
-    return items.withColumn("factors", factors)
-
-
-def fit_in_blocks(
-    ratings: DataFrame,
-    settings: FactorSettings,
-    progress_path: str | None = None,
-    save_every: int = 5,
-    block_limit: int = MAX_BLOCK_RATINGS,
-) -> BlockFit:
-    """Fit a model for each ``model_id``; the result does not depend on the cluster's size.
-
-    Called again with the same ``progress_path``, the fit goes on from its last saved iteration.
-    """
-    spark = ratings.sparkSession
-    models = _per_model(ratings, F.count("*"), fingerprint("user_id", "item_id"))
-    identity = {**asdict(settings), "iterations": None, "ratings": models}
-    progress = open_progress(spark, progress_path, identity)
-    layout = _Layout.plan(spark, {model: size for model, size, _ in models}, block_limit)
-    folder = progress.write_once("blocks", partial(_write_sides, ratings, layout))
-
-    with _open_solver(spark, folder, settings) as solver:
-
-        def advance(parcels: DataFrame | None, iterations: range) -> DataFrame:
-            if parcels is None:
-                parcels = solver.announce(_start_vectors(ratings, settings))
-            for iteration in iterations:
-                for side in (USER, ITEM):
-                    parcels = solver.solve(side, parcels, iteration, iteration == iterations[-1])
-            return parcels
-
-        _, state = iterate(progress, advance, settings.iterations, save_every)
-        return BlockFit(solver.vectors(state), solver.losses(state))
-
-
-def solve_users(
-    ratings: DataFrame,
-    items: DataFrame,
-    settings: FactorSettings,
-    block_limit: int = MAX_BLOCK_RATINGS,
-) -> DataFrame:
-    """The user vectors that minimise the loss for fixed ``items`` (model_id, id, factors).
-
-    Every rated item must be among them.
-    """
-    spark = ratings.sparkSession
-    # Unrated items take up room too: they enter the Gram matrix.
-    entries = ratings.select("model_id").unionByName(items.select("model_id"))
-    layout = _Layout.plan(spark, dict(_per_model(entries, F.count("*"))), block_limit)
-    folder = scratch_path(spark, "blocks")
-    _write_sides(ratings, layout, folder)
-    with _open_solver(spark, folder, settings) as solver:
-        solved = solver.solve(USER, solver.announce(items), iteration=1, keep=True)
-        return materialize(solver.vectors(solved), "user-vectors")

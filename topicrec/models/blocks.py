@@ -9,18 +9,20 @@ them with the blocks. No vector is collected or broadcast.
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from topicrec.session import task_slots
-
 # Below this many entries a block is not worth a task of its own.
-MIN_BLOCK_ENTRIES = 2_000
+_MIN_BLOCK_ENTRIES = 25_000
+# The vectors of this many entries fit the processor's cache.
+_ENTRIES_AT_ONCE = 4_096
 
 _ARRAY_ROWS = pa.schema(
     {"block": pa.int32(), "name": pa.string(), "dtype": pa.string(), "data": pa.binary()}
@@ -54,14 +56,26 @@ Inbox = defaultdict[str, list[Parcel]]
 Step = Callable[[int, Arrays, Inbox], Iterable[Parcel]]
 
 
-def entries_per_block(spark: SparkSession, n_entries: int, limit: int) -> int:
-    """A block size that keeps all task slots busy without exceeding ``limit``."""
-    return min(limit, max(MIN_BLOCK_ENTRIES, ceil(n_entries / task_slots(spark))))
+@dataclass(frozen=True)
+class BlockSize:
+    """How to cut a matrix: blocks hold ``limit`` entries at most, on average."""
+
+    limit: int
+
+    def n_blocks(self, n_entries: int, slots: int) -> int:
+        """Enough blocks to stay within the limit, and one per task slot if each is worth a task."""
+        worthwhile = min(slots, ceil(n_entries / _MIN_BLOCK_ENTRIES))
+        return max(1, worthwhile, ceil(n_entries / self.limit))
 
+    @property
+    def hot_above(self) -> int:
+        """A row or column with more entries than this is not kept in one block."""
+        return self.limit // 4
 
-def matrix_of(column: pa.ChunkedArray) -> np.ndarray:
+
+def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
 def column_of(matrix: np.ndarray) -> pa.ListArray:
@@ -70,9 +84,30 @@ def column_of(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(starts, matrix.ravel())
 
 
-def stack(parcels: Sequence[Parcel]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and values of several parcels, one after the other."""
-    return np.concatenate([p.ids for p in parcels]), np.concatenate([p.values for p in parcels])
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them, to keep blocks small."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def equal_groups(sizes: np.ndarray, overhead: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batch consecutive groups of entries by their size, so that NumPy can handle many at once.
+
+    Yields group numbers and a matrix whose rows are the places of those groups' entries.
+    ``overhead`` is the room, in entries, that the caller needs for each group besides.
+    """
+    sizes = sizes.astype(np.intp)
+    starts, order = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
+    distinct, firsts, counts = np.unique(sizes[order], return_index=True, return_counts=True)
+    for size, first, end in zip(distinct, firsts, firsts + counts, strict=True):
+        at_once = ceil(_ENTRIES_AT_ONCE / (size + overhead))
+        for batch in range(first, end, at_once):
+            groups = order[batch : min(batch + at_once, end)]
+            yield groups, starts[groups, None] + np.arange(size)
+
+
+def stack(parcels: Sequence[Parcel]) -> np.ndarray:
+    """The values of several parcels, one after the other."""
+    return np.concatenate([parcel.values for parcel in parcels])
 
 
 def add_up(parcels: Sequence[Parcel]) -> tuple[np.ndarray, np.ndarray]:

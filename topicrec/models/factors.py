@@ -1,22 +1,23 @@
 """Implicit-feedback factor models: a pair's score is the dot product of its two vectors."""
 
 from dataclasses import asdict, dataclass, replace
-from math import ceil
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicrec.functions.vectors import dot
-from topicrec.models import block_als
 from topicrec.models.als_steps import ITEM, USER
-from topicrec.models.blocks import entries_per_block
+from topicrec.models.block_als import RATING_BLOCKS, fit_in_blocks, ratings_per_member, solve_users
 from topicrec.models.retrieval import top_items
 from topicrec.operators.joins import skew_join
+from topicrec.operators.ratings import with_unit_rating
+from topicrec.session import task_slots
 from topicrec.settings import FactorSettings
 from topicrec.sources import files
 from topicrec.sources.parquet import read_table
-from topicrec.sources.scratch import enable_checkpoints, materialize
+from topicrec.sources.scratch import enable_checkpoints, materialize, scratch_path
 
 _VECTORS = "model_id int, side string, id bigint, n_ratings bigint, factors array<double>"
 
@@ -87,8 +88,9 @@ class FactorModel:
         """
         pairs = _with_model_id(ratings, self.by)
         known = skew_join(pairs, self.items, ["model_id", "item_id"], "left_semi")
-        users = block_als.solve_users(materialize(known, "ratings"), self._side(ITEM), self.settings)
-        return replace(self, vectors=users.unionByName(self._side(ITEM)))
+        items = self._side(ITEM)
+        users = solve_users(materialize(known, "ratings"), items, self.settings)
+        return replace(self, vectors=users.unionByName(items))
 
     def with_blank_users(self, users: DataFrame) -> "FactorModel":
         """The model with more users about whom it knows nothing. They score every item zero."""
@@ -114,22 +116,27 @@ class FactorModel:
         """Read a model that ``save`` wrote."""
         saved = files.read_json(spark, f"{path}/model.json")
         by = saved.pop("by")
-        return cls(read_table(spark, f"{path}/vectors", _VECTORS), FactorSettings(**saved), by)
+        vectors = read_table(spark, f"{path}/vectors", _VECTORS)
+        return cls(vectors.to(StructType.fromDDL(_VECTORS)), FactorSettings(**saved), by)
 
 
-def fit_factors(ratings: DataFrame, settings: FactorSettings, by: str | None = None) -> FactorModel:
+def fit_factors(
+    ratings: DataFrame, settings: FactorSettings, by: str | None = None, path: str | None = None
+) -> FactorModel:
     """Fit a model on distinct (user_id, item_id) pairs, or an independent one per value of ``by``.
 
     A single model goes to Spark's own ALS, unless an id exceeds its 32 bits or a user or item has
-    more ratings than should meet in one task. Both solvers minimise the same loss.
+    more ratings than should meet in one task. Both solvers minimise the same loss. The model is
+    saved to ``path``, by default in the scratch folder, and returned as reloaded from there.
     """
+    path = path or scratch_path(ratings.sparkSession, "model")
+    files.refuse_existing(ratings.sparkSession, path)
     ratings = materialize(_with_model_id(ratings, by), "ratings")
-    members = block_als.ratings_per_member(ratings)
-    if by is None and _suits_spark_als(members):
-        vectors = _fit_with_spark_als(ratings, members, settings)
+    if by is None and _suits_spark_als(ratings):
+        vectors = _fit_with_spark_als(ratings, settings)
     else:
-        vectors = block_als.fit_in_blocks(ratings, settings).vectors
-    return FactorModel(materialize(vectors, "vectors"), settings, by)
+        vectors = fit_in_blocks(ratings, settings).vectors
+    return FactorModel(vectors, settings, by).save(path)
 
 
 def fit_factors_reproducibly(
@@ -141,21 +148,18 @@ def fit_factors_reproducibly(
     iteration saved under ``progress_path``.
     """
     ratings = materialize(_with_model_id(ratings, None), "ratings")
-    fit = block_als.fit_in_blocks(ratings, settings, progress_path, save_every)
+    fit = fit_in_blocks(ratings, settings, progress_path, save_every)
     return FactorModel(fit.vectors, settings), fit.losses.drop("model_id")
 
 
-def _suits_spark_als(members: DataFrame) -> bool:
-    fits = F.col("id").try_cast("int").isNotNull() & (F.col("count") <= block_als.hot_threshold())
-    return bool(members.agg(F.bool_and(fits)).first()[0])
+def _suits_spark_als(ratings: DataFrame) -> bool:
+    fits = F.col("id").try_cast("int").isNotNull() & (F.col("n_ratings") <= RATING_BLOCKS.hot_above)
+    return bool(ratings_per_member(ratings).agg(F.bool_and(fits)).first()[0])
 
 
-def _fit_with_spark_als(
-    ratings: DataFrame, members: DataFrame, settings: FactorSettings
-) -> DataFrame:
-    spark, n_ratings = ratings.sparkSession, ratings.count()
-    enable_checkpoints(spark)
-    n_blocks = ceil(n_ratings / entries_per_block(spark, n_ratings, block_als.MAX_BLOCK_RATINGS))
+def _fit_with_spark_als(ratings: DataFrame, settings: FactorSettings) -> DataFrame:
+    enable_checkpoints(ratings.sparkSession)
+    n_blocks = RATING_BLOCKS.n_blocks(ratings.count(), task_slots(ratings.sparkSession))
     model = ALS(
         userCol="user_id",
         itemCol="item_id",
@@ -167,13 +171,9 @@ def _fit_with_spark_als(
         seed=settings.seed,
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
-    ).fit(ratings.withColumn("rating", F.lit(1.0)))
+    ).fit(with_unit_rating(ratings))
     users = model.userFactors.withColumn("side", F.lit(USER))
     items = model.itemFactors.withColumn("side", F.lit(ITEM))
-    return members.join(users.unionByName(items), ["side", "id"]).select(
-        "model_id",
-        "side",
-        "id",
-        F.col("count").alias("n_ratings"),
-        F.col("features").cast("array<double>").alias("factors"),
-    )
+    vectors = ratings_per_member(ratings).join(users.unionByName(items), ["side", "id"])
+    factors = F.col("features").cast("array<double>").alias("factors")
+    return vectors.select("model_id", "side", "id", "n_ratings", factors)

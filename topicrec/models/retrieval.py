@@ -8,110 +8,38 @@ enough to beat it (the idea is from Teflioudi, Gemulla and Mykytiuk, 2015). The
 Users and items have model_id, their id and ``factors``.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicrec.functions.hashing import bucket
-from topicrec.functions.vectors import norm
 from topicrec.models.blocks import matrix_of
 from topicrec.operators.joins import skew_join, spread
-from topicrec.operators.ranking import best_items, number_within
+from topicrec.operators.ranking import best_items
 from topicrec.sources.scratch import materialize
 
-# A task compares one shelf with one batch of users at a time.
-ITEMS_PER_SHELF = 1024
-USERS_PER_BATCH = 2048
+# Later shelves are four times as large, since sending a user to one costs as much as searching it.
+FIRST_SHELF_ITEMS = 2048
+USERS_PER_BATCH = 4096
+# This many scores fit the processor's cache.
+_SCORES_AT_ONCE = 131_072
 
 # Scores are rounded to single precision, so that equal vectors tie however they were multiplied.
-_ROUNDING = float(np.finfo(np.float32).eps)
+_PRECISION = float(np.finfo(np.float32).eps)
+_TINY = float(np.finfo(np.float32).tiny)
+_LOWEST = np.finfo(np.float32).min
+
+_USER = ["model_id", "user_id"]
 _SHELF = ["model_id", "shelf"]
 _FINDS = "model_id int, user_id bigint, best array<struct<item_id: bigint, score: double>>"
 
 
-def _search_shelf(n: int, users: pa.Table, items: pa.Table) -> pa.Table:
-    """Each user's ``n`` best items on one shelf, best first, leaving out the ``excluded`` ones."""
-    if not len(users):
-        return pa.table({})
-    items = items.sort_by("item_id")
-    item_ids = items["item_id"].to_numpy()
-    scores = (matrix_of(users["factors"]) @ matrix_of(items["factors"]).T).astype(np.float32)
-    if "excluded" in users.column_names:
-        excluded = users["excluded"].combine_chunks()
-        places = np.searchsorted(item_ids, excluded.flatten().to_numpy())
-        scores[pc.list_parent_indices(excluded).to_numpy(), places] = -np.inf
-
-    n = min(n, len(items))
-    nth_best = np.partition(scores, -n, axis=1)[:, -n, None]
-    rows, columns = np.nonzero(scores >= np.maximum(nth_best, np.finfo(np.float32).min))
-    # The sort is stable, so among equal scores the lower item id stays ahead.
-    columns = columns[np.lexsort((-scores[rows, columns], rows))]
-    wanted = np.arange(len(rows)) - np.searchsorted(rows, rows) < n
-    rows, columns = rows[wanted], columns[wanted]
-
-    finds = pa.StructArray.from_arrays(
-        [item_ids[columns], scores[rows, columns].astype(np.float64)], ["item_id", "score"]
-    )
-    starts = np.searchsorted(rows, np.arange(len(users) + 1)).astype(np.int32)
-    best = pa.ListArray.from_arrays(starts, finds)
-    return users.select(["model_id", "user_id"]).append_column("best", best)
-
-
-def _search(visits: DataFrame, shelves: DataFrame, excluded: DataFrame | None, n: int) -> DataFrame:
-    """Search each shelf for its visitors, who are cut into batches that each get a copy of it."""
-    n_batches = F.ceil(F.count("*") / USERS_PER_BATCH).cast("int").alias("n_batches")
-    crowds = visits.groupBy(*_SHELF).agg(n_batches)
-    if excluded is not None:
-        visits = visits.join(excluded, [*_SHELF, "user_id"], "left")
-    users = skew_join(visits, crowds, _SHELF).withColumn(
-        "batch", bucket(F.col("n_batches"), "user_id")
-    )
-    copies = spread(shelves.join(crowds, _SHELF), "item_id").select(
-        *_SHELF,
-        F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1)).alias("batch"),
-        "item_id",
-        "factors",
-    )
-    tile = [*_SHELF, "batch"]
-    paired = spread(users, *tile).groupBy(*tile).cogroup(spread(copies, *tile).groupBy(*tile))
-    return paired.applyInArrow(partial(_search_shelf, n), _FINDS)
-
-
-def _further_visits(hurdles: DataFrame, shelves: DataFrame, n_factors: int) -> DataFrame:
-    """A row for each user and later shelf that may hold an item scoring ``to_beat`` or more.
-
-    Shelves are judged in tiers that double in size (1, 2-3, 4-7, ...), so a model has a few dozen
-    bounds to compare however large its catalogue.
-    """
-    tiers = (
-        shelves.where(F.col("shelf") > 0)
-        .groupBy("model_id", F.length(F.bin("shelf")))
-        .agg(
-            F.struct(
-                F.max("length").alias("longest"), F.max("shelf").alias("last_shelf")
-            ).alias("tier")
-        )
-        .groupBy("model_id")
-        .agg(F.collect_list("tier").alias("tiers"))
-    )
-    reach = norm("factors", n_factors) * (1 + _ROUNDING)
-    promising = F.filter("tiers", lambda tier: F.col("reach") * tier.longest >= F.col("to_beat"))
-    return (
-        skew_join(hurdles.withColumn("reach", reach), tiers, "model_id")
-        .withColumn("last_shelf", F.array_max(promising["last_shelf"]))
-        .select(
-            "model_id",
-            "user_id",
-            "factors",
-            F.explode(F.sequence(F.lit(1), "last_shelf")).alias("shelf"),
-        )
-    )
-
-
 def top_items(
     users: DataFrame,
     items: DataFrame,
@@ -119,33 +47,170 @@ def top_items(
     n: int,
     exclude: DataFrame | None = None,
     tolerance: float = 0.0,
-    shelf_size: int = ITEMS_PER_SHELF,
+    shelf_size: int = FIRST_SHELF_ITEMS,
 ) -> DataFrame:
     """Each user's ``n`` best items in their model: model_id, user_id, rank, item_id, score.
 
     Ties go to the lower item id. Pairs in ``exclude`` (model_id, user_id, item_id) are never
-    listed. With a ``tolerance``, shelves that could improve a list by no more than that are
-    skipped too, so no listed item falls short of the true n-th best by more.
+    listed. With a ``tolerance``, shelves that could improve a list by less than that are skipped
+    too, so no listed item falls short of the true n-th best by more.
+    """
+    on_first_shelf = F.lit(0).alias("shelf")
+    first_visits = users.select(*_USER, "factors", on_first_shelf, F.lit(-np.inf).alias("to_beat"))
+    if items.groupBy("model_id").count().where(F.col("count") > shelf_size).isEmpty():
+        finds = _search(first_visits, items.select("*", on_first_shelf), exclude, n)
+    else:
+        user_length, item_length = _lengths(items, n_factors)
+        shelves, bands = _shelve(items.withColumn("length", item_length), shelf_size)
+        first = materialize(_search(first_visits, shelves, exclude, n), "finds")
+        to_beat = F.coalesce(F.get("best", n - 1)["score"] + tolerance, "to_beat")
+        hurdles = first_visits.join(first, _USER, "left").withColumns(
+            {"to_beat": to_beat, "length": user_length}
+        )
+        visits = _further_visits(hurdles, bands)
+        finds = first if visits.isEmpty() else first.union(_search(visits, shelves, exclude, n))
+    ranked = best_items(finds.select(*_USER, F.inline("best")), n, _USER)
+    return ranked.select(*_USER, "rank", "item_id", "score")
+
+
+def _lengths(items: DataFrame, n_factors: int) -> tuple[Column, Column]:
+    """The length of a user's and of an item's ``factors``, along axes that make the bound tight.
+
+    Stretching an axis for users and shrinking it alike for items changes no score. The axes are
+    scaled so that the items spread equally along all; otherwise a book that everyone buys would
+    make every user's vector long. One small matrix per model is collected for this.
     """
-    measured = items.select("model_id", "item_id", "factors", norm("factors", n_factors).alias("length"))
-    placed = number_within(measured, ["model_id"], [F.desc("length"), "item_id"], "place")
-    shelves = materialize(
-        placed.withColumn("shelf", F.floor(F.col("place") / shelf_size).cast("int")), "shelves"
+    row_sums = [F.sum(F.col("value") * F.col("factors")[k]) for k in range(n_factors)]
+    gram_rows = (
+        items.select("model_id", "factors", F.posexplode("factors").alias("row", "value"))
+        .groupBy("model_id", "row")
+        .agg(F.array(*row_sums).alias("sums"))
     )
-    excluded = None
+    user_axes, item_axes = {}, {}
+    for model, rows in groupby(sorted(gram_rows.collect()), key=lambda row: row.model_id):
+        variances, axes = np.linalg.eigh([row.sums for row in rows])
+        scales = np.sqrt(np.maximum(variances, variances.max() * 1e-12) + _TINY)
+        user_axes[model], item_axes[model] = axes * scales, axes / scales
+    return _length_along(user_axes), _length_along(item_axes)
+
+
+def _length_along(axes: dict[int, np.ndarray]) -> Column:
+    @F.arrow_udf("double")
+    def length(model_ids: pa.Array, factors: pa.Array) -> pa.Array:
+        models, vectors = model_ids.to_numpy(), matrix_of(factors)
+        lengths = np.empty(len(models))
+        for model in np.unique(models):
+            own = models == model
+            lengths[own] = np.linalg.norm(vectors[own] @ axes[model], axis=1)
+        return pa.array(lengths)
+
+    return length("model_id", "factors")
+
+
+def _shelve(items: DataFrame, shelf_size: int) -> tuple[DataFrame, DataFrame]:
+    """The items with their ``shelf``, and the ``longest`` vector and ``last_shelf`` of each band.
+
+    Bands stand in for a sort. There are four to each doubling of the length, so a model has a few
+    hundred at most, and a band's items take its places in any order.
+    """
+
+    def shelf_at(place: Column) -> Column:
+        return F.ceil((place + 1 - shelf_size) / (4 * shelf_size)).cast("int")
+
+    band = F.floor(4 * F.log2(F.greatest("length", F.lit(_TINY))))
+    banded = materialize(items.withColumn("band", band), "items")
+    end = F.sum("n_items").over(Window.partitionBy("model_id").orderBy(F.desc("band")))
+    bands = materialize(
+        banded.groupBy("model_id", "band")
+        .agg(F.count("*").alias("n_items"), F.max("length").alias("longest"))
+        .withColumn("last_place", end - 1),
+        "bands",
+    )
+    place = F.col("last_place") - F.pmod(F.xxhash64("item_id"), "n_items")
+    shelves = skew_join(banded, bands, ["model_id", "band"]).withColumn("shelf", shelf_at(place))
+    return shelves, bands.withColumn("last_shelf", shelf_at(F.col("last_place")))
+
+
+def _further_visits(hurdles: DataFrame, bands: DataFrame) -> DataFrame:
+    """A row for each user and later shelf that may hold an item scoring ``to_beat`` or more."""
+    later_bands = (
+        bands.where(F.col("last_shelf") > 0)
+        .groupBy("model_id")
+        .agg(F.collect_list(F.struct("longest", "last_shelf")).alias("bands"))
+    )
+
+    def may_beat(band: Column) -> Column:
+        highest_score = F.col("length") * band["longest"] * (1 + _PRECISION)
+        return highest_score.cast("float") >= F.col("to_beat")
+
+    last_shelf = F.array_max(F.filter("bands", may_beat)["last_shelf"])
+    # Exploding drops the users without such a shelf before they are written down.
+    travellers = skew_join(hurdles, later_bands, "model_id").select(
+        *_USER, "factors", "to_beat", F.explode(F.array_compact(F.array(last_shelf))).alias("last")
+    )
+    shelf = F.explode(F.sequence(F.lit(1), "last"))
+    return materialize(travellers, "travellers").withColumn("shelf", shelf).drop("last")
+
+
+def _search(visits: DataFrame, shelves: DataFrame, exclude: DataFrame | None, n: int) -> DataFrame:
+    """Search each shelf for its visitors, who are cut into batches that each get a copy of it."""
+    n_batches = F.ceil(F.count("*") / USERS_PER_BATCH).cast("int").alias("n_batches")
+    crowds = visits.groupBy(*_SHELF).agg(n_batches)
     if exclude is not None:
         excluded = (
             skew_join(exclude, shelves.select(*_SHELF, "item_id"), ["model_id", "item_id"])
             .groupBy(*_SHELF, "user_id")
             .agg(F.collect_set("item_id").alias("excluded"))
         )
+        visits = visits.join(excluded, [*_SHELF, "user_id"], "left")
 
-    user = ["model_id", "user_id"]
-    users = users.select(*user, "factors")
-    first = materialize(_search(users.withColumn("shelf", F.lit(0)), shelves, excluded, n), "finds")
-    to_beat = F.coalesce(F.get("best", n - 1)["score"] + tolerance, F.lit(float("-inf")))
-    hurdles = users.join(first.select(*user, to_beat.alias("to_beat")), user)
-    visits = materialize(_further_visits(hurdles, shelves, n_factors), "visits")
-    finds = first.unionByName(_search(visits, shelves, excluded, n))
-    ranked = best_items(finds.select(*user, F.inline("best")), n, user)
-    return ranked.select(*user, "rank", "item_id", "score")
+    tile = [*_SHELF, "batch"]
+    own_batch = bucket(F.col("n_batches"), "user_id").alias("batch")
+    users = skew_join(visits, crowds, _SHELF).select(own_batch, *visits.columns)
+    every_batch = F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1))
+    copies = (
+        spread(shelves.join(crowds, _SHELF), "item_id")
+        .select(*_SHELF, every_batch, "item_id", "factors")
+        .toDF(*tile, "item_id", "factors")
+    )
+    paired = spread(users, *tile).groupBy(*tile).cogroup(spread(copies, *tile).groupBy(*tile))
+    return paired.applyInArrow(partial(_search_shelf, n), _FINDS)
+
+
+def _search_shelf(n: int, users: pa.Table, items: pa.Table) -> pa.Table:
+    """Each user's ``n`` best contenders on one shelf, best first; no row for a user without any."""
+    if not (len(users) and len(items)):
+        return pa.table({})
+    batches = _contenders(users, items.sort_by("item_id"), min(n, len(items)))
+    rows, item_ids, scores = map(np.concatenate, zip(*batches, strict=True))
+    order = np.lexsort((item_ids, -scores, rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < n]
+
+    finders, starts = np.unique(rows[kept], return_index=True)
+    finds = pa.StructArray.from_arrays([item_ids[kept], scores[kept]], ["item_id", "score"])
+    best = pa.ListArray.from_arrays(np.append(starts, len(kept)).astype(np.int32), finds)
+    return users.select(_USER).take(finders).append_column("best", best)
+
+
+def _contenders(
+    users: pa.Table, items: pa.Table, n: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield user rows, item ids and scores that reach both ``to_beat`` and the user's n-th best."""
+    item_ids, item_vectors = items["item_id"].to_numpy(), matrix_of(items["factors"]).T.copy()
+    user_vectors, to_beat = matrix_of(users["factors"]), users["to_beat"].to_numpy()
+    at_once = max(1, _SCORES_AT_ONCE // len(items))
+    for first in range(0, len(users), at_once):
+        batch = slice(first, first + at_once)
+        scores = user_vectors[batch] @ item_vectors
+        if "excluded" in users.column_names:
+            excluded = users["excluded"][batch].combine_chunks()
+            places = np.searchsorted(item_ids, excluded.flatten().to_numpy())
+            scores[pc.list_parent_indices(excluded).to_numpy(), places] = -np.inf
+
+        hopeful = np.flatnonzero(scores.max(axis=1).astype(np.float32) >= to_beat[batch])
+        scores = scores[hopeful].astype(np.float32)
+        bar = np.maximum(np.partition(scores, -n, axis=1)[:, -n], _LOWEST)
+        rows, columns = np.divmod(np.flatnonzero(scores >= bar[:, None]), len(items))
+        found, rows = scores[rows, columns].astype(np.float64), first + hopeful[rows]
+        good = found >= to_beat[rows]
+        yield rows[good], item_ids[columns[good]], found[good]

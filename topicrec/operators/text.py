@@ -1,8 +1,9 @@
 """From description texts to their nouns, steered by three curated tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicrec.operators.joins import skew_join
@@ -11,8 +12,11 @@ from topicrec.sources.scratch import materialize
 NOUN = "Noun"
 MIN_TERM_LENGTH = 2
 
-# Rules become one nested expression, so only this many are applied per pass over the texts.
-RULES_PER_PASS = 100
+# Rules are collected and sent with the plan, so only this many are applied per pass over the texts.
+RULES_PER_PASS = 1000
+
+# Turns record_id, item_id and text into a row per noun: record_id, item_id, position and term.
+NounFinder = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -28,21 +32,30 @@ class Language:
     lexicon: DataFrame
     suffixes: DataFrame
 
+    def find_nouns(self, texts: DataFrame, min_length: int = MIN_TERM_LENGTH) -> DataFrame:
+        """Replace ``text`` by a row per noun of ``min_length`` or more: position and term."""
+        tagged = stem(tokenize(normalize(texts, self.rules)), self.lexicon, self.suffixes)
+        wanted = (F.col("pos") == NOUN) & (F.length("term") >= min_length)
+        return tagged.where(wanted).drop("pos", "source")
+
+
+def _apply_rule(text: Column, rule: Column) -> Column:
+    # Looking for a text is several times faster than replacing it, and most rules find nothing.
+    return F.when(text.contains(rule[0]), F.replace(text, rule[0], rule[1])).otherwise(text)
 
-def normalize(texts: DataFrame, rules: DataFrame) -> DataFrame:
+
+def normalize(texts: DataFrame, rules: DataFrame, per_pass: int = RULES_PER_PASS) -> DataFrame:
     """Lower-case ``text``, then apply each rule once by rising ``rule_no``."""
     texts = texts.withColumn("text", F.lower("text"))
     waiting = rules.where(F.col("old_text") != "")
-    while True:
-        page = waiting.orderBy("rule_no").take(RULES_PER_PASS)
-        text = F.col("text")
-        for rule in page:
-            text = F.replace(text, F.lit(rule.old_text), F.lit(rule.new_text))
-        texts = texts.withColumn("text", text)
-        if len(page) < RULES_PER_PASS:
-            return texts
+    while page := waiting.orderBy("rule_no").take(per_pass):
+        replacements = F.lit([[rule.old_text, rule.new_text] for rule in page])
+        texts = texts.withColumn("text", F.aggregate(replacements, "text", _apply_rule))
+        if len(page) < per_pass:
+            break
         texts = materialize(texts, "normalized")
         waiting = waiting.where(F.col("rule_no") > page[-1].rule_no)
+    return texts
 
 
 def tokenize(texts: DataFrame) -> DataFrame:
@@ -51,8 +64,8 @@ def tokenize(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.posexplode(tokens).alias("position", "token")).drop("text")
 
 
-def _with_suffix_length(tokens: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Add the length of the longest suffix that leaves some of the token; null if none does."""
+def _with_suffix_length(tagged: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """For tokens without a ``lemma``, add the length of the longest suffix that leaves a rest."""
     token = F.col("token")
     endings = suffixes.groupBy(F.substring("suffix", -1, 1).alias("last_letter")).agg(
         F.collect_list("suffix").alias("endings")
@@ -60,9 +73,10 @@ def _with_suffix_length(tokens: DataFrame, suffixes: DataFrame) -> DataFrame:
     lengths = F.transform(
         "endings", lambda end: F.when(token.endswith(end) & (token != end), F.length(end))
     )
-    keyed = tokens.withColumn("last_letter", F.substring(token, -1, 1))
+    last_letter = F.when(F.col("lemma").isNull(), F.substring(token, -1, 1))
+    keyed = tagged.withColumn("last_letter", last_letter)
     return skew_join(keyed, endings, "last_letter", "left").select(
-        *tokens.columns, F.array_max(lengths).alias("suffix_length")
+        *tagged.columns, F.array_max(lengths).alias("suffix_length")
     )
 
 
@@ -73,7 +87,7 @@ def stem(tokens: DataFrame, lexicon: DataFrame, suffixes: DataFrame) -> DataFram
     loses its longest suffix.
     """
     entries = lexicon.select(F.col("surface").alias("token"), "lemma", "pos")
-    tagged = skew_join(_with_suffix_length(tokens, suffixes), entries, "token", "left")
+    tagged = _with_suffix_length(skew_join(tokens, entries, "token", "left"), suffixes)
     bare = F.col("token").substr(F.lit(1), F.length("token") - F.col("suffix_length"))
     return tagged.select(
         *(name for name in tokens.columns if name != "token"),
@@ -86,15 +100,6 @@ def stem(tokens: DataFrame, lexicon: DataFrame, suffixes: DataFrame) -> DataFram
     )
 
 
-def extract_nouns(
-    texts: DataFrame, language: Language, min_length: int = MIN_TERM_LENGTH
-) -> DataFrame:
-    """Replace ``text`` by a row per noun of ``min_length`` or more: ``position`` and ``term``."""
-    tagged = stem(tokenize(normalize(texts, language.rules)), language.lexicon, language.suffixes)
-    wanted = (F.col("pos") == NOUN) & (F.length("term") >= min_length)
-    return tagged.where(wanted).drop("pos", "source")
-
-
 def terms_in_order(texts: DataFrame, nouns: DataFrame) -> DataFrame:
     """One row per record with its nouns as the array ``terms``, which may be empty."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]

@@ -9,11 +9,13 @@ from topicrec.operators.descriptions import latest_records, record_texts
 from topicrec.operators.dictionaries import Dictionaries, attach_item_ids, encode
 from topicrec.operators.joins import skew_join
 from topicrec.operators.ratings import distinct_pairs, keep_categories
-from topicrec.operators.text import Language, extract_nouns
-from topicrec.sources.parquet import read_table, stream_table
+from topicrec.operators.text import Language
+from topicrec.sources.parquet import read_table, read_text_table, stream_table
 from topicrec.sources.schemas import TABLES
 from topicrec.sources.scratch import scratch_path
 
+_PARSED_TABLES = {"purchase_csv", "item_descriptions", "description_lines"}
+
 
 @dataclass(frozen=True)
 class Shop:
@@ -24,7 +26,8 @@ class Shop:
 
     def table(self, name: str) -> DataFrame:
         """One of ``schemas.TABLES``."""
-        return read_table(self.spark, f"{self.data_dir}/{name}.parquet", TABLES[name])
+        read = read_text_table if name in _PARSED_TABLES else read_table
+        return read(self.spark, f"{self.data_dir}/{name}.parquet", TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
         """The same table as a stream."""
@@ -67,11 +70,11 @@ class Shop:
 
     def nouns(self) -> DataFrame:
         """A row per noun of every description record."""
-        return extract_nouns(self.texts(), self.language())
+        return self.language().find_nouns(self.texts())
 
     def item_terms(self) -> DataFrame:
         """item_id, term and n of each item's latest record, for work that needs no term ids."""
-        nouns = extract_nouns(latest_records(self.texts()), self.language())
+        nouns = self.language().find_nouns(latest_records(self.texts()))
         return documents.count_per_record(nouns).drop("record_id")
 
     def corpus(self) -> documents.Corpus:

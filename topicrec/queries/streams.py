@@ -55,7 +55,7 @@ def stream_user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The noun counts kept from the stream of description records."""
     shop = Shop(spark, data_dir)
-    job = TermCountStream(spark, shop.new_path("term-counts"), shop.language())
+    job = TermCountStream(spark, shop.new_path("term-counts"), shop.language().find_nouns)
     return job.catch_up(shop.stream("item_descriptions"))
 
 
@@ -71,6 +71,6 @@ def stream_score_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved global model's score for each purchase in the stream of CSV lines."""
     shop = Shop(spark, data_dir)
     ratings = materialize(shop.ratings(), "ratings")
-    model = fit_factors(ratings, GLOBAL_FACTORS).save(shop.new_path("model"))
+    model = fit_factors(ratings, GLOBAL_FACTORS, path=shop.new_path("model"))
     job = ScoreStream(spark, shop.new_path("scores"), shop.dictionaries(), model, ratings)
     return job.catch_up(shop.stream("purchase_csv"))

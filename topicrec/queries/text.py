@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from topicrec.operators import documents, profiling
 from topicrec.operators.descriptions import latest_records, line_texts
 from topicrec.operators.joins import skew_join
-from topicrec.operators.text import extract_nouns, normalize, stem, terms_in_order, tokenize
+from topicrec.operators.korean import find_korean_nouns
+from topicrec.operators.text import normalize, stem, terms_in_order, tokenize
 from topicrec.queries.files import FETCHED_TEXTS_SQL
 from topicrec.queries.shared_sql import RATINGS, TEXTS
 from topicrec.queries.shop import Shop
@@ -112,11 +113,17 @@ LEFT JOIN (SELECT record_id, list(term ORDER BY position) AS terms FROM {_NOUNS}
 """
 
 
+def korean_noun_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every description's Korean nouns, found from the corpus alone, without curated tables."""
+    texts = Shop(spark, data_dir).texts()
+    return terms_in_order(texts, find_korean_nouns(texts))
+
+
 def attach_item_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating with the nouns of its item's latest description; none if it has none."""
     shop = Shop(spark, data_dir)
     texts = latest_records(shop.texts())
-    terms = terms_in_order(texts, extract_nouns(texts, shop.language()))
+    terms = terms_in_order(texts, shop.language().find_nouns(texts))
     return skew_join(shop.ratings(), terms, "item_id", "left").select(
         "user_id", "item_id", F.coalesce("terms", F.array()).alias("terms")
     )
@@ -232,7 +239,7 @@ def encode_new_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     fetched = line_texts(parse_description_lines(shop.table("description_lines")))
     texts = materialize(latest_records(fetched), "texts")
-    nouns = extract_nouns(texts, shop.language())
+    nouns = shop.language().find_nouns(texts)
     return documents.encode_texts(texts, nouns, vocabulary(spark, data_dir))
 
 

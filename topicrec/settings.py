@@ -41,8 +41,8 @@ class TopicSettings:
 
     The fit ends after ``iterations``, or sooner once an iteration lowers the perplexity by less
     than the share ``tolerance``; 0 runs them all. Each iteration updates the topics once and the
-    users' mixtures ``user_passes`` times. The extra passes need no shuffle and roughly halve the
-    number of iterations needed.
+    users' mixtures ``user_passes`` times. The extra passes need no shuffle and save about a third
+    of the iterations.
     """
 
     n_topics: int = 20

@@ -42,16 +42,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file; fails if it exists."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+    return file_system.getContentSummary(location).getLength()
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small new JSON file; fails if it exists."""
-    write_text(spark, path, json.dumps(value, ensure_ascii=False, indent=2) + "\n")
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(f"{json.dumps(value, ensure_ascii=False, indent=2)}\n".encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

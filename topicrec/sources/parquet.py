@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicrec.sources.files import require_existing
+from topicrec.session import task_slots
+from topicrec.sources.files import require_existing, size_in_bytes
+
+# Parquet's usual row group, which is the least that a task can read.
+_ROW_GROUP_BYTES = 128 << 20
+# Less compressed text than this is not worth a task.
+_MIN_TEXT_BYTES = 256 << 10
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -11,6 +17,20 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_text_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table of texts, whose first column is a key.
+
+    Parsing a text costs far more than moving it, so a table too small to give every task slot a
+    row group is dealt out after reading.
+    """
+    rows = read_table(spark, path, schema)
+    size, slots = size_in_bytes(spark, path), task_slots(spark)
+    tasks = min(slots, size // _MIN_TEXT_BYTES)
+    if tasks > 1 and size < slots * _ROW_GROUP_BYTES:
+        return rows.repartition(tasks, rows.columns[0])
+    return rows
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:

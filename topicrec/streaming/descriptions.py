@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from topicrec.operators.descriptions import record_texts
 from topicrec.operators.documents import count_per_record, count_per_term
-from topicrec.operators.text import Language, extract_nouns
+from topicrec.operators.joins import spread
+from topicrec.operators.text import NounFinder
 from topicrec.sources.tables import KeyedTable
 from topicrec.streaming.job import BatchwiseJob
 
@@ -13,9 +14,9 @@ from topicrec.streaming.job import BatchwiseJob
 class TermCountStream(BatchwiseJob):
     """Adds every record's nouns to the counts. A later record of an item takes nothing back."""
 
-    def __init__(self, spark: SparkSession, path: str, language: Language) -> None:
+    def __init__(self, spark: SparkSession, path: str, find_nouns: NounFinder) -> None:
         super().__init__(spark, path)
-        self._language = language
+        self._find_nouns = find_nouns
         self._counts = KeyedTable(
             spark,
             f"{path}/counts",
@@ -25,7 +26,7 @@ class TermCountStream(BatchwiseJob):
         )
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        nouns = extract_nouns(record_texts(rows), self._language)
+        nouns = self._find_nouns(spread(record_texts(rows), "record_id"))
         self._counts.upsert(count_per_term(count_per_record(nouns)), batch_id)
 
     def read(self) -> DataFrame:

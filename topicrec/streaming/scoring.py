@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicrec.models.factors import FactorModel
 from topicrec.operators.dictionaries import Dictionaries, encode
-from topicrec.operators.joins import skew_join
+from topicrec.operators.joins import skew_join, spread
 from topicrec.operators.ratings import PAIR, keep_categories
 from topicrec.plans.intake import parse_once
 from topicrec.settings import CATEGORIES
@@ -43,7 +43,7 @@ class ScoreStream(BatchwiseJob):
         self.quarantine = AppendTable(spark, f"{path}/quarantine", MALFORMED_LINES)
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        parsed = parse_once(rows)
+        parsed = parse_once(spread(rows, "line_id"))
         self.quarantine.append(malformed_lines(parsed), batch_id)
         kept = keep_categories(good_records(parsed), self._categories)
         pairs = encode(kept, self._dictionaries).select("line_id", *PAIR)
