@@ -36,14 +36,15 @@ def best_vectors(rated, others, settings):
 
 def als_loss(rated, users, items, settings):
     errors = (1 + settings.alpha * rated) * (rated - users @ items.T) ** 2
-    lengths = rated.sum(axis=1) @ (users**2).sum(axis=1) + rated.sum(axis=0) @ (items**2).sum(axis=1)
-    return errors.sum() + settings.reg * lengths
+    lengths = rated * np.add.outer((users**2).sum(axis=1), (items**2).sum(axis=1))
+    return errors.sum() + settings.reg * lengths.sum()
 
 
 def als(pairs, settings):
     """The vectors by (side, id), and the loss after each iteration."""
     user_ids, item_ids, rated = rating_matrix(pairs)
-    start = [[seeded_hash(settings.seed, i, k) for k in range(settings.n_factors)] for i in item_ids]
+    components = range(settings.n_factors)
+    start = [[seeded_hash(settings.seed, item, k) for k in components] for item in item_ids]
     items, losses = np.array(start) / 2**32 - 0.5, []
     for _ in range(settings.iterations):
         users = best_vectors(rated, items, settings)
@@ -94,8 +95,8 @@ def negatives(held_out, universe, seed=43):
     """(user, draw, item), drawing one at a time."""
     rows = []
     for user, positives in items_by_user(held_out).items():
-        draws = ((j, universe[seeded_hash(seed, user, j) % len(universe)]) for j in range(len(universe)))
-        accepted = ((user, j, item) for j, item in draws if item not in positives)
+        draws = (universe[seeded_hash(seed, user, j) % len(universe)] for j in range(len(universe)))
+        accepted = ((user, j, item) for j, item in enumerate(draws) if item not in positives)
         rows += [row for _, row in zip(positives, accepted, strict=False)]
     return rows
 

@@ -83,7 +83,7 @@ def assert_matches_sql(actual, data_dir, sql):
 def running(spark, queries, data_dir):
     """Run queries side by side; yields a function that waits for one's result as an Arrow table."""
     pool = ThreadPoolExecutor(5)
-    started = {query: pool.submit(lambda q: q(spark, data_dir).toArrow(), query) for query in queries}
+    started = {q: pool.submit(lambda query: query(spark, data_dir).toArrow(), q) for q in queries}
     try:
         yield lambda query: started[query].result()
     finally:

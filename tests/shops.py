@@ -93,10 +93,10 @@ ODD_SHOP = {
         purchase(103, "\x00 Alpha\t", "112"),
         purchase(103, "Delta", "444", "종교"),
         purchase(103, "ALPHA"),
-        purchase(103, "Alpha "),
+        purchase(103, "Alpha\u00a0"),
         purchase(103, "  ", ""),
         purchase(103, f"Two{SEP}\nlines"),
-        purchase(103, "￮"),
+        purchase(103, "\uffee"),
         purchase(103, "\U00010400"),
         purchase(104, "Omega", category="요리"),
         purchase(104, "Alpha", category=" 인문"),

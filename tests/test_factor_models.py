@@ -115,7 +115,8 @@ def test_a_stopped_fit_goes_on_from_its_last_saved_iteration(spark, tmp_path, mo
 
 
 def test_scores_are_dot_products_and_unseen_ids_drop_out(spark, model):
-    pairs = frame(spark, f"{PAIRS}, note string", [(1, 2, "a"), (1, 2, "b"), (999, 2, "c"), (1, 999, "d"), (None, 2, "e")])
+    rows = [(1, 2, "a"), (1, 2, "b"), (999, 2, "c"), (1, 999, "d"), (None, 2, "e")]
+    pairs = frame(spark, f"{PAIRS}, note string", rows)
     vectors = vectors_of(model.vectors)
     score = pytest.approx(np.dot(vectors["user", 1], vectors["item", 2]))
     assert rows_of(model.score(pairs)) == [(1, 2, "a", score), (1, 2, "b", score)]

@@ -29,7 +29,8 @@ def executed_plan(rows, capsys):
 
 
 def hot_third(turn, n_keys):
-    return F.when(F.col("id") % 3 == turn, 0).otherwise(F.pmod(F.xxhash64("id", F.lit(turn)), n_keys))
+    any_key = F.pmod(F.xxhash64("id", F.lit(turn)), n_keys)
+    return F.when(F.col("id") % 3 == turn, 0).otherwise(any_key)
 
 
 def test_the_bulk_buyer_and_the_bestseller_are_split_over_tasks(spark, capsys):

@@ -54,7 +54,7 @@ def test_the_vocabulary_covers_unbought_books_and_empty_documents_keep_a_vector(
         (3, "delta", 1),
         (4, "바다", 1),
     ]
-    ratings = frame(spark, "user_id bigint, item_id bigint", [(0, 1), (0, 2), (1, 2), (1, 9), (3, 4)])
+    ratings = frame(spark, "user_id int, item_id int", [(0, 1), (0, 2), (1, 2), (1, 9), (3, 4)])
     assert rows_of(sparse_vectors(ratings, corpus)) == [
         (0, 5, [1, 2, 4], [2.0, 2.0, 1.0]),
         (1, 5, [1, 4], [1.0, 1.0]),
@@ -78,7 +78,7 @@ def test_the_corpus_decides_where_a_korean_noun_ends(spark):
 
 def test_korean_spelling_is_mended_first(spark):
     # Made-up damage: decomposed syllables, markup, an invisible character and a misspelt ending.
-    damaged = unicodedata.normalize("NFD", "철학은") + " <b>지</b>혜를&lt;br&gt;인​생의 노력햇다"
+    damaged = unicodedata.normalize("NFD", "철학은") + " <b>지</b>혜를&lt;br&gt;인\u200b생의 노력햇다"
     assert nouns_in(spark, find_korean_nouns, damaged) == [["철학", "지혜", "인생"]]
 
 
@@ -92,13 +92,12 @@ def test_a_rare_compound_is_split_into_frequent_nouns(spark):
 
 
 def test_korean_nouns_agree_with_the_curated_lexicon_that_they_never_saw(spark, data_root):
+    def in_hangul(rows):
+        nouns = ((record, term) for record, _, terms in rows for term in terms)
+        return Counter((record, term) for record, term in nouns if "가" <= term[0] <= "힣")
+
     data_dir = f"{data_root}/sf0.01"
-    found, curated = (
-        Counter((record, term) for record, _, terms in rows for term in terms if "가" <= term[0] <= "힣")
-        for rows in (
-            rows_of(text.korean_noun_analysis(spark, data_dir)),
-            sql_rows(data_dir, text.NOUN_TERMS_SQL),
-        )
-    )
+    found = in_hangul(rows_of(text.korean_noun_analysis(spark, data_dir)))
+    curated = in_hangul(sql_rows(data_dir, text.NOUN_TERMS_SQL))
     agreed = (found & curated).total()
     assert agreed / found.total() > 0.9 and agreed / curated.total() > 0.9

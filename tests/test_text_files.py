@@ -30,7 +30,7 @@ def lines_of(spark, lines):
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
 def test_whatever_a_csv_writer_writes_is_read_back(spark, titles, quoting):
-    records = [(1, -2, title or None, "007", "인문", 3, None, datetime(2024, 2, 29)) for title in titles]
+    records = [(1, -2, t or None, "007", "인문", 3, None, datetime(2024, 2, 29)) for t in titles]
     written = io.StringIO()
     csv.writer(written, quoting=quoting, lineterminator="\n").writerows(records)
     parsed = parse_purchase_lines(lines_of(spark, written.getvalue().split("\n")))
@@ -48,11 +48,12 @@ def test_very_long_quoted_fields_are_parsed(spark):
 def test_csv_files_are_read_and_their_bad_lines_quarantined(spark, tmp_path):
     log, cut_off, wordy = tmp_path / "log", "7,101,Al", csv_line("many", "Beta")
     log.mkdir()
-    (log / "a.csv").write_bytes(f"﻿{HEADER}\r\n{csv_line(1, 'A')}\r\n{cut_off}\r\n".encode())
+    (log / "a.csv").write_bytes(f"\ufeff{HEADER}\r\n{csv_line(1, 'A')}\r\n{cut_off}\r\n".encode())
     (log / "b.csv").write_bytes("\n".join([HEADER, "", wordy, csv_line(2, "B\r")]).encode())
     intake = take_records(read_lines(spark, str(log)), str(tmp_path / "quarantine"))
 
-    assert rows_of(intake.rows.select("uid", "title", "isbn")) == [(1, "A", "001"), (2, "B\r", "001")]
+    records = rows_of(intake.rows.select("uid", "title", "isbn"))
+    assert records == [(1, "A", "001"), (2, "B\r", "001")]
     assert intake.n_set_aside == 2
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).drop("line_id")
     assert rows_of(quarantined) == [("a.csv", cut_off, "bad_shape"), ("b.csv", wordy, "bad_value")]

@@ -3,7 +3,7 @@
 import json
 import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields, replace
 from functools import partial
 from typing import Any, TypeVar
@@ -61,7 +61,11 @@ _OPTIONS = {
     "single-file": {"action": "store_true", "help": "write each text output as one file"},
 }
 # Every number in these settings becomes an option, such as --cluster-n-factors.
-_HYBRID_SETTINGS = [("", HybridSettings()), ("lda_", TopicSettings()), ("cluster_", CLUSTER_FACTORS)]
+_HYBRID_SETTINGS = [
+    ("", HybridSettings()),
+    ("lda_", TopicSettings()),
+    ("cluster_", CLUSTER_FACTORS),
+]
 _BASELINE_SETTINGS = [("", HoldoutSettings()), ("baseline_", GLOBAL_FACTORS)]
 
 
@@ -167,7 +171,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="topicrec", description="Book recommendations on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, job: Any, options: list[str], settings: Sequence[tuple] = ()) -> None:
+    def add(name: str, job: Callable, options: list[str], settings: Sequence[tuple] = ()) -> None:
         command = commands.add_parser(
             name, help=job.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
         )
@@ -185,11 +189,12 @@ def build_parser() -> ArgumentParser:
                 )
 
     dictionaries = ["users", "items", "text-dictionaries"]
-    texts, nouns = ["descriptions", "text-descriptions"], ["language", "min-term-length"]
+    inputs = ["purchases", *dictionaries, "descriptions", "text-descriptions"]
+    nouns = ["language", "min-term-length"]
     lists = ["model", "output", "per-category", "single-file"]
     add("prepare", _prepare, ["log", "parquet-log", "output", "single-file"])
-    add("validate", _validate, ["purchases", *dictionaries, *texts])
-    add("recommend", _recommend, ["purchases", *dictionaries, *texts, *nouns, *lists], _HYBRID_SETTINGS)
+    add("validate", _validate, inputs)
+    add("recommend", _recommend, [*inputs, *nouns, *lists], _HYBRID_SETTINGS)
     add("refresh", _refresh, ["delivery", *dictionaries, "model", "output", "quarantine"])
     add("evaluate", _evaluate, ["purchases", *dictionaries, "output"], _BASELINE_SETTINGS)
     all_settings = _HYBRID_SETTINGS + _BASELINE_SETTINGS

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicrec.models.blocks import Arrays, Inbox, Parcel, add_up, address, equal_groups, narrowed
+from topicrec.models.blocks import Arrays, Inbox, Parcel, add_up, address, narrowed, padded_groups
 
 # Kinds of parcel. Results travel under the name of their side.
 GIVEN, VECTORS, MOMENTS, GRAM, LOSS = "given", "vectors", "moments", "gram", "loss"
@@ -43,7 +43,7 @@ def pack(entries: pa.Table) -> Arrays:
         "route_members": narrowed(routes["member"]),
         "hot_ids": summed["partner"][hot_starts],
         "hot_blocks": summed["partner_block"][hot_starts],
-        "n_summed": np.diff(hot_starts, append=len(summed["member"])),
+        "hot_starts": hot_starts,
         "summed_members": narrowed(summed["member"]),
     }
 
@@ -54,19 +54,16 @@ def _sorted(table: pa.Table, *order: str) -> Arrays:
 
 
 def _moments(vectors: np.ndarray) -> np.ndarray:
-    """The moments of each of a stack of equally large groups of vectors."""
-    extended = np.concatenate([vectors, np.ones((*vectors.shape[:2], 1))], axis=2)
-    return extended.mT @ extended
+    extended = np.column_stack([vectors, np.ones(len(vectors))])
+    return (extended.T @ extended).ravel()
 
 
 def _share(block: int, arrays: Arrays, vectors: np.ndarray) -> Iterator[Parcel]:
     """Send the members' vectors, or for hot partners their moments, to the partners' homes."""
     ids, routed = arrays["ids"], arrays["route_members"]
     yield from address(arrays["route_blocks"], block, VECTORS, ids[routed], vectors[routed])
-    sums = np.empty((len(arrays["hot_ids"]), (vectors.shape[1] + 1) ** 2))
-    for partners, places in equal_groups(arrays["n_summed"]):
-        moments = _moments(vectors[arrays["summed_members"][places]])
-        sums[partners] = moments.reshape(len(partners), -1)
+    per_partner = np.split(arrays["summed_members"], arrays["hot_starts"])[1:]
+    sums = np.array([_moments(vectors[members]) for members in per_partner])
     yield from address(arrays["hot_blocks"], block, MOMENTS, arrays["hot_ids"], sums)
 
 
@@ -83,26 +80,18 @@ def announce(block: int, arrays: Arrays, inbox: Inbox, peers: range) -> Iterator
         yield from _share(block, arrays, given.values[np.searchsorted(given.ids, arrays["ids"])])
 
 
-def _solve_from_moments(
-    gram: np.ndarray, moments: np.ndarray, reg: float, alpha: float
-) -> np.ndarray:
-    k = len(gram)
-    lhs = gram + alpha * moments[:, :k, :k]
-    lhs[:, np.arange(k), np.arange(k)] += reg * moments[:, k, k:]
-    return np.linalg.solve(lhs, (1 + alpha) * moments[:, :k, k:])[:, :, 0]
-
-
-def _solve_from_partners(
-    gram: np.ndarray, partners: np.ndarray, reg: float, alpha: float
-) -> np.ndarray:
+def _solve_batch(partners: np.ndarray, diagonals: np.ndarray, alpha: float) -> np.ndarray:
+    """Solve ``(diagonal + alpha * P^T P) x = (1 + alpha) * P^T 1`` for a stack of matrices P."""
     _, n_ratings, k = partners.shape
     if n_ratings >= k:
-        return _solve_from_moments(gram, _moments(partners), reg, alpha)
+        lhs = alpha * (partners.mT @ partners)
+        lhs[:, np.arange(k), np.arange(k)] += diagonals
+        return (1 + alpha) * np.linalg.solve(lhs, partners.sum(axis=1)[:, :, None])[:, :, 0]
     # Most members have fewer ratings than factors. By the Woodbury identity, they need only a
     # system of one equation per rating.
-    scaled = partners @ np.linalg.inv(gram + reg * n_ratings * np.eye(k))
-    weights = np.linalg.solve(np.eye(n_ratings) + alpha * scaled @ partners.mT, np.ones(n_ratings))
-    return (1 + alpha) * (weights[:, None, :] @ scaled)[:, 0, :]
+    scaled = partners / diagonals[:, None, :]
+    lhs = np.eye(n_ratings) + alpha * (scaled @ partners.mT)
+    return (1 + alpha) * (np.linalg.solve(lhs, np.ones(n_ratings))[:, None, :] @ scaled)[:, 0, :]
 
 
 def _solve_members(
@@ -113,22 +102,27 @@ def _solve_members(
     k = len(gram)
     received = add_up(inbox[VECTORS])[1] if inbox[VECTORS] else np.empty((0, k))
     n_ratings = arrays["n_held"].astype(np.int64)
+    ends = np.cumsum(n_ratings)
+
+    # Along its own axes the Gram matrix is diagonal, as the penalty is.
+    variances, axes = np.linalg.eigh(gram)
+    turned = np.vstack([received @ axes, np.zeros(k)])
     vectors, partner_sums = np.empty((2, len(n_ratings), k))
-    for members, places in equal_groups(n_ratings, overhead=k):
-        if places.size:
-            partners = received.take(arrays["held_partners"][places], axis=0)
-            vectors[members] = _solve_from_partners(gram, partners, reg, alpha)
-            partner_sums[members] = partners.sum(axis=1)
-
-    if inbox[MOMENTS]:
-        hot_ids, sums = add_up(inbox[MOMENTS])
-        hot, moments = np.searchsorted(arrays["ids"], hot_ids), sums.reshape(-1, k + 1, k + 1)
+    for members, places in padded_groups(n_ratings):
+        rows = np.where(places < 0, places, arrays["held_partners"][places])
+        partners, penalties = turned.take(rows, axis=0), reg * n_ratings[members, None]
+        vectors[members] = _solve_batch(partners, variances + penalties, alpha)
+        partner_sums[members] = np.ones(places.shape[1]) @ partners
+    vectors, partner_sums = vectors @ axes.T, partner_sums @ axes.T
+
+    for hot_id, sums in zip(*add_up(inbox[MOMENTS]), strict=True) if inbox[MOMENTS] else ():
+        hot = np.searchsorted(arrays["ids"], hot_id)
         # Ratings between two hot members are held at home like ordinary ones.
-        for member, end, total in zip(hot, np.cumsum(n_ratings)[hot], moments, strict=True):
-            held = arrays["held_partners"][end - n_ratings[member] : end]
-            total += _moments(received[None, held])[0]
-        vectors[hot] = _solve_from_moments(gram, moments, reg, alpha)
-        partner_sums[hot], n_ratings[hot] = moments[:, k, :k], moments[:, k, k]
+        held = arrays["held_partners"][ends[hot] - n_ratings[hot] : ends[hot]]
+        moments = (sums + _moments(received[held])).reshape(k + 1, k + 1)
+        partner_sums[hot], n_ratings[hot] = moments[k, :k], moments[k, k]
+        lhs = gram + alpha * moments[:k, :k] + reg * n_ratings[hot] * np.eye(k)
+        vectors[hot] = np.linalg.solve(lhs, (1 + alpha) * partner_sums[hot])
     return vectors, partner_sums, n_ratings
 
 

@@ -89,20 +89,23 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
-def equal_groups(sizes: np.ndarray, overhead: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batch consecutive groups of entries by their size, so that NumPy can handle many at once.
+def padded_groups(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batch consecutive groups of entries by size, so that NumPy can handle many in one call.
 
-    Yields group numbers and a matrix whose rows are the places of those groups' entries.
-    ``overhead`` is the room, in entries, that the caller needs for each group besides.
+    Yields group numbers and a matrix whose rows are the places of those groups' entries. Rows are
+    filled up with -1, so callers end their arrays with an entry that has no effect.
     """
     sizes = sizes.astype(np.intp)
-    starts, order = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
-    distinct, firsts, counts = np.unique(sizes[order], return_index=True, return_counts=True)
-    for size, first, end in zip(distinct, firsts, firsts + counts, strict=True):
-        at_once = ceil(_ENTRIES_AT_ONCE / (size + overhead))
-        for batch in range(first, end, at_once):
-            groups = order[batch : min(batch + at_once, end)]
-            yield groups, starts[groups, None] + np.arange(size)
+    starts = np.cumsum(sizes) - sizes
+    # Six classes to each doubling of the size keep the padding near 5%.
+    classes = np.ceil(6 * np.log2(sizes + 1)).astype(np.uint8)
+    order = np.argsort(classes, kind="stable")
+    for similar in np.split(order, np.unique(classes[order], return_index=True)[1])[1:]:
+        steps = np.arange(sizes[similar].max())
+        at_once = ceil(_ENTRIES_AT_ONCE / (len(steps) + 1))
+        for first in range(0, len(similar), at_once):
+            groups = similar[first : first + at_once, None]
+            yield groups[:, 0], np.where(steps < sizes[groups], starts[groups] + steps, -1)
 
 
 def stack(parcels: Sequence[Parcel]) -> np.ndarray:

@@ -58,21 +58,29 @@ def top_items(
     on_first_shelf = F.lit(0).alias("shelf")
     first_visits = users.select(*_USER, "factors", on_first_shelf, F.lit(-np.inf).alias("to_beat"))
     if items.groupBy("model_id").count().where(F.col("count") > shelf_size).isEmpty():
-        finds = _search(first_visits, items.select("*", on_first_shelf), exclude, n)
-    else:
-        user_length, item_length = _lengths(items, n_factors)
-        shelves, bands = _shelve(items.withColumn("length", item_length), shelf_size)
-        first = materialize(_search(first_visits, shelves, exclude, n), "finds")
-        to_beat = F.coalesce(F.get("best", n - 1)["score"] + tolerance, "to_beat")
-        hurdles = first_visits.join(first, _USER, "left").withColumns(
-            {"to_beat": to_beat, "length": user_length}
-        )
-        visits = _further_visits(hurdles, bands)
-        finds = first if visits.isEmpty() else first.union(_search(visits, shelves, exclude, n))
+        return _as_ranked_rows(_search(first_visits, items.select("*", on_first_shelf), exclude, n))
+
+    user_length, item_length = _lengths(items, n_factors)
+    shelves, bands = _shelve(items.withColumn("length", item_length), shelf_size)
+    first = materialize(_search(first_visits, shelves, exclude, n), "finds")
+    to_beat = F.coalesce(F.get("best", n - 1)["score"] + tolerance, "to_beat")
+    hurdles = first_visits.join(first, _USER, "left").select(
+        *_USER, "factors", to_beat.alias("to_beat"), user_length.alias("length")
+    )
+    visits = _further_visits(hurdles, bands)
+    if visits.isEmpty():
+        return _as_ranked_rows(first)
+
+    finds = first.union(_search(visits, shelves, exclude, n)).repartition("user_id")
     ranked = best_items(finds.select(*_USER, F.inline("best")), n, _USER)
     return ranked.select(*_USER, "rank", "item_id", "score")
 
 
+def _as_ranked_rows(finds: DataFrame) -> DataFrame:
+    listed = finds.select(*_USER, F.posexplode("best").alias("place", "find"))
+    return listed.select(*_USER, (F.col("place") + 1).alias("rank"), "find.*")
+
+
 def _lengths(items: DataFrame, n_factors: int) -> tuple[Column, Column]:
     """The length of a user's and of an item's ``factors``, along axes that make the bound tight.
 

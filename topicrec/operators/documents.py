@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicrec.functions.hashing import bucket
 from topicrec.operators.joins import skew_join, spread
 from topicrec.operators.ranking import number_rows
 from topicrec.sources.scratch import materialize
 
+TERMS_PER_PIECE = 128
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -63,12 +66,27 @@ def build_corpus(texts: DataFrame, nouns: DataFrame) -> Corpus:
     record_terms = materialize(count_per_record(nouns), "record-terms")
     vocabulary = number_terms(record_terms)
     item_terms = attach_term_ids(current_item_terms(texts, record_terms), vocabulary)
-    return Corpus(vocabulary, item_terms.select("item_id", "term_id", "n"))
+    return Corpus(vocabulary, materialize(item_terms.select("item_id", "term_id", "n"), "terms"))
 
 
 def count_per_user(ratings: DataFrame, item_terms: DataFrame, term: str = "term_id") -> DataFrame:
-    """The users' documents: user_id, the column ``term``, n. Each rated item counts once."""
-    bought = skew_join(spread(ratings, "user_id", "item_id"), item_terms, "item_id")
+    """The users' documents: user_id, the column ``term``, n. Each rated item counts once.
+
+    Spark judges a join's skew by its input, and would miss a popular book with a very long text.
+    Such a text is therefore joined in pieces, so that no input row has many more matches than
+    ``TERMS_PER_PIECE``.
+    """
+    n_pieces = F.col("n_pieces")
+    lengths = item_terms.groupBy("item_id").agg(
+        F.ceil(F.count("*") / TERMS_PER_PIECE).cast("int").alias("n_pieces")
+    )
+    pieces = item_terms.join(lengths, "item_id").select(
+        "item_id", bucket(n_pieces, term).alias("piece"), term, "n"
+    )
+    wanted = skew_join(ratings, lengths, "item_id").select(
+        "user_id", "item_id", F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("piece")
+    )
+    bought = skew_join(spread(wanted, *wanted.columns), pieces, ["item_id", "piece"])
     return bought.groupBy("user_id", term).agg(F.sum("n").alias("n"))
 
 

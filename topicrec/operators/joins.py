@@ -36,6 +36,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes partitions by their input, and would leave such a step to too few tasks.
     """
-    spark = rows.sparkSession
-    partitions = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    slots = task_slots(rows.sparkSession)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(max(configured, slots), 2 * slots), *keys)

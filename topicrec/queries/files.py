@@ -217,7 +217,7 @@ GROUP BY 1, 2
 
 
 def prepare_purchase_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the preparation job on the CSV log; return its snapshot with the ids in its text files."""
+    """Prepare the CSV log; return the snapshot with the ids from the written text dictionaries."""
     shop = Shop(spark, data_dir)
     path = shop.new_path("prepared")
     snapshot = prepare.prepare_csv(shop.table("purchase_csv"), path).snapshot

@@ -12,7 +12,7 @@ from topicrec.operators.ratings import distinct_pairs, keep_categories
 from topicrec.operators.text import Language
 from topicrec.sources.parquet import read_table, read_text_table, stream_table
 from topicrec.sources.schemas import TABLES
-from topicrec.sources.scratch import scratch_path
+from topicrec.sources.scratch import materialize, scratch_path
 
 _PARSED_TABLES = {"purchase_csv", "item_descriptions", "description_lines"}
 
@@ -75,7 +75,7 @@ class Shop:
     def item_terms(self) -> DataFrame:
         """item_id, term and n of each item's latest record, for work that needs no term ids."""
         nouns = self.language().find_nouns(latest_records(self.texts()))
-        return documents.count_per_record(nouns).drop("record_id")
+        return materialize(documents.count_per_record(nouns).drop("record_id"), "terms")
 
     def corpus(self) -> documents.Corpus:
         """The vocabulary and each item's counted terms."""

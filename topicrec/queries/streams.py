@@ -62,8 +62,7 @@ def stream_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users' noun profiles kept from the stream of purchases, each book counting once."""
     shop = Shop(spark, data_dir)
-    item_terms = materialize(shop.item_terms(), "item-terms")
-    job = UserTermStream(spark, shop.new_path("profiles"), shop.dictionaries(), item_terms)
+    job = UserTermStream(spark, shop.new_path("profiles"), shop.dictionaries(), shop.item_terms())
     return job.catch_up(keep_categories(shop.stream("purchases")))
 
 

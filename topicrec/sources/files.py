@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     """Stop a job before it does any work if one of its outputs is already there."""
     if taken := [path for path in paths if exists(spark, path)]:

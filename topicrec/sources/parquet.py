@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicrec.session import task_slots
-from topicrec.sources.files import require_existing, size_in_bytes
+from topicrec.sources.files import is_folder, require_existing, size_in_bytes
 
 # Parquet's usual row group, which is the least that a task can read.
 _ROW_GROUP_BYTES = 128 << 20
@@ -36,7 +36,8 @@ def stream_table(
 ) -> DataFrame:
     """Read a Parquet file, or a folder in which files keep arriving, as a stream."""
     require_existing(spark, path)
-    # Spark streams from a folder or a pattern, and a pattern can match a single file as well.
-    parent, slash, name = path.rstrip("/").rpartition("/")
+    if not is_folder(spark, path):
+        # Spark streams from a folder or a pattern, and a pattern can match a single file.
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(path)

@@ -8,7 +8,7 @@ from topicrec.operators.dictionaries import Dictionaries, encode, has_both_ids,
 from topicrec.operators.documents import count_per_user
 from topicrec.operators.ratings import PAIR, distinct_pairs
 from topicrec.sources import schemas
-from topicrec.sources.scratch import materialize
+from topicrec.sources.scratch import materialize, scratch_path
 from topicrec.sources.tables import AppendTable, KeyedTable
 from topicrec.streaming.job import BatchwiseJob, StreamJob
 
@@ -103,8 +103,11 @@ class UserTermStream(BatchwiseJob):
         return distinct_pairs(encode(stream, self._dictionaries))
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # The state advances only if the batch is computed, also when its version already exists.
-        first_purchases = materialize(rows, "first-purchases")
+        # Writing the batch advances the state even if its version exists. Reading it back in the
+        # job's own session restores adaptive execution, which a stream with state runs without.
+        path = scratch_path(self.spark, "first-purchases")
+        rows.write.parquet(path)
+        first_purchases = self.spark.read.schema(rows.schema).parquet(path)
         self._profiles.upsert(count_per_user(first_purchases, self._item_terms, "term"), batch_id)
 
     def read(self) -> DataFrame:
