@@ -7,7 +7,6 @@ import pytest
 from tests import brute_force
 from tests.helpers import Stopped, frame, rows_of
 from topicrec.models import block_als, progress
-from topicrec.models.blocks import BlockSize
 from topicrec.models.factors import FactorModel, fit_factors, fit_factors_reproducibly
 from topicrec.settings import FactorSettings
 
@@ -16,7 +15,7 @@ PAIRS = "user_id bigint, item_id bigint"
 MODEL_PAIRS = f"model_id int, {PAIRS}"
 BULK_BUYER, BESTSELLER = 2**40, -7
 # Small enough for the bulk buyer and the bestseller to count as hot.
-TINY_BLOCKS = BlockSize(limit=60)
+TINY_BLOCKS = 40
 
 
 def skewed_pairs(seed=0, n_users=40, n_items=30):
@@ -42,11 +41,11 @@ def model(spark):
     return fit_factors(frame(spark, PAIRS, skewed_pairs()), SETTINGS)
 
 
-@pytest.mark.parametrize("block_size", [block_als.RATING_BLOCKS, TINY_BLOCKS, BlockSize(limit=16)])
-def test_any_block_layout_gives_the_dense_solution(spark, block_size):
+@pytest.mark.parametrize("block_limit", [block_als.BLOCK_RATINGS, TINY_BLOCKS, 8])
+def test_any_block_layout_gives_the_dense_solution(spark, block_limit):
     pairs = skewed_pairs()
     ratings = frame(spark, MODEL_PAIRS, [(0, *pair) for pair in pairs])
-    fit = block_als.fit_in_blocks(ratings, SETTINGS, save_every=2, block_size=block_size)
+    fit = block_als.fit_in_blocks(ratings, SETTINGS, save_every=2, block_limit=block_limit)
 
     vectors, losses = brute_force.als(pairs, SETTINGS)
     assert_same_vectors(vectors_of(fit.vectors), vectors)
@@ -58,19 +57,19 @@ def test_any_block_layout_gives_the_dense_solution(spark, block_size):
 
 def test_no_block_holds_the_ratings_of_a_hot_user(spark, tmp_path):
     pairs = [(0, 0, item) for item in range(300)] + [(0, 1 + i, i % 300) for i in range(600)]
-    settings, size = replace(SETTINGS, iterations=1), BlockSize(limit=150)
-    block_als.fit_in_blocks(frame(spark, MODEL_PAIRS, pairs), settings, str(tmp_path), 1, size)
+    settings, limit = replace(SETTINGS, iterations=1), 150
+    block_als.fit_in_blocks(frame(spark, MODEL_PAIRS, pairs), settings, str(tmp_path), 1, limit)
 
     (folder,) = tmp_path.glob("blocks.*")
     stored = spark.read.parquet(f"{folder}/user").where("name = 'held_partners'").collect()
     held = [len(np.frombuffer(row.data, row.dtype)) for row in stored]
-    assert sum(held) == 600 and max(held) <= size.limit
+    assert sum(held) == 600 and max(held) <= limit
 
 
 def test_models_fitted_together_do_not_affect_each_other(spark):
     clusters = {0: skewed_pairs(1), 2: skewed_pairs(2, n_users=12), 19: [(5, 5)]}
     rows = [(cluster, *pair) for cluster, pairs in clusters.items() for pair in pairs]
-    fit = block_als.fit_in_blocks(frame(spark, MODEL_PAIRS, rows), SETTINGS, block_size=TINY_BLOCKS)
+    fit = block_als.fit_in_blocks(frame(spark, MODEL_PAIRS, rows), SETTINGS, block_limit=TINY_BLOCKS)
     for cluster, pairs in clusters.items():
         assert_same_vectors(vectors_of(fit.vectors, cluster), brute_force.als(pairs, SETTINGS)[0])
 
@@ -134,7 +133,7 @@ def test_new_users_get_the_best_vectors_for_the_fitted_items(spark, model):
 
     ratings = frame(spark, MODEL_PAIRS, [(0, *pair) for pair in known])
     fixed = model.vectors.where("side = 'item'")
-    in_blocks = block_als.solve_users(ratings, fixed, SETTINGS, BlockSize(limit=8))
+    in_blocks = block_als.solve_users(ratings, fixed, SETTINGS, block_limit=4)
     assert_same_vectors(vectors_of(in_blocks), users)
 
 

@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 from topicrec.functions.hashing import HASH_RANGE, bucket, seeded_hash
 from topicrec.models import als_steps
 from topicrec.models.als_steps import ITEM, USER
-from topicrec.models.blocks import Blocks, BlockSize, cached_blocks, write_blocks
+from topicrec.models.blocks import Blocks, cached_blocks, plan_cut, write_blocks
 from topicrec.models.progress import fingerprint, iterate, open_progress
 from topicrec.operators.joins import spread
-from topicrec.session import run_together, task_slots
+from topicrec.session import run_together
 from topicrec.settings import FactorSettings
 from topicrec.sources import files
 from topicrec.sources.scratch import materialize, scratch_path
 
 # A block receives at most one vector per rating: 240 MB with 30 factors.
-RATING_BLOCKS = BlockSize(limit=1_000_000)
+BLOCK_RATINGS = 1_000_000
 # The layout is planned from one collected row per model.
 MAX_MODELS = 10_000
 
@@ -46,7 +46,7 @@ def fit_in_blocks(
     settings: FactorSettings,
     progress_path: str | None = None,
     save_every: int = 5,
-    block_size: BlockSize = RATING_BLOCKS,
+    block_limit: int = BLOCK_RATINGS,
 ) -> BlockFit:
     """Fit a model for each ``model_id``; the result does not depend on the cluster's size.
 
@@ -57,7 +57,7 @@ def fit_in_blocks(
     identity = {**asdict(settings), "iterations": None, "ratings": models}
     progress = open_progress(spark, progress_path, identity)
     sizes = {model: size for model, size, _ in models}
-    folder = progress.write_once("blocks", partial(_write_sides, ratings, sizes, block_size))
+    folder = progress.write_once("blocks", partial(_write_sides, ratings, sizes, block_limit))
 
     with _open_solver(spark, folder, settings) as solver:
 
@@ -77,7 +77,7 @@ def solve_users(
     ratings: DataFrame,
     items: DataFrame,
     settings: FactorSettings,
-    block_size: BlockSize = RATING_BLOCKS,
+    block_limit: int = BLOCK_RATINGS,
 ) -> DataFrame:
     """The user vectors that minimise the loss for fixed ``items`` (model_id, id, factors).
 
@@ -87,7 +87,7 @@ def solve_users(
     # Unrated items take up room too: they enter the Gram matrix.
     entries = ratings.select("model_id").unionByName(items.select("model_id"))
     folder = scratch_path(spark, "blocks")
-    _write_sides(ratings, dict(_per_model(entries, F.count("*"))), block_size, folder)
+    _write_sides(ratings, dict(_per_model(entries, F.count("*"))), block_limit, folder)
     with _open_solver(spark, folder, settings) as solver:
         solved = solver.solve(USER, solver.announce(items), iteration=1, keep=True)
         return materialize(solver.vectors(solved), "user-vectors")
@@ -132,9 +132,8 @@ class _Layout:
     partitions: int
 
     @classmethod
-    def plan(cls, spark: SparkSession, sizes: dict[int, int], block_size: BlockSize) -> "_Layout":
+    def plan(cls, sizes: dict[int, int], partitions: int) -> "_Layout":
         total = sum(sizes.values())
-        partitions = block_size.n_blocks(total, task_slots(spark))
         largest_first = sorted(sizes, key=lambda model: (-sizes[model], model))
         blocks = [m for m in largest_first for _ in range(ceil(partitions * sizes[m] / total))]
         return cls(blocks, partitions)
@@ -174,13 +173,11 @@ def _hot_ids(ratings: DataFrame, sizes: dict[int, int], hot_above: int) -> dict[
     return dict(hot.groupBy("side").agg(F.collect_set("id")).collect())
 
 
-def _write_sides(
-    ratings: DataFrame, sizes: dict[int, int], block_size: BlockSize, folder: str
-) -> None:
+def _write_sides(ratings: DataFrame, sizes: dict[int, int], block_limit: int, folder: str) -> None:
     """Store the ratings twice, in blocks of users and in blocks of items."""
     spark = ratings.sparkSession
-    layout = _Layout.plan(spark, sizes, block_size)
-    hot_ids = _hot_ids(ratings, sizes, block_size.hot_above)
+    cut = plan_cut(spark, sum(sizes.values()), block_limit)
+    layout, hot_ids = _Layout.plan(sizes, cut.n_blocks), _hot_ids(ratings, sizes, cut.hot_above)
 
     def write_side(side: str, other: str) -> None:
         member, partner = F.col(f"{side}_id"), F.col(f"{other}_id")

@@ -9,7 +9,6 @@ them with the blocks. No vector is collected or broadcast.
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
 
@@ -19,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from topicrec.session import task_slots
+
 # Below this many entries a block is not worth a task of its own.
 _MIN_BLOCK_ENTRIES = 25_000
 # The vectors of this many entries fit the processor's cache.
@@ -56,21 +57,17 @@ Inbox = defaultdict[str, list[Parcel]]
 Step = Callable[[int, Arrays, Inbox], Iterable[Parcel]]
 
 
-@dataclass(frozen=True)
-class BlockSize:
-    """How to cut a matrix: blocks hold ``limit`` entries at most, on average."""
+class Cut(NamedTuple):
+    """How to cut a matrix. A row or column with more than ``hot_above`` entries is split."""
 
-    limit: int
+    n_blocks: int
+    hot_above: int
 
-    def n_blocks(self, n_entries: int, slots: int) -> int:
-        """Enough blocks to stay within the limit, and one per task slot if each is worth a task."""
-        worthwhile = min(slots, ceil(n_entries / _MIN_BLOCK_ENTRIES))
-        return max(1, worthwhile, ceil(n_entries / self.limit))
 
-    @property
-    def hot_above(self) -> int:
-        """A row or column with more entries than this is not kept in one block."""
-        return self.limit // 4
+def plan_cut(spark: SparkSession, n_entries: int, limit: int) -> Cut:
+    """Blocks of about ``limit`` entries at most, and one per task slot if each is worth a task."""
+    per_block = min(limit, max(_MIN_BLOCK_ENTRIES, ceil(n_entries / task_slots(spark))))
+    return Cut(n_blocks=max(1, ceil(n_entries / per_block)), hot_above=per_block // 2)
 
 
 def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -188,10 +185,10 @@ class Blocks:
 
     def __init__(self, arrays: DataFrame, partitions: int) -> None:
         self._arrays = arrays
-        self._partitions = partitions
+        self.partitions = partitions
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self._partitions, "block").groupBy("block")
+        return rows.repartitionById(self.partitions, "block").groupBy("block")
 
     def step(self, parcels: DataFrame | None, work: Step) -> DataFrame:
         """Call ``work`` with each block's number, arrays and inbox; return what it sends on."""

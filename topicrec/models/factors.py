@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from topicrec.functions.vectors import dot
 from topicrec.models.als_steps import ITEM, USER
-from topicrec.models.block_als import RATING_BLOCKS, fit_in_blocks, ratings_per_member, solve_users
+from topicrec.models.block_als import BLOCK_RATINGS, fit_in_blocks, ratings_per_member, solve_users
+from topicrec.models.blocks import plan_cut
 from topicrec.models.retrieval import top_items
 from topicrec.operators.joins import skew_join
 from topicrec.operators.ratings import with_unit_rating
-from topicrec.session import task_slots
 from topicrec.settings import FactorSettings
 from topicrec.sources import files
 from topicrec.sources.parquet import read_table
@@ -129,11 +129,13 @@ def fit_factors(
     more ratings than should meet in one task. Both solvers minimise the same loss. The model is
     saved to ``path``, by default in the scratch folder, and returned as reloaded from there.
     """
-    path = path or scratch_path(ratings.sparkSession, "model")
-    files.refuse_existing(ratings.sparkSession, path)
+    spark = ratings.sparkSession
+    path = path or scratch_path(spark, "model")
+    files.refuse_existing(spark, path)
     ratings = materialize(_with_model_id(ratings, by), "ratings")
-    if by is None and _suits_spark_als(ratings):
-        vectors = _fit_with_spark_als(ratings, settings)
+    cut = plan_cut(spark, ratings.count(), BLOCK_RATINGS)
+    if by is None and _suits_spark_als(ratings, cut.hot_above):
+        vectors = _fit_with_spark_als(ratings, settings, cut.n_blocks)
     else:
         vectors = fit_in_blocks(ratings, settings).vectors
     return FactorModel(vectors, settings, by).save(path)
@@ -152,14 +154,13 @@ def fit_factors_reproducibly(
     return FactorModel(fit.vectors, settings), fit.losses.drop("model_id")
 
 
-def _suits_spark_als(ratings: DataFrame) -> bool:
-    fits = F.col("id").try_cast("int").isNotNull() & (F.col("n_ratings") <= RATING_BLOCKS.hot_above)
+def _suits_spark_als(ratings: DataFrame, hot_above: int) -> bool:
+    fits = F.col("id").try_cast("int").isNotNull() & (F.col("n_ratings") <= hot_above)
     return bool(ratings_per_member(ratings).agg(F.bool_and(fits)).first()[0])
 
 
-def _fit_with_spark_als(ratings: DataFrame, settings: FactorSettings) -> DataFrame:
+def _fit_with_spark_als(ratings: DataFrame, settings: FactorSettings, n_blocks: int) -> DataFrame:
     enable_checkpoints(ratings.sparkSession)
-    n_blocks = RATING_BLOCKS.n_blocks(ratings.count(), task_slots(ratings.sparkSession))
     model = ALS(
         userCol="user_id",
         itemCol="item_id",

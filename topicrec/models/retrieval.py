@@ -163,7 +163,7 @@ def _further_visits(hurdles: DataFrame, bands: DataFrame) -> DataFrame:
 def _search(visits: DataFrame, shelves: DataFrame, exclude: DataFrame | None, n: int) -> DataFrame:
     """Search each shelf for its visitors, who are cut into batches that each get a copy of it."""
     n_batches = F.ceil(F.count("*") / USERS_PER_BATCH).cast("int").alias("n_batches")
-    crowds = visits.groupBy(*_SHELF).agg(n_batches)
+    crowds = materialize(visits.groupBy(*_SHELF).agg(n_batches), "crowds")
     if exclude is not None:
         excluded = (
             skew_join(exclude, shelves.select(*_SHELF, "item_id"), ["model_id", "item_id"])

@@ -9,6 +9,7 @@ from topicrec.operators.dictionaries import has_both_ids
 from topicrec.operators.joins import skew_join
 from topicrec.operators.ranking import top_n
 from topicrec.settings import CATEGORIES
+from topicrec.sources.scratch import materialize
 
 
 def topic_weights(mixtures: DataFrame) -> DataFrame:
@@ -75,4 +76,5 @@ def bestseller_candidates(ratings: DataFrame, memberships: DataFrame, n: int) ->
     lists = bestsellers(ratings, memberships, n).select(
         "cluster_id", "item_id", F.col("n_buyers").alias("score")
     )
-    return skew_join(memberships.select("user_id", "cluster_id"), lists, "cluster_id")
+    members = memberships.select("user_id", "cluster_id")
+    return skew_join(members, materialize(lists, "bestsellers"), "cluster_id")

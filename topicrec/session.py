@@ -15,8 +15,8 @@ Result = TypeVar("Result")
 
 # The library runs on any session; these settings make it faster.
 TUNING = {
-    # Fits run many short Python tasks, each of which would wait on TCP acknowledgements.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # A job runs many small plans: keep their compiled code, and build them without call traces.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Frees the shuffle files of past iterations.
     "spark.cleaner.periodicGC.interval": "2min",
