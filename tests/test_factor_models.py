@@ -69,7 +69,8 @@ def test_no_block_holds_the_ratings_of_a_hot_user(spark, tmp_path):
 def test_models_fitted_together_do_not_affect_each_other(spark):
     clusters = {0: skewed_pairs(1), 2: skewed_pairs(2, n_users=12), 19: [(5, 5)]}
     rows = [(cluster, *pair) for cluster, pairs in clusters.items() for pair in pairs]
-    fit = block_als.fit_in_blocks(frame(spark, MODEL_PAIRS, rows), SETTINGS, block_limit=TINY_BLOCKS)
+    ratings = frame(spark, MODEL_PAIRS, rows)
+    fit = block_als.fit_in_blocks(ratings, SETTINGS, block_limit=TINY_BLOCKS)
     for cluster, pairs in clusters.items():
         assert_same_vectors(vectors_of(fit.vectors, cluster), brute_force.als(pairs, SETTINGS)[0])
 

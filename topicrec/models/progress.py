@@ -31,7 +31,7 @@ def iterate(
     advance: Callable[[DataFrame | None, range], DataFrame],
     iterations: int,
     save_every: int,
-    settled: Callable[[DataFrame], bool] = lambda state: False,
+    settled: Callable[[DataFrame, int], bool] = lambda state, done: False,
 ) -> tuple[int, DataFrame]:
     """Go on from the last saved state until ``iterations`` are done or the fit has ``settled``.
 
@@ -43,7 +43,7 @@ def iterate(
     done = max((number for number in saved if number <= iterations), default=0)
     state = reader.parquet(f"{saved[done]}/parcels") if done else None
 
-    while done < iterations and not (done and settled(state)):
+    while done < iterations and not (done and settled(state, done)):
         target = min(done + save_every, iterations)
         state = _save(progress, target, advance(state, range(done + 1, target + 1)))
         progress.discard(f"iteration-{done}")

@@ -12,7 +12,7 @@ from topicrec.operators.ratings import keep_categories
 from topicrec.plans.intake import take_records
 from topicrec.settings import CATEGORIES
 from topicrec.sources import delimited, schemas
-from topicrec.sources.scratch import store
+from topicrec.sources.scratch import materialize, store
 from topicrec.sources.tables import AppendTable, KeyedTable, newest
 
 
@@ -72,7 +72,7 @@ def upsert_texts(texts: KeyedTable, lines: DataFrame, quarantine_path: str) -> D
 
     Returns the table with each item's ``action``: inserted, updated or unchanged.
     """
-    parsed = delimited.parse_description_lines(lines)
+    parsed = materialize(delimited.parse_description_lines(lines), "parsed")
     store(delimited.damaged(parsed), quarantine_path)
     fetched = latest_records(line_texts(parsed))
     stored = texts.read().withColumnRenamed("text", "stored_text")
