@@ -2,10 +2,11 @@
 
 import json
 import logging
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields, replace
 from functools import partial
+from importlib import import_module
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,10 @@ from topicrec.settings import (
     TopicSettings,
 )
 from topicrec.sources import schemas
+from topicrec.sources.files import refuse_existing
 from topicrec.sources.lines import read_lines
 from topicrec.sources.parquet import read_table, read_text_table
-from topicrec.sources.scratch import scratch_scope
+from topicrec.sources.scratch import scratch_scope, store
 
 Settings = TypeVar("Settings")
 Summary = dict[str, Any]
@@ -166,6 +168,20 @@ def _run_all(spark: SparkSession, args: Namespace) -> Summary:
     return asdict(run_all(purchases, records, _noun_finder(spark, args), args.output, settings))
 
 
+def _query(spark: SparkSession, args: Namespace) -> Summary:
+    """Run one of the ready-made queries and write its result as Parquet."""
+    refuse_existing(spark, args.output)
+    return {"n_rows": store(args.query(spark, args.data), args.output).count()}
+
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"topicrec.queries.{module}"), function)
+    except (ImportError, AttributeError) as problem:
+        raise ArgumentTypeError(f"topicrec.queries has no query {name}") from problem
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="topicrec", description="Book recommendations on Spark.")
@@ -199,6 +215,11 @@ def build_parser() -> ArgumentParser:
     add("evaluate", _evaluate, ["purchases", *dictionaries, "output"], _BASELINE_SETTINGS)
     all_settings = _HYBRID_SETTINGS + _BASELINE_SETTINGS
     add("run-all", _run_all, ["purchases", "descriptions", *nouns, "output"], all_settings)
+    query = commands.add_parser("query", help=_query.__doc__)
+    query.set_defaults(job=_query)
+    query.add_argument("query", type=_find_query, help="module and name, as in text.vocabulary")
+    query.add_argument("--data", required=True, help="folder of the shop's Parquet tables")
+    query.add_argument("--output", **_OPTIONS["output"])
     return parser
 
 

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicrec.models.blocks import Arrays, Inbox, Parcel, add_up, address, narrowed, padded_groups
+from topicrec.models.arrays import narrowed, padded_groups
+from topicrec.models.blocks import Arrays, Inbox, Parcel, add_up, address
 
 # Kinds of parcel. Results travel under the name of their side.
 GIVEN, VECTORS, MOMENTS, GRAM, LOSS = "given", "vectors", "moments", "gram", "loss"
@@ -25,7 +26,13 @@ USER, ITEM = "user", "item"
 def pack(entries: pa.Table) -> Arrays:
     """Index a block's entries: id, partner, partner_block and sum_for_partner.
 
-    An entry without a partner only names a block that needs a hot member's vector.
+    An entry without a partner only names a block that needs a hot member's vector. The arrays:
+
+    ids                          the members, in rising order
+    n_held, held_partners        each member's partners, as places among the received vectors
+    route_blocks, route_members  which block needs which member's vector
+    hot_ids, hot_blocks          the hot partners and their homes
+    hot_starts, summed_members   the members over which to sum the moments of each
     """
     ids, members = np.unique(entries["id"].to_numpy(), return_inverse=True)
     entries = entries.append_column("member", pa.array(members))
@@ -115,8 +122,8 @@ def _solve_members(
         partner_sums[members] = np.ones(places.shape[1]) @ partners
     vectors, partner_sums = vectors @ axes.T, partner_sums @ axes.T
 
-    for hot_id, sums in zip(*add_up(inbox[MOMENTS]), strict=True) if inbox[MOMENTS] else ():
-        hot = np.searchsorted(arrays["ids"], hot_id)
+    hot_ids, hot_sums = add_up(inbox[MOMENTS]) if inbox[MOMENTS] else ([], [])
+    for hot, sums in zip(np.searchsorted(arrays["ids"], hot_ids), hot_sums, strict=True):
         # Ratings between two hot members are held at home like ordinary ones.
         held = arrays["held_partners"][ends[hot] - n_ratings[hot] : ends[hot]]
         moments = (sums + _moments(received[held])).reshape(k + 1, k + 1)

@@ -14,16 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from topicrec.models.arrays import column_of, matrix_of
 from topicrec.session import task_slots
 
 # Below this many entries a block is not worth a task of its own.
 _MIN_BLOCK_ENTRIES = 25_000
-# The vectors of this many entries fit the processor's cache.
-_ENTRIES_AT_ONCE = 4_096
 
 _ARRAY_ROWS = pa.schema(
     {"block": pa.int32(), "name": pa.string(), "dtype": pa.string(), "data": pa.binary()}
@@ -70,41 +68,6 @@ def plan_cut(spark: SparkSession, n_entries: int, limit: int) -> Cut:
     return Cut(n_blocks=max(1, ceil(n_entries / per_block)), hot_above=per_block // 2)
 
 
-def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix."""
-    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
-
-
-def column_of(matrix: np.ndarray) -> pa.ListArray:
-    """A matrix as a column of arrays."""
-    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(starts, matrix.ravel())
-
-
-def narrowed(numbers: np.ndarray) -> np.ndarray:
-    """Non-negative integers in the smallest type that holds them, to keep blocks small."""
-    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
-
-
-def padded_groups(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batch consecutive groups of entries by size, so that NumPy can handle many in one call.
-
-    Yields group numbers and a matrix whose rows are the places of those groups' entries. Rows are
-    filled up with -1, so callers end their arrays with an entry that has no effect.
-    """
-    sizes = sizes.astype(np.intp)
-    starts = np.cumsum(sizes) - sizes
-    # Six classes to each doubling of the size keep the padding near 5%.
-    classes = np.ceil(6 * np.log2(sizes + 1)).astype(np.uint8)
-    order = np.argsort(classes, kind="stable")
-    for similar in np.split(order, np.unique(classes[order], return_index=True)[1])[1:]:
-        steps = np.arange(sizes[similar].max())
-        at_once = ceil(_ENTRIES_AT_ONCE / (len(steps) + 1))
-        for first in range(0, len(similar), at_once):
-            groups = similar[first : first + at_once, None]
-            yield groups[:, 0], np.where(steps < sizes[groups], starts[groups] + steps, -1)
-
-
 def stack(parcels: Sequence[Parcel]) -> np.ndarray:
     """The values of several parcels, one after the other."""
     return np.concatenate([parcel.values for parcel in parcels])

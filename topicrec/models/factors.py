@@ -155,7 +155,7 @@ def fit_factors_reproducibly(
 
 
 def _suits_spark_als(ratings: DataFrame, hot_above: int) -> bool:
-    fits = F.col("id").try_cast("int").isNotNull() & (F.col("n_ratings") <= hot_above)
+    fits = F.col("id").between(-(2**31), 2**31 - 1) & (F.col("n_ratings") <= hot_above)
     return bool(ratings_per_member(ratings).agg(F.bool_and(fits)).first()[0])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicrec.functions.hashing import bucket
-from topicrec.models.blocks import matrix_of
+from topicrec.models.arrays import matrix_of
 from topicrec.operators.joins import skew_join, spread
 from topicrec.operators.ranking import best_items
 from topicrec.sources.scratch import materialize
@@ -152,7 +152,7 @@ def _further_visits(hurdles: DataFrame, bands: DataFrame) -> DataFrame:
         return highest_score.cast("float") >= F.col("to_beat")
 
     last_shelf = F.array_max(F.filter("bands", may_beat)["last_shelf"])
-    # Exploding drops the users without such a shelf before they are written down.
+    # Exploding drops the users without such a shelf; a filter would go through the bands twice.
     travellers = skew_join(hurdles, later_bands, "model_id").select(
         *_USER, "factors", "to_beat", F.explode(F.array_compact(F.array(last_shelf))).alias("last")
     )

@@ -43,10 +43,10 @@ def frequency_order() -> list[Column]:
     return [F.desc("n"), F.asc("term")]
 
 
-def number_terms(record_terms: DataFrame) -> DataFrame:
-    """The vocabulary: all terms, numbered from 0 in ``frequency_order``."""
-    counts = count_per_term(record_terms).select("term", "n")
-    numbered = number_rows(counts, frequency_order(), "term_id")
+def number_terms(counts: DataFrame) -> DataFrame:
+    """The vocabulary of rows with ``term`` and ``n``, numbered from 0 in ``frequency_order``."""
+    totals = counts.groupBy("term").agg(F.sum("n").alias("n"))
+    numbered = number_rows(totals, frequency_order(), "term_id")
     return numbered.select("term", F.col("term_id").cast("int"), "n")
 
 

@@ -155,7 +155,7 @@ TERMS_BY_FREQUENCY_SQL = f"{TERM_COUNTS_SQL} ORDER BY n DESC, term"
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nouns, numbered from 0 by falling frequency."""
-    return documents.number_terms(documents.count_per_record(Shop(spark, data_dir).nouns()))
+    return documents.number_terms(Shop(spark, data_dir).nouns().withColumn("n", F.lit(1)))
 
 
 VOCABULARY_SQL = f"""
