@@ -63,9 +63,12 @@ class Cut(NamedTuple):
 
 
 def plan_cut(spark: SparkSession, n_entries: int, limit: int) -> Cut:
-    """Blocks of about ``limit`` entries at most, and one per task slot if each is worth a task."""
+    """Blocks of about ``limit`` entries at most, and one per task slot if each is worth a task.
+
+    There are two at least, so that a small trial run takes the same course as a large one.
+    """
     per_block = min(limit, max(_MIN_BLOCK_ENTRIES, ceil(n_entries / task_slots(spark))))
-    return Cut(n_blocks=max(1, ceil(n_entries / per_block)), hot_above=per_block // 2)
+    return Cut(n_blocks=max(2, ceil(n_entries / per_block)), hot_above=per_block // 2)
 
 
 def stack(parcels: Sequence[Parcel]) -> np.ndarray:
@@ -148,10 +151,10 @@ class Blocks:
 
     def __init__(self, arrays: DataFrame, partitions: int) -> None:
         self._arrays = arrays
-        self.partitions = partitions
+        self._partitions = partitions
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self.partitions, "block").groupBy("block")
+        return rows.repartitionById(self._partitions, "block").groupBy("block")
 
     def step(self, parcels: DataFrame | None, work: Step) -> DataFrame:
         """Call ``work`` with each block's number, arrays and inbox; return what it sends on."""
