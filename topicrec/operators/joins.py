@@ -32,10 +32,10 @@ def _with_key_hash(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all task slots before a step that multiplies them.
+    """Deal rows out before a step that multiplies them or works long on each.
 
-    Spark sizes partitions by their input, and would leave such a step to too few tasks.
+    Spark merges partitions by the size of their input, and would leave such a step to too few
+    tasks. This keeps all the session's shuffle partitions, and at least one per task slot.
     """
-    slots = task_slots(rows.sparkSession)
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(configured, slots), 2 * slots), *keys)
+    return rows.repartition(max(configured, task_slots(rows.sparkSession)), *keys)
