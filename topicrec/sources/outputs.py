@@ -5,13 +5,21 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicrec.sources import files
 
 _MARKERS = "_finished"
 
 
+def table_identity(rows: DataFrame) -> dict[str, Any]:
+    """A table's row count and a digest of its rows, whatever their order, for ``Outputs.claim``."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    n_rows, digest = rows.agg(F.count("*"), F.sum(row_hash).cast("string")).first()
+    return {"rows": n_rows, "digest": digest}
+
+
 class Outputs:
     """Named outputs under one folder, written by one job at a time.
 
