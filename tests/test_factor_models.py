@@ -75,14 +75,21 @@ def test_models_fitted_together_do_not_affect_each_other(spark):
         assert_same_vectors(vectors_of(fit.vectors, cluster), brute_force.als(pairs, SETTINGS)[0])
 
 
-def test_sparks_own_solver_minimises_the_same_loss(spark):
+def test_small_ids_without_a_hot_key_get_the_same_solver(spark):
     pairs = [(user % 1000, item) for user, item in skewed_pairs()]
     fitted = vectors_of(fit_factors(frame(spark, PAIRS, pairs), SETTINGS).vectors)
-    user_ids, item_ids, rated = brute_force.rating_matrix(pairs)
-    items = np.array([fitted["item", item] for item in item_ids])
-    # It solves for the users last.
-    expected = brute_force.best_vectors(rated, items, SETTINGS)
-    np.testing.assert_allclose([fitted["user", user] for user in user_ids], expected, atol=1e-5)
+    assert_same_vectors(fitted, brute_force.als(pairs, SETTINGS)[0])
+
+
+@pytest.mark.parametrize(("n_blocks", "per_block"), [(4, 4), (64, 1)])
+def test_no_block_receives_more_than_a_few_gram_matrices(spark, tmp_path, n_blocks, per_block):
+    pairs = [(user, (user * 7 + k) % 800) for user in range(1600) for k in (0, 3)]
+    ratings = frame(spark, MODEL_PAIRS, [(0, *pair) for pair in pairs])
+    settings = replace(SETTINGS, iterations=1)
+    fit = block_als.fit_in_blocks(ratings, settings, str(tmp_path), 1, len(pairs) // n_blocks)
+    (state,) = tmp_path.glob("iteration-1.*/parcels")
+    assert spark.read.parquet(str(state)).where("kind = 'gram'").count() == per_block * n_blocks
+    assert_same_vectors(vectors_of(fit.vectors), brute_force.als(pairs, settings)[0])
 
 
 def test_ids_beyond_32_bits_are_fitted(model):

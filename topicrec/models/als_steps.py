@@ -7,6 +7,9 @@ partner's vector with a 1 appended.
 
 Ordinarily the partners' vectors travel to the member. A *hot* member has too many ratings for
 that, so its partners' blocks sum the moments where they are and send only the sums.
+
+A Gram matrix is a sum over the blocks of a side. They send their parts to the model's first block,
+which ``forward``s the sum to each. A model of few blocks saves that step and sends ``direct``.
 """
 
 from collections.abc import Iterator
@@ -74,17 +77,39 @@ def _share(block: int, arrays: Arrays, vectors: np.ndarray) -> Iterator[Parcel]:
     yield from address(arrays["hot_blocks"], block, MOMENTS, arrays["hot_ids"], sums)
 
 
-def _share_gram(block: int, peers: range, vectors: np.ndarray) -> Iterator[Parcel]:
+def _publish(
+    block: int, arrays: Arrays, peers: range, direct: bool, ids: np.ndarray, vectors: np.ndarray
+) -> Iterator[Parcel]:
+    """Start the vectors of rising ``ids``, and their Gram matrix, on their way to ``peers``."""
     gram = vectors.T @ vectors
-    return (Parcel(peer, block, GRAM, np.arange(len(gram)), gram) for peer in peers)
+    for peer in peers if direct else peers[:1]:
+        yield Parcel(peer, block, GRAM, np.arange(len(gram)), gram)
+    if not arrays:
+        return
+    rated = vectors[np.searchsorted(ids, arrays["ids"])]
+    if direct:
+        yield from _share(block, arrays, rated)
+    else:
+        yield Parcel(block, block, GIVEN, arrays["ids"], rated)
+
 
+def forward(block: int, arrays: Arrays, inbox: Inbox, peers: range) -> Iterator[Parcel]:
+    """Send on what was not published directly: the summed Gram matrix, and the vectors."""
+    if parts := inbox.pop(GRAM, None):
+        rows, gram = add_up(parts)
+        yield from (Parcel(peer, block, GRAM, rows, gram) for peer in peers)
+    for waiting in inbox.pop(GIVEN, []):
+        yield from _share(block, arrays, waiting.values)
+    for others in inbox.values():
+        yield from others
 
-def announce(block: int, arrays: Arrays, inbox: Inbox, peers: range) -> Iterator[Parcel]:
+
+def announce(
+    block: int, arrays: Arrays, inbox: Inbox, peers: range, *, direct: bool
+) -> Iterator[Parcel]:
     """Share given vectors with the other side, whose blocks are ``peers``, as if just solved."""
     (given,) = inbox[GIVEN]
-    yield from _share_gram(block, peers, given.values)
-    if arrays:
-        yield from _share(block, arrays, given.values[np.searchsorted(given.ids, arrays["ids"])])
+    return _publish(block, arrays, peers, direct, given.ids, given.values)
 
 
 def _solve_batch(partners: np.ndarray, diagonals: np.ndarray, alpha: float) -> np.ndarray:
@@ -139,6 +164,7 @@ def solve(
     inbox: Inbox,
     peers: range,
     *,
+    direct: bool,
     side: str,
     reg: float,
     alpha: float,
@@ -166,5 +192,4 @@ def solve(
     yield Parcel(block, block, LOSS, np.array([iteration]), np.array([[loss]]))
     if keep:
         yield Parcel(block, block, side, arrays["ids"], np.column_stack([vectors, n_ratings]))
-    yield from _share_gram(block, peers, vectors)
-    yield from _share(block, arrays, vectors)
+    yield from _publish(block, arrays, peers, direct, arrays["ids"], vectors)

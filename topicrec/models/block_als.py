@@ -1,9 +1,9 @@
-"""Alternating least squares over cached blocks, for the fits that ``pyspark.ml`` cannot do.
+"""Alternating least squares over cached blocks.
 
-It fits many independent models in the same Spark stages, takes 64-bit ids, spreads a user or item
-with a large share of the ratings over many tasks, starts from fixed vectors, and resumes after a
-stop. Ratings have model_id, user_id and item_id; vectors have model_id, side, id, n_ratings and
-factors.
+Unlike ``pyspark.ml``'s, it fits many independent models in the same Spark stages, takes 64-bit ids,
+spreads a user or item with a large share of the ratings over many tasks, starts from fixed vectors,
+and resumes after a stop. Ratings have model_id, user_id and item_id; vectors have model_id, side,
+id, n_ratings and factors.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,7 +21,6 @@ from topicrec.models import als_steps
 from topicrec.models.als_steps import ITEM, USER
 from topicrec.models.blocks import Blocks, cached_blocks, plan_cut, write_blocks
 from topicrec.models.progress import fingerprint, iterate, open_progress
-from topicrec.operators.joins import spread
 from topicrec.session import run_together
 from topicrec.settings import FactorSettings
 from topicrec.sources import files
@@ -31,6 +30,8 @@ from topicrec.sources.scratch import materialize, scratch_path
 BLOCK_RATINGS = 1_000_000
 # The layout is planned from one collected row per model.
 MAX_MODELS = 10_000
+# No block sends its Gram matrix to more blocks than this. The sums are the same either way.
+DIRECT_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ def solve_users(
         return materialize(solver.vectors(solved), "user-vectors")
 
 
-def ratings_per_member(ratings: DataFrame) -> DataFrame:
+def _ratings_per_member(ratings: DataFrame) -> DataFrame:
     """model_id, side, id and n_ratings of every rated user and item."""
     users, items = (
         ratings.groupBy("model_id", F.col(f"{side}_id").alias("id")).agg(
@@ -110,8 +111,7 @@ def _start_vectors(ratings: DataFrame, settings: FactorSettings) -> DataFrame:
         F.sequence(F.lit(0), F.lit(settings.n_factors - 1)),
         lambda component: seeded_hash(settings.seed, "item_id", component) / HASH_RANGE - 0.5,
     )
-    rated = spread(ratings.select("model_id", "item_id").distinct(), "item_id")
-    items = rated.groupBy("item_id").agg(F.collect_list("model_id").alias("models"))
+    items = ratings.groupBy("item_id").agg(F.collect_set("model_id").alias("models"))
     return items.withColumn("factors", factors).select(
         F.explode("models").alias("model_id"), F.col("item_id").alias("id"), "factors"
     )
@@ -169,7 +169,7 @@ def _hot_ids(ratings: DataFrame, sizes: dict[int, int], hot_above: int) -> dict[
     """The users and items that are hot in any model: at most a few for each block."""
     if max(sizes.values(), default=0) <= hot_above:
         return {}
-    hot = ratings_per_member(ratings).where(F.col("n_ratings") > hot_above)
+    hot = _ratings_per_member(ratings).where(F.col("n_ratings") > hot_above)
     return dict(hot.groupBy("side").agg(F.collect_set("id")).collect())
 
 
@@ -212,14 +212,20 @@ class _Solver:
             parcels, lambda block, arrays, inbox: work(block, arrays, inbox, peers[block])
         )
 
+    def _publishing_step(self, side: str, parcels: DataFrame, work: Callable) -> DataFrame:
+        direct = all(len(run) <= DIRECT_BLOCKS for run in self.layout.runs.values())
+        sent = self._step(side, parcels, partial(work, direct=direct))
+        return sent if direct else self._step(side, sent, als_steps.forward)
+
     def announce(self, items: DataFrame) -> DataFrame:
         homed = items.select(self.layout.home("id"), "id", "factors").toDF("block", "id", "values")
-        return self._step(ITEM, self.sides[ITEM].wrap(homed, als_steps.GIVEN), als_steps.announce)
+        given = self.sides[ITEM].wrap(homed, als_steps.GIVEN)
+        return self._publishing_step(ITEM, given, als_steps.announce)
 
     def solve(self, side: str, parcels: DataFrame, iteration: int, keep: bool) -> DataFrame:
         weights = {"reg": self.settings.reg, "alpha": self.settings.alpha}
         work = partial(als_steps.solve, side=side, iteration=iteration, keep=keep, **weights)
-        return self._step(side, parcels, work)
+        return self._publishing_step(side, parcels, work)
 
     def vectors(self, parcels: DataFrame) -> DataFrame:
         n_factors = self.settings.n_factors

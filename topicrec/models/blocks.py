@@ -94,34 +94,30 @@ def address(
         yield Parcel(int(block), sender, kind, ids[start:end], values[start:end])
 
 
-def _parcel_of(row: dict) -> Parcel:
-    ids = np.frombuffer(row["ids"], np.int64)
-    values = np.frombuffer(row["values"], np.float64).reshape(len(ids), -1)
-    return Parcel(row["block"], row["sender"], row["kind"], ids, values)
+def _parcel_of(block: int, sender: int, kind: str, ids: bytes, values: bytes) -> Parcel:
+    ids = np.frombuffer(ids, np.int64)
+    return Parcel(block, sender, kind, ids, np.frombuffer(values, np.float64).reshape(len(ids), -1))
 
 
 def _inbox_of(table: pa.Table) -> Inbox:
-    inbox = defaultdict(list)
-    for parcel in sorted(map(_parcel_of, table.to_pylist()), key=lambda parcel: parcel.sender):
+    inbox, columns = defaultdict(list), (table[name].to_pylist() for name in Parcel._fields)
+    for parcel in sorted(map(_parcel_of, *columns), key=lambda parcel: parcel.sender):
         inbox[parcel.kind].append(parcel)
     return inbox
 
 
 def _table_of(parcels: Iterable[Parcel]) -> pa.Table:
-    rows = [
-        parcel._asdict()
-        | {
-            "ids": np.asarray(parcel.ids, np.int64).tobytes(),
-            "values": np.asarray(parcel.values, np.float64).tobytes(),
-        }
-        for parcel in parcels
-    ]
-    return pa.Table.from_pylist(rows, _PARCEL_ROWS)
+    if not (columns := list(zip(*parcels, strict=True))):
+        return _PARCEL_ROWS.empty_table()
+    *labels, ids, values = columns
+    ids = [np.asarray(own, np.int64).tobytes() for own in ids]
+    values = [np.asarray(own, np.float64).tobytes() for own in values]
+    return pa.table([*labels, ids, values], schema=_PARCEL_ROWS)
 
 
 def sum_parcels(parcels: DataFrame, kind: str) -> list[list[float]]:
     """Collect the sums, by rising id, of a kind of which each block sends only a few numbers."""
-    found = [_parcel_of(row.asDict()) for row in parcels.where(parcels["kind"] == kind).collect()]
+    found = [_parcel_of(*row) for row in parcels.where(parcels["kind"] == kind).collect()]
     return add_up(found)[1].tolist() if found else []
 
 

@@ -2,22 +2,20 @@
 
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicrec.functions.vectors import dot
 from topicrec.models.als_steps import ITEM, USER
-from topicrec.models.block_als import BLOCK_RATINGS, fit_in_blocks, ratings_per_member, solve_users
-from topicrec.models.blocks import plan_cut
+from topicrec.models.block_als import fit_in_blocks, solve_users
+from topicrec.models.item_groups import approximate_top_items, nearest_items
 from topicrec.models.retrieval import top_items
 from topicrec.operators.joins import skew_join
-from topicrec.operators.ratings import with_unit_rating
 from topicrec.settings import FactorSettings
 from topicrec.sources import files
 from topicrec.sources.parquet import read_table
-from topicrec.sources.scratch import enable_checkpoints, materialize, scratch_path
+from topicrec.sources.scratch import materialize, scratch_path
 
 _VECTORS = "model_id int, side string, id bigint, n_ratings bigint, factors array<double>"
 
@@ -72,14 +70,26 @@ class FactorModel:
         score = dot(f"_{USER}", f"_{ITEM}", self.settings.n_factors)
         return scored.select(*pairs.columns, score.alias("score"))
 
-    def recommend(
-        self, n: int = 10, exclude: DataFrame | None = None, tolerance: float = 0.0
-    ) -> DataFrame:
+    def recommend(self, n: int = 10, exclude: DataFrame | None = None) -> DataFrame:
         """Each user's ``n`` best items but for the pairs in ``exclude``; see ``top_items``."""
         excluded = None if exclude is None else _with_model_id(exclude, self.by)
-        ranked = top_items(self.users, self.items, self.settings.n_factors, n, excluded, tolerance)
+        ranked = top_items(self.users, self.items, self.settings.n_factors, n, excluded)
         return self._as_named(ranked)
 
+    def recommend_roughly(self, n: int = 10, recall: float = 0.96) -> DataFrame:
+        """Lists with about the share ``recall`` of the best items, from far fewer comparisons."""
+        self._require_single()
+        return approximate_top_items(self.users, self.items, n, recall).drop("model_id")
+
+    def similar_items(self, n: int = 10) -> DataFrame:
+        """For each item the ``n`` others of highest cosine; see ``nearest_items``."""
+        self._require_single()
+        return nearest_items(self.items, n)
+
+    def _require_single(self) -> None:
+        if self.by:
+            raise ValueError(f"This needs a single model, not one per {self.by}")
+
     def for_users(self, ratings: DataFrame) -> "FactorModel":
         """The model with its items as fitted and, as its users, those of ``ratings``.
 
@@ -92,16 +102,10 @@ class FactorModel:
         users = solve_users(materialize(known, "ratings"), items, self.settings)
         return replace(self, vectors=users.unionByName(items))
 
-    def with_blank_users(self, users: DataFrame) -> "FactorModel":
-        """The model with more users about whom it knows nothing. They score every item zero."""
-        blanks = users.select(
-            _model_id(self.by),
-            F.lit(USER).alias("side"),
-            F.col("user_id").alias("id"),
-            F.lit(0).alias("n_ratings"),
-            F.array_repeat(F.lit(0.0), self.settings.n_factors).alias("factors"),
-        )
-        return replace(self, vectors=self.vectors.unionByName(materialize(blanks, "blank-users")))
+    def for_known_users(self, users: DataFrame) -> "FactorModel":
+        """The model with only those of its users that ``users`` names."""
+        wanted = self._side(USER).join(users.select("user_id").toDF("id"), "id", "left_semi")
+        return replace(self, vectors=self._side(ITEM).unionByName(wanted))
 
     def save(self, path: str) -> "FactorModel":
         """Write the model to a new folder, settings last, and return it as reloaded from there."""
@@ -121,60 +125,29 @@ class FactorModel:
 
 
 def fit_factors(
-    ratings: DataFrame, settings: FactorSettings, by: str | None = None, path: str | None = None
+    ratings: DataFrame,
+    settings: FactorSettings,
+    by: str | None = None,
+    path: str | None = None,
+    progress_path: str | None = None,
 ) -> FactorModel:
     """Fit a model on distinct (user_id, item_id) pairs, or an independent one per value of ``by``.
 
-    A single model goes to Spark's own ALS, unless an id exceeds its 32 bits or a user or item has
-    more ratings than should meet in one task. Both solvers minimise the same loss. The model is
-    saved to ``path``, by default in the scratch folder, and returned as reloaded from there.
+    The ratings are read several times, so they should come from a stored table. The result is the
+    same on any cluster. It is saved to ``path``, by default in the scratch folder, and returned as
+    reloaded from there. A fit that stopped goes on from what it saved under ``progress_path``.
     """
     spark = ratings.sparkSession
     path = path or scratch_path(spark, "model")
     files.refuse_existing(spark, path)
-    ratings = materialize(_with_model_id(ratings, by), "ratings")
-    cut = plan_cut(spark, ratings.count(), BLOCK_RATINGS)
-    if by is None and _suits_spark_als(ratings, cut.hot_above):
-        vectors = _fit_with_spark_als(ratings, settings, cut.n_blocks)
-    else:
-        vectors = fit_in_blocks(ratings, settings).vectors
-    return FactorModel(vectors, settings, by).save(path)
+    fit = fit_in_blocks(_with_model_id(ratings, by), settings, progress_path)
+    return FactorModel(fit.vectors, settings, by).save(path)
 
 
 def fit_factors_reproducibly(
     ratings: DataFrame, settings: FactorSettings, progress_path: str, save_every: int = 1
 ) -> tuple[FactorModel, DataFrame]:
-    """Fit one model from a fixed start; return it with the ``loss`` after each ``iteration``.
-
-    The result is the same on any cluster. After a stop, the same call goes on from the last
-    iteration saved under ``progress_path``.
-    """
+    """Fit a single model; return it with the ``loss`` after each ``iteration``."""
     ratings = materialize(_with_model_id(ratings, None), "ratings")
     fit = fit_in_blocks(ratings, settings, progress_path, save_every)
     return FactorModel(fit.vectors, settings), fit.losses.drop("model_id")
-
-
-def _suits_spark_als(ratings: DataFrame, hot_above: int) -> bool:
-    fits = F.col("id").between(-(2**31), 2**31 - 1) & (F.col("n_ratings") <= hot_above)
-    return bool(ratings_per_member(ratings).agg(F.bool_and(fits)).first()[0])
-
-
-def _fit_with_spark_als(ratings: DataFrame, settings: FactorSettings, n_blocks: int) -> DataFrame:
-    enable_checkpoints(ratings.sparkSession)
-    model = ALS(
-        userCol="user_id",
-        itemCol="item_id",
-        implicitPrefs=True,
-        rank=settings.n_factors,
-        maxIter=settings.iterations,
-        regParam=settings.reg,
-        alpha=settings.alpha,
-        seed=settings.seed,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-    ).fit(with_unit_rating(ratings))
-    users = model.userFactors.withColumn("side", F.lit(USER))
-    items = model.itemFactors.withColumn("side", F.lit(ITEM))
-    vectors = ratings_per_member(ratings).join(users.unionByName(items), ["side", "id"])
-    factors = F.col("features").cast("array<double>").alias("factors")
-    return vectors.select("model_id", "side", "id", "n_ratings", factors)

@@ -11,6 +11,7 @@ Users and items have model_id, their id and ``factors``.
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 
 from topicrec.functions.hashing import bucket
 from topicrec.models.arrays import matrix_of
-from topicrec.operators.joins import skew_join, spread
+from topicrec.operators.joins import skew_join
 from topicrec.operators.ranking import best_items
+from topicrec.session import task_slots
 from topicrec.sources.scratch import materialize
 
 # Later shelves are four times as large, since sending a user to one costs as much as searching it.
 FIRST_SHELF_ITEMS = 2048
 USERS_PER_BATCH = 4096
+# A tile is one batch of users at one shelf.
+TILES_PER_TASK = 32
 # This many scores fit the processor's cache.
 _SCORES_AT_ONCE = 131_072
 
@@ -58,11 +62,12 @@ def top_items(
     on_first_shelf = F.lit(0).alias("shelf")
     first_visits = users.select(*_USER, "factors", on_first_shelf, F.lit(-np.inf).alias("to_beat"))
     if items.groupBy("model_id").count().where(F.col("count") > shelf_size).isEmpty():
-        return _as_ranked_rows(_search(first_visits, items.select("*", on_first_shelf), exclude, n))
+        only_shelf = items.select("*", on_first_shelf)
+        return _as_ranked_rows(search_shelves(first_visits, only_shelf, exclude, n))
 
     user_length, item_length = _lengths(items, n_factors)
     shelves, bands = _shelve(items.withColumn("length", item_length), shelf_size)
-    first = materialize(_search(first_visits, shelves, exclude, n), "finds")
+    first = materialize(search_shelves(first_visits, shelves, exclude, n), "finds")
     to_beat = F.coalesce(F.get("best", n - 1)["score"] + tolerance, "to_beat")
     hurdles = first_visits.join(first, _USER, "left").select(
         *_USER, "factors", to_beat.alias("to_beat"), user_length.alias("length")
@@ -70,9 +75,12 @@ def top_items(
     visits = _further_visits(hurdles, bands)
     if visits.isEmpty():
         return _as_ranked_rows(first)
+    return merge_finds(first.union(search_shelves(visits, shelves, exclude, n)), n)
 
-    finds = first.union(_search(visits, shelves, exclude, n)).repartition("user_id")
-    ranked = best_items(finds.select(*_USER, F.inline("best")), n, _USER)
+
+def merge_finds(finds: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` best items of all that ``search_shelves`` found for them."""
+    ranked = best_items(finds.repartition("user_id").select(*_USER, F.inline("best")), n, _USER)
     return ranked.select(*_USER, "rank", "item_id", "score")
 
 
@@ -160,8 +168,13 @@ def _further_visits(hurdles: DataFrame, bands: DataFrame) -> DataFrame:
     return materialize(travellers, "travellers").withColumn("shelf", shelf).drop("last")
 
 
-def _search(visits: DataFrame, shelves: DataFrame, exclude: DataFrame | None, n: int) -> DataFrame:
-    """Search each shelf for its visitors, who are cut into batches that each get a copy of it."""
+def search_shelves(
+    visits: DataFrame, shelves: DataFrame, exclude: DataFrame | None, n: int
+) -> DataFrame:
+    """For each visit of a user to a ``shelf``, the ``best`` items there that reach ``to_beat``.
+
+    A shelf's visitors are cut into batches that each get a copy of it.
+    """
     n_batches = F.ceil(F.count("*") / USERS_PER_BATCH).cast("int").alias("n_batches")
     crowds = materialize(visits.groupBy(*_SHELF).agg(n_batches), "crowds")
     if exclude is not None:
@@ -177,12 +190,14 @@ def _search(visits: DataFrame, shelves: DataFrame, exclude: DataFrame | None, n:
     users = skew_join(visits, crowds, _SHELF).select(own_batch, *visits.columns)
     every_batch = F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1))
     copies = (
-        spread(shelves.join(crowds, _SHELF), "item_id")
+        shelves.join(crowds, _SHELF)
         .select(*_SHELF, every_batch, "item_id", "factors")
         .toDF(*tile, "item_id", "factors")
     )
-    paired = spread(users, *tile).groupBy(*tile).cogroup(spread(copies, *tile).groupBy(*tile))
-    return paired.applyInArrow(partial(_search_shelf, n), _FINDS)
+    n_tiles = crowds.agg(F.sum("n_batches")).first()[0] or 0
+    n_tasks = max(task_slots(visits.sparkSession), ceil(n_tiles / TILES_PER_TASK))
+    batches, stock = (rows.repartition(n_tasks, *tile).groupBy(*tile) for rows in (users, copies))
+    return batches.cogroup(stock).applyInArrow(partial(_search_shelf, n), _FINDS)
 
 
 def _search_shelf(n: int, users: pa.Table, items: pa.Table) -> pa.Table:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from topicrec.functions.strings import clean_isbn, trimmed
 from topicrec.operators.joins import skew_join
 from topicrec.operators.ranking import number_rows
+from topicrec.sources.scratch import materialize
 
 # What results show for an id that its dictionary lacks.
 UNKNOWN = "-"
@@ -87,23 +88,40 @@ def resolve_keys(dictionaries: Dictionaries) -> DataFrame:
     )
 
 
-def attach_user_ids(purchases: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``user_id``, null where the uid is null or unknown."""
-    resolved = users.groupBy("uid").agg(F.max("user_id").alias("user_id"))
-    return skew_join(purchases, resolved, "uid", "left")
+@dataclass(frozen=True)
+class Lookup:
+    """The id that each key resolves to: ``users`` by uid, and ``items`` by trimmed title."""
+
+    users: DataFrame
+    items: DataFrame
+
+    @classmethod
+    def of(cls, dictionaries: Dictionaries) -> "Lookup":
+        """Resolve both dictionaries."""
+        books = dictionaries.items.groupBy(trimmed("title").alias("_book"))
+        return cls(
+            dictionaries.users.groupBy("uid").agg(F.max("user_id").alias("user_id")),
+            books.agg(F.max("item_id").alias("item_id")),
+        )
+
+    def stored(self) -> "Lookup":
+        """The lookup computed once, for a job that encodes many batches."""
+        return Lookup(materialize(self.users, "user-ids"), materialize(self.items, "item-ids"))
 
+    def attach_item_ids(self, purchases: DataFrame) -> DataFrame:
+        """Add ``item_id``, null where the title is null or unknown."""
+        keyed = purchases.withColumn("_book", trimmed("title"))
+        return skew_join(keyed, self.items, "_book", "left").drop("_book")
 
-def attach_item_ids(purchases: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``item_id``, null where the title is null or unknown."""
-    resolved = items.groupBy(trimmed("title").alias("_book")).agg(F.max("item_id").alias("item_id"))
-    keyed = purchases.withColumn("_book", trimmed("title"))
-    return skew_join(keyed, resolved, "_book", "left").drop("_book")
+    def encode(self, purchases: DataFrame) -> DataFrame:
+        """Add ``user_id`` and ``item_id``, null where the key is null or unknown."""
+        encoded = skew_join(self.attach_item_ids(purchases), self.users, "uid", "left")
+        return encoded.select(*purchases.columns, "user_id", "item_id")
 
 
 def encode(purchases: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """Add ``user_id`` and ``item_id``. No purchase is lost or multiplied."""
-    encoded = attach_user_ids(attach_item_ids(purchases, dictionaries.items), dictionaries.users)
-    return encoded.select(*purchases.columns, "user_id", "item_id")
+    return Lookup.of(dictionaries).encode(purchases)
 
 
 def has_both_ids() -> Column:

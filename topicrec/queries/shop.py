@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicrec.operators import documents
 from topicrec.operators.descriptions import latest_records, record_texts
-from topicrec.operators.dictionaries import Dictionaries, attach_item_ids, encode
+from topicrec.operators.dictionaries import Dictionaries, Lookup, encode
 from topicrec.operators.joins import skew_join
 from topicrec.operators.ratings import distinct_pairs, keep_categories
 from topicrec.operators.text import Language
@@ -14,7 +14,7 @@ from topicrec.sources.parquet import read_table, read_text_table, stream_table
 from topicrec.sources.schemas import TABLES
 from topicrec.sources.scratch import materialize, scratch_path
 
-_PARSED_TABLES = {"purchase_csv", "item_descriptions", "description_lines"}
+_PARSED_TABLES = {"purchase_csv", "item_descriptions", "description_lines", "korean_descriptions"}
 
 
 @dataclass(frozen=True)
@@ -53,11 +53,15 @@ class Shop:
         """The distinct pairs of user_id and item_id."""
         return distinct_pairs(self.encoded_purchases())
 
+    def stored_ratings(self) -> DataFrame:
+        """The ratings computed once, for work that reads them several times."""
+        return materialize(self.ratings(), "ratings")
+
     def newcomer_ratings(self) -> DataFrame:
         """The ratings of buyers that the user dictionary lacks. Their uid serves as ``user_id``."""
         known = self.table("user_index").select("uid").distinct()
         purchases = skew_join(self.kept_purchases(), known, "uid", "left_anti")
-        encoded = attach_item_ids(purchases, self.table("item_index"))
+        encoded = Lookup.of(self.dictionaries()).attach_item_ids(purchases)
         return distinct_pairs(encoded.withColumnRenamed("uid", "user_id"))
 
     def language(self) -> Language:

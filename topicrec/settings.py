@@ -39,21 +39,18 @@ CLUSTER_FACTORS = FactorSettings(n_factors=10, iterations=10, reg=0.01, alpha=0.
 class TopicSettings:
     """A topic model (latent Dirichlet allocation) fitted by expectation maximisation.
 
-    The fit ends after ``iterations``, or sooner once an iteration lowers the perplexity by less
-    than the share ``tolerance``; 0 runs them all. Each iteration updates the topics once and the
-    users' mixtures ``user_passes`` times. The extra passes need no shuffle and save about a third
-    of the iterations.
+    A fit runs all its ``iterations``. With a ``tolerance`` it ends sooner, once an iteration lowers
+    the perplexity by less than that share; users still change clusters long after that.
     """
 
     n_topics: int = 20
     iterations: int = 150
-    tolerance: float = 1e-3
-    user_passes: int = 3
+    tolerance: float = 0.0
     topic_prior: float = 1.1
     seed: int = 5
 
     def __post_init__(self) -> None:
-        _require_positive(self, "n_topics", "iterations", "user_passes")
+        _require_positive(self, "n_topics", "iterations")
         if self.topic_prior <= 1:
             raise ValueError(f"topic_prior must exceed 1, not {self.topic_prior}")
 

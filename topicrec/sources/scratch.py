@@ -23,13 +23,6 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let Spark's own iterative algorithms cut their lineage in the shared folder."""
-    folder = _shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used."""
     folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _shared_folder(spark)
