@@ -1,13 +1,17 @@
 """The plans must hold when no table is small enough to broadcast and one key is hot."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from topicrec.operators.dictionaries import Dictionaries, encode
-from topicrec.operators.joins import skew_join
+from topicrec.operators.documents import count_per_user
+from topicrec.operators.joins import skew_join, spread
 from topicrec.operators.ranking import best_items
 from topicrec.operators.ratings import distinct_pairs
 from topicrec.queries import clusters, dictionaries, evaluation, ratings, text
+from topicrec.streaming.purchases import UserTermStream
 
 
 @pytest.fixture(autouse=True)
@@ -59,6 +63,45 @@ def test_a_hot_key_is_split_between_aggregates_on_that_key(spark, capsys):
     assert "skew=true" in plan_of(skew_join(rows, lowest, "key"))
 
 
+def test_ratings_are_not_shuffled_twice_in_a_row_to_meet_their_terms(spark, data_root, capsys):
+    text.user_term_counts(spark, f"{data_root}/sf0.001").explain()
+    steps = [line.lstrip(" :+-").split(" ")[0] for line in capsys.readouterr().out.splitlines()]
+    working = [step for step in steps if step not in ("Project", "Filter")]
+    assert "Exchange" in working and ("Exchange", "Exchange") not in pairwise(working)
+
+
+def test_rows_are_dealt_out_to_all_configured_partitions(spark, configure, capsys):
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    spread(spark.range(10), "id").explain()
+    assert ", 20000)" in capsys.readouterr().out
+
+
+def test_a_stream_splits_the_bulk_buyer_outside_its_stateful_plan(
+    spark, tmp_path, capsys, monkeypatch
+):
+    purchases = spark.range(60_000, numPartitions=16).select(
+        hot_third(0, 5000).alias("uid"), F.col("id").cast("string").alias("title")
+    )
+    purchases.write.parquet(f"{tmp_path}/log")
+    users = spark.range(5000).selectExpr("id AS user_id", "id AS uid")
+    items = spark.range(60_000).selectExpr("id AS item_id", "string(id) AS title")
+    terms = items.selectExpr("item_id", "'book' AS term", "1L AS n")
+    plans = []
+
+    def noting_the_plan(pairs, *others):
+        plans.append(executed_plan(pairs, capsys))
+        return count_per_user(pairs, *others)
+
+    monkeypatch.setattr("topicrec.streaming.purchases.count_per_user", noting_the_plan)
+    job = UserTermStream(spark, f"{tmp_path}/job", Dictionaries(users, items), terms)
+    stream = job.start(spark.readStream.schema(purchases.schema).parquet(f"{tmp_path}/log"))
+    stream.awaitTermination()
+    stream.explain()
+    stateful_plan = capsys.readouterr().out
+    assert "State" in stateful_plan or "Deduplicate" in stateful_plan
+    assert "Join" not in stateful_plan and "skew=true" in plans[0]
+
+
 def test_top_n_cuts_groups_before_the_shuffle(spark, capsys):
     scores = spark.range(1000).selectExpr("id % 2 AS user_id", "id AS item_id", "hash(id) AS score")
     assert "row_number(), 10, Partial" in executed_plan(best_items(scores, 10), capsys)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicrec.functions.hashing import bucket
-from topicrec.operators.joins import skew_join, spread
+from topicrec.operators.joins import fits_a_broadcast, skew_join, spread
 from topicrec.operators.ranking import number_rows
 from topicrec.sources.scratch import materialize
 
@@ -72,9 +72,21 @@ def build_corpus(texts: DataFrame, nouns: DataFrame) -> Corpus:
 def count_per_user(ratings: DataFrame, item_terms: DataFrame, term: str = "term_id") -> DataFrame:
     """The users' documents: user_id, the column ``term``, n. Each rated item counts once.
 
+    Stored item terms that are small enough are broadcast to ratings that were dealt out evenly.
+    Larger ones are joined by a shuffle, and then the ratings need no other.
+    """
+    pairs, terms = ratings.select("user_id", "item_id"), item_terms.select("item_id", term, "n")
+    if fits_a_broadcast(terms):
+        bought = spread(pairs, *pairs.columns).join(F.broadcast(terms), "item_id")
+    else:
+        bought = _join_in_pieces(pairs, terms, term)
+    return bought.groupBy("user_id", term).agg(F.sum("n").alias("n"))
+
+
+def _join_in_pieces(pairs: DataFrame, item_terms: DataFrame, term: str) -> DataFrame:
+    """Join so that no input row has many more matches than ``TERMS_PER_PIECE``.
+
     Spark judges a join's skew by its input, and would miss a popular book with a very long text.
-    Such a text is therefore joined in pieces, so that no input row has many more matches than
-    ``TERMS_PER_PIECE``.
     """
     n_pieces = F.col("n_pieces")
     lengths = item_terms.groupBy("item_id").agg(
@@ -83,11 +95,10 @@ def count_per_user(ratings: DataFrame, item_terms: DataFrame, term: str = "term_
     pieces = item_terms.join(lengths, "item_id").select(
         "item_id", bucket(n_pieces, term).alias("piece"), term, "n"
     )
-    wanted = skew_join(ratings, lengths, "item_id").select(
+    wanted = skew_join(pairs, lengths, "item_id").select(
         "user_id", "item_id", F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("piece")
     )
-    bought = skew_join(spread(wanted, *wanted.columns), pieces, ["item_id", "piece"])
-    return bought.groupBy("user_id", term).agg(F.sum("n").alias("n"))
+    return skew_join(wanted, pieces, ["item_id", "piece"])
 
 
 def _sorted_counts() -> Column:

@@ -1,12 +1,14 @@
 """Joins that hold up when one user, book or word has a large share of the rows."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from topicrec.session import task_slots
+from topicrec.session import broadcast_limit, task_slots
+from topicrec.sources.files import size_in_bytes
 
 
 def skew_join(
@@ -31,6 +33,13 @@ def _with_key_hash(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("_hash", F.hash(*widened))
 
 
+def fits_a_broadcast(stored: DataFrame) -> bool:
+    """Whether rows come from folders that are together within the session's broadcast limit."""
+    spark, folders = stored.sparkSession, {name.rpartition("/")[0] for name in stored.inputFiles()}
+    size = sum(size_in_bytes(spark, unquote(folder)) for folder in folders)
+    return bool(folders) and size <= broadcast_limit(spark)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out before a step that multiplies them or works long on each.
 

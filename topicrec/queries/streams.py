@@ -8,7 +8,6 @@ from topicrec.operators.ratings import keep_categories
 from topicrec.queries.shared_sql import ENCODED, KEPT
 from topicrec.queries.shop import Shop
 from topicrec.settings import GLOBAL_FACTORS
-from topicrec.sources.scratch import materialize
 from topicrec.streaming.descriptions import TermCountStream
 from topicrec.streaming.purchases import (
     InteractionStream,
@@ -69,7 +68,7 @@ def stream_user_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved global model's score for each purchase in the stream of CSV lines."""
     shop = Shop(spark, data_dir)
-    ratings = materialize(shop.ratings(), "ratings")
+    ratings = shop.stored_ratings()
     model = fit_factors(ratings, GLOBAL_FACTORS, path=shop.new_path("model"))
     job = ScoreStream(spark, shop.new_path("scores"), shop.dictionaries(), model, ratings)
     return job.catch_up(shop.stream("purchase_csv"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicrec.operators.dictionaries import Dictionaries, encode, has_both_ids, new_user_entries
+from topicrec.functions.strings import trimmed
+from topicrec.operators.dictionaries import Dictionaries, Lookup, has_both_ids, new_user_entries
 from topicrec.operators.documents import count_per_user
-from topicrec.operators.ratings import PAIR, distinct_pairs
+from topicrec.operators.ratings import PAIR
 from topicrec.sources import schemas
 from topicrec.sources.scratch import materialize, scratch_path
 from topicrec.sources.tables import AppendTable, KeyedTable
@@ -29,7 +30,7 @@ class InteractionStream(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, path: str, dictionaries: Dictionaries) -> None:
         super().__init__(spark, path)
-        self._dictionaries = dictionaries
+        self._lookup = Lookup.of(dictionaries).stored()
         self.unknown_keys = AppendTable(spark, f"{path}/unknown_keys", schemas.PURCHASES)
         self._pairs = KeyedTable(
             spark,
@@ -40,7 +41,7 @@ class InteractionStream(BatchwiseJob):
         )
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        encoded = materialize(encode(rows, self._dictionaries), "encoded")
+        encoded = materialize(self._lookup.encode(rows), "encoded")
         self.unknown_keys.append(encoded.where(~has_both_ids()), batch_id)
         pairs = (
             encoded.where(has_both_ids())
@@ -89,7 +90,7 @@ class UserTermStream(BatchwiseJob):
         self, spark: SparkSession, path: str, dictionaries: Dictionaries, item_terms: DataFrame
     ) -> None:
         super().__init__(spark, path)
-        self._dictionaries = dictionaries
+        self._lookup = Lookup.of(dictionaries).stored()
         self._item_terms = item_terms
         self._profiles = KeyedTable(
             spark,
@@ -100,7 +101,9 @@ class UserTermStream(BatchwiseJob):
         )
 
     def _before_batches(self, stream: DataFrame) -> DataFrame:
-        return distinct_pairs(encode(stream, self._dictionaries))
+        # These keys stand one to one for the ids. Looking those up is left to the batch, where
+        # adaptive execution can split a hot buyer or book.
+        return stream.select("uid", trimmed("title").alias("title")).dropna().distinct()
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Writing the batch advances the state even if its version exists. Reading it back in the
@@ -108,7 +111,8 @@ class UserTermStream(BatchwiseJob):
         path = scratch_path(self.spark, "first-purchases")
         rows.write.parquet(path)
         first_purchases = self.spark.read.schema(rows.schema).parquet(path)
-        self._profiles.upsert(count_per_user(first_purchases, self._item_terms, "term"), batch_id)
+        ratings = self._lookup.encode(first_purchases).where(has_both_ids())
+        self._profiles.upsert(count_per_user(ratings, self._item_terms, "term"), batch_id)
 
     def read(self) -> DataFrame:
         """user_id, term and n."""

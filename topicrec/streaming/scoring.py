@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicrec.models.factors import FactorModel
-from topicrec.operators.dictionaries import Dictionaries, encode
+from topicrec.operators.dictionaries import Dictionaries, Lookup
 from topicrec.operators.joins import skew_join, spread
 from topicrec.operators.ratings import PAIR, keep_categories
 from topicrec.plans.intake import parse_once
@@ -35,7 +35,7 @@ class ScoreStream(BatchwiseJob):
         categories: Sequence[str] = CATEGORIES,
     ) -> None:
         super().__init__(spark, path)
-        self._dictionaries = dictionaries
+        self._lookup = Lookup.of(dictionaries).stored()
         self._model = model
         self._rated = ratings.select(*PAIR, F.lit(True).alias("already_rated"))
         self._categories = categories
@@ -46,7 +46,7 @@ class ScoreStream(BatchwiseJob):
         parsed = parse_once(spread(rows, "line_id"))
         self.quarantine.append(malformed_lines(parsed), batch_id)
         kept = keep_categories(good_records(parsed), self._categories)
-        pairs = encode(kept, self._dictionaries).select("line_id", *PAIR)
+        pairs = self._lookup.encode(kept).select("line_id", *PAIR)
         marked = skew_join(pairs, self._rated, PAIR, "left").fillna(False, "already_rated")
         self._scores.append(self._model.score(marked), batch_id)
 
