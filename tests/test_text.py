@@ -1,14 +1,19 @@
 import unicodedata
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from tests.helpers import frame, rows_of, sql_rows
+from tests.korean_sentences import NOUNS_BY_SENTENCE
 from tests.shops import LANGUAGE
+from topicrec.functions.hangul import stem_shapes
 from topicrec.operators.documents import build_corpus, sparse_vectors
-from topicrec.operators.korean import find_korean_nouns
+from topicrec.operators.korean import dictionary_of, find_korean_nouns
+from topicrec.operators.korean_grammar import WORDS
 from topicrec.operators.text import Language, normalize, terms_in_order
 from topicrec.queries import text
+from topicrec.queries.shop import Shop
 from topicrec.sources.schemas import TABLES
 
 
@@ -91,13 +96,67 @@ def test_a_rare_compound_is_split_into_frequent_nouns(spark):
     ]
 
 
-def test_korean_nouns_agree_with_the_curated_lexicon_that_they_never_saw(spark, data_root):
+def test_compounds_of_any_number_of_parts_are_split(spark):
+    parts = "세계 경제 위기 오스트레일리아 " * 2
+    found = nouns_in(spark, find_korean_nouns, "세계경제위기", "오스트레일리아경제위기를", parts)
+    assert found[:2] == [["세계", "경제", "위기"], ["오스트레일리아", "경제", "위기"]]
+
+
+def test_hand_labelled_sentences_give_their_nouns_however_often_they_are_repeated(spark):
+    found = nouns_in(spark, find_korean_nouns, *NOUNS_BY_SENTENCE)
+    labels = [nouns.split() for nouns in NOUNS_BY_SENTENCE.values()]
+    right = sum((Counter(a) & Counter(b)).total() for a, b in zip(found, labels, strict=True))
+    assert right >= 0.9 * sum(map(len, found)) and right >= 0.9 * sum(map(len, labels))
+    assert nouns_in(spark, find_korean_nouns, *[*NOUNS_BY_SENTENCE] * 10) == found * 10
+
+
+@pytest.mark.parametrize(
+    ("stem", "irregular", "forms"),
+    [
+        ("가", False, "간 갈 갑 갔"),
+        ("읽", False, "읽은 읽을 읽어 읽었"),
+        ("만들", False, "만드 만든 만듭 만들어"),
+        ("바쁘", False, "바쁜 바빠 바빴"),
+        ("배우", False, "배운 배워 배웠"),
+        ("걷", True, "걸은 걸어"),
+        ("돕", True, "도운 도와"),
+        ("아름답", True, "아름다운 아름다웠"),
+        ("짓", True, "지은 지어"),
+        ("하얗", True, "하얀 하얘"),
+        ("모르", True, "모른 몰라 몰랐"),
+    ],
+)
+def test_stems_take_their_contracted_and_irregular_shapes(stem, irregular, forms):
+    assert set(forms.split()) <= {spelling for _, spelling in stem_shapes(stem, irregular)}
+
+
+def test_a_dictionary_settles_words_that_look_like_another_class(spark):
+    words = [("민주주의", "Noun", ""), ("역사", "Noun", ""), ("파랗다", "Adjective", "ㅎ")]
+    find = partial(find_korean_nouns, dictionary=frame(spark, WORDS, words))
+    assert nouns_in(spark, find, "파란 민주주의", "민주주의역사") == [["민주주의"], ["민주주의", "역사"]]
+
+
+def test_the_catalogue_yields_its_dictionarys_nouns_and_no_other_entry(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    rows = rows_of(text.korean_catalogue_nouns(spark, data_dir))
+    assert [(len(rows),)] == sql_rows(data_dir, "SELECT count(*) FROM korean_descriptions")
+    found = Counter(term for *_, terms in rows for term in terms)
+    entries = "SELECT word, bool_or(pos = 'Noun') FROM korean_dictionary GROUP BY 1"
+    is_noun = dict(sql_rows(data_dir, entries))
+    assert sum(n for term, n in found.items() if is_noun.get(term)) > 0.7 * found.total()
+    assert sum(n for term, n in found.items() if not is_noun.get(term, True)) == 0
+
+
+def test_korean_nouns_agree_with_the_curated_ones_even_if_the_dictionary_has_none(spark, data_root):
     def in_hangul(rows):
         nouns = ((record, term) for record, _, terms in rows for term in terms)
         return Counter((record, term) for record, term in nouns if "가" <= term[0] <= "힣")
 
     data_dir = f"{data_root}/sf0.01"
-    found = in_hangul(rows_of(text.korean_noun_analysis(spark, data_dir)))
-    curated = in_hangul(sql_rows(data_dir, text.NOUN_TERMS_SQL))
-    agreed = (found & curated).total()
-    assert agreed / found.total() > 0.9 and agreed / curated.total() > 0.9
+    shop, curated = Shop(spark, data_dir), in_hangul(sql_rows(data_dir, text.NOUN_TERMS_SQL))
+    no_nouns = dictionary_of(shop.table("lexicon").where("pos <> 'Noun'"))
+    unaided = terms_in_order(shop.texts(), find_korean_nouns(shop.texts(), no_nouns))
+    for result in (text.korean_noun_analysis(spark, data_dir), unaided):
+        found = in_hangul(rows_of(result))
+        agreed = (found & curated).total()
+        assert agreed / found.total() > 0.9 and agreed / curated.total() > 0.9

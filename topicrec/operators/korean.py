@@ -1,59 +1,32 @@
-"""Finding Korean nouns without a lexicon, from the way the corpus uses its words.
+"""Finding Korean nouns by morphological analysis, with or without a dictionary.
 
-A Korean word is a stem followed by particles, if it is a noun, or by verb endings. Those form a
-short closed list, but a word often fits several: 고양이 could be a noun, or the noun 고양 with the
-particle 이. The corpus decides. A true stem turns up with many different endings, so each word
-takes the reading whose stem does.
+A Korean word is a stem followed by particles, if it is a noun, or by verb endings. A word often has
+several such readings: 고양이 could be a noun, or the noun 고양 with the particle 이. A reading wins
+if the dictionary has its stem, else if the corpus uses that stem with other endings of its class,
+else by the look of the ending. Only which forms occur matters, never how often, so repeating a
+corpus changes nothing.
 
 The analysis runs on the distinct words and is joined back to the texts once.
 """
 
+from math import log
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicrec.functions.hangul import SYLLABLES, last_coda, stem_shapes
+from topicrec.operators import korean_grammar as grammar
 from topicrec.operators.joins import skew_join
+from topicrec.operators.korean_grammar import LIGHT_VERB, OTHER, PRONOUN, RESPELLINGS, VERB
 from topicrec.operators.ranking import top_n
-from topicrec.operators.text import MIN_TERM_LENGTH, NOUN, tokenize
+from topicrec.operators.text import MIN_TERM_LENGTH, NOUN
 from topicrec.session import small_table
 from topicrec.sources.scratch import materialize
 
-# A light verb is a root with 하다 or 되다. Its root may be a noun too, as 공부 in 공부하다.
-VERB, LIGHT_VERB, FOREIGN, OTHER = "Verb", "LightVerb", "Foreign", "Other"
-
-# Particles and forms of the copula. Each may also follow the plural 들.
-PARTICLES = """
-    이 가 은 는 을 를 의 에 에는 에도 에서 에서는 에서도 에서의 에게 에게는 에게서 께 께서 한테
-    로 으로 로는 으로는 로서 으로서 로써 으로써 로부터 으로부터 와 과 와의 과의 랑 이랑 도 만 만을
-    만이 만의 까지 부터 처럼 보다 마다 조차 마저 밖에 이나 이라는 라는 이란 이다 이며 이고 이자
-    이었다 였다 입니다
-""".split()
-# Conjugations of 하다 and 되다.
-LIGHT_VERB_ENDINGS = """
-    하다 한다 했다 합니다 했습니다 하였다 하는 하던 했던 한 할 하고 하며 하면 하면서 하여 해서 해야
-    하게 하기 하지 하지만 되다 된다 됐다 되었다 됩니다 되는 된 될 되고 되며 되어
-""".split()
-# Endings of other verbs and adjectives.
-VERB_ENDINGS = """
-    다 는다 었다 았다 겠다 습니다 었습니다 았습니다 는 은 을 던 고 며 으며 면 으면 면서 으면서
-    어서 아서 어요 아요 게 지만 는데 도록
-""".split()
-# Frequent conjunctions, adverbs and determiners, which take no endings.
-FUNCTION_WORDS = """
-    그리고 그러나 그런데 그래서 그러므로 하지만 또는 또한 혹은 가장 매우 아주 너무 정말 바로 다시
-    함께 모두 모든 어떤 이런 그런 저런 어떻게 위해 위한 통해 대해 대한
-""".split()
-# Frequent misspellings of endings, and their standard spelling.
-RESPELLINGS = {"햇다": "했다", "됬다": "됐다", "함니다": "합니다", "슴니다": "습니다", "임니다": "입니다"}
-
-_ENDINGS = {
-    NOUN: [plural + particle for plural in ("", "들") for particle in ["", *PARTICLES]],
-    LIGHT_VERB: LIGHT_VERB_ENDINGS,
-    VERB: VERB_ENDINGS,
-}
-# A noun that occurs this often would have been seen with a particle.
-_BARE_USES_OF_ADVERB = 6
-# The first part of a compound has this many syllables at most.
-_LONGEST_PART = 6
+_PREDICATES = (VERB, "Adjective")
+# Single syllables are too many to be taken as the parts of a compound.
+_SHORTEST_PART = 2
 
 
 def respell(text: Column) -> Column:
@@ -71,10 +44,90 @@ def respell(text: Column) -> Column:
     return text
 
 
+def dictionary_of(lexicon: DataFrame) -> DataFrame:
+    """The base forms of a lexicon (lemma, pos) as a dictionary of regular words."""
+    return lexicon.select(F.col("lemma").alias("word"), "pos", F.lit("").alias("conjugation"))
+
+
+def find_korean_nouns(
+    texts: DataFrame, dictionary: DataFrame | None = None, min_length: int = MIN_TERM_LENGTH
+) -> DataFrame:
+    """Replace ``text`` by a row per Hangul noun of ``min_length`` or more: position and term.
+
+    The ``dictionary`` has word, pos (Noun, Verb, Adjective, Adverb or Determiner) and conjugation,
+    which is empty for regular verbs and adjectives. It may lack any word.
+    """
+    known = small_table(texts.sparkSession, list(grammar.frequent_words()), grammar.WORDS)
+    if dictionary is not None:
+        known = known.unionByName(dictionary.select(*known.columns))
+    in_hangul = F.regexp_extract_all(respell(F.col("text")), F.lit("[가-힣]+"), 0)
+    tokens = texts.select("*", F.posexplode(in_hangul).alias("position", "token")).drop("text")
+    tokens = materialize(tokens, "tokens")
+    words = tokens.groupBy("token").agg(F.count("*").alias("n"))
+    carriers = materialize(analyse_words(words, known).where(F.col("pos") == NOUN), "words")
+
+    nouns = carriers.groupBy("stem").agg(F.sum("n").alias("n"))
+    listed = known.where(F.col("pos") == NOUN).select(F.col("word").alias("stem"))
+    parts = carriers.join(split_compounds(nouns, listed), "stem").select("token", "parts")
+    return (
+        skew_join(tokens, parts, "token")
+        .select("*", F.posexplode("parts").alias("part", "term"))
+        .where(F.length("term") >= min_length)
+        .withColumn("position", F.col("position") * 2**32 + F.col("part"))
+        .drop("token", "parts", "part")
+    )
+
+
+def analyse_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Give each distinct word (token, n) its ``stem`` and word class ``pos``.
+
+    A light verb counts as its root where that is a noun.
+    """
+    readings = materialize(_readings(words), "readings")
+    pos, cut, is_long = F.col("pos"), F.col("cut"), F.length("stem") > 1
+    stems = materialize(_noun_evidence(readings, dictionary), "stems")
+    weighed = (
+        readings.join(stems, "stem", "left")
+        .join(_verb_shapes(readings, dictionary), ["stem", "shape"], "left")
+        .where(F.col("shape").isNull() | F.col("listed_verb").isNotNull())
+    )
+    listed_as, is_noun, agrees = F.col("listed_as"), pos == NOUN, ~F.col("disagrees")
+    is_listed = is_noun & agrees & ((listed_as != OTHER) | ((listed_as == OTHER) & (cut == 0)))
+    has_noun_root = (listed_as == NOUN) | (F.col("n_marks") > 0) | F.col("names_action")
+    is_verbal_noun = (pos == LIGHT_VERB) & has_noun_root
+    has_long_ending = (pos != VERB) & agrees & (cut > 1) & ~F.col("doubtful")
+    evidence = (
+        F.when(is_listed & is_long, 0)
+        .when((F.col("listed_verb") & is_long) | (is_listed & (cut > 1)), 1)
+        .when(is_noun & (F.col("n_marks") > 1) & is_long, 2)
+        .when(is_listed | F.col("listed_verb"), 3)
+        .when((is_noun & F.col("ends_in_noun")) | (is_long & (is_verbal_noun | has_long_ending)), 4)
+        .when(F.col("shape").isNotNull(), 5)
+        .otherwise(6)
+    )
+    preference = [
+        evidence,
+        F.when(is_listed & is_long, cut),
+        F.col("disagrees") & (evidence <= 4),
+        F.when(pos == NOUN, F.col("n_endings")).otherwise(1).desc(),
+        F.col("doubtful") & (~is_long | F.col("disagrees")),
+        cut.desc(),
+        "disagrees",
+        pos.desc(),
+    ]
+    word_class = F.when(is_listed, listed_as).when(is_verbal_noun, NOUN).otherwise(pos)
+    chosen = top_n(weighed, ["token"], preference, 1)
+    return chosen.select("token", "n", "stem", word_class.alias("pos"))
+
+
 def _readings(words: DataFrame) -> DataFrame:
-    """Every way to cut each ``token`` into a ``stem`` and a listed ``ending`` of class ``pos``."""
-    rows = [{"ending": ending, "pos": pos} for pos, listed in _ENDINGS.items() for ending in listed]
-    endings = small_table(words.sparkSession, rows, "ending string, pos string")
+    """Every way to cut each ``token`` into a ``stem`` and one of the grammar's endings.
+
+    Texts that were filled in from templates have particles that ``disagree`` with the stem's last
+    sound, so such readings are kept too.
+    """
+    rows = [ending._asdict() for ending in grammar.endings()]
+    endings = small_table(words.sparkSession, rows, grammar.ENDINGS)
     longest = F.least(F.length("token") - 1, F.lit(max(len(row["ending"]) for row in rows)))
     cuts = words.withColumn("cut", F.explode(F.sequence(F.lit(0), longest))).withColumns(
         {
@@ -82,63 +135,107 @@ def _readings(words: DataFrame) -> DataFrame:
             "ending": F.right("token", "cut"),
         }
     )
-    return cuts.join(F.broadcast(endings), "ending")
-
-
-def analyse_words(words: DataFrame) -> DataFrame:
-    """Give each distinct word (token, n) its ``stem`` and word class ``pos``."""
-    readings = _readings(words)
-    variety = readings.groupBy("stem", "pos").agg(F.count("*").alias("n_endings"))
-    # Where the corpus cannot tell, an ending of one syllable is weak evidence: it is believed only
-    # if it is a particle or light verb that leaves a stem of two syllables or more.
-    cut, pos = F.col("cut"), F.col("pos")
-    doubtful = (cut == 1) & ((pos == VERB) | (F.length("stem") == 1))
-    preference = [F.desc("n_endings"), doubtful, cut.desc(), "pos"]
-    chosen = top_n(readings.join(variety, ["stem", "pos"]), ["token"], preference, 1)
-    never_inflected = (cut == 0) & (F.col("n_endings") == 1) & (F.col("n") >= _BARE_USES_OF_ADVERB)
-    word_class = (
-        F.when(F.col("token").isin(FUNCTION_WORDS) | never_inflected, OTHER)
-        .when(F.col("stem").rlike(r"\A[가-힣]++\z"), pos)
-        .otherwise(FOREIGN)
+    return (
+        cuts.join(F.broadcast(endings), "ending")
+        .withColumn("disagrees", ~F.col("after").contains(last_coda("stem")))
+        .where(~F.col("disagrees") | (F.col("pos") == NOUN))
+        .drop("after")
     )
-    return chosen.select("token", "n", "stem", word_class.alias("pos"))
-
 
-def split_compounds(nouns: DataFrame) -> DataFrame:
-    """Give each distinct noun (stem, n) its ``parts``: itself, or the two nouns it is made of.
 
-    A noun is split where the geometric mean of the parts' counts is highest, if that exceeds its
-    own count (Koehn and Knight, 2003).
-    """
-    last_cut = F.least(F.length("stem") - 2, F.lit(_LONGEST_PART))
-    splits = (
-        nouns.where(F.length("stem") >= 4)
-        .withColumn("cut", F.explode(F.sequence(F.lit(2), last_cut)))
-        .withColumns({"head": F.left("stem", "cut"), "tail": F.substr("stem", F.col("cut") + 1)})
+def _noun_evidence(readings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """For each ``stem``: what it is ``listed_as``, and which endings of nouns it is seen with."""
+    pos, marks_noun = F.col("pos"), F.col("marks_noun")
+    uninflected = dictionary.where(pos.isin(NOUN, PRONOUN, OTHER, "Adverb", "Determiner"))
+    listed = uninflected.groupBy(F.col("word").alias("stem")).agg(
+        F.min(F.when(pos.isin(NOUN, PRONOUN), pos).otherwise(OTHER)).alias("listed_as")
     )
-    for part in ("head", "tail"):
-        splits = skew_join(splits, nouns.toDF(part, f"n_{part}"), part)
-    support = F.sqrt("n_head") * F.sqrt("n_tail")
-    best = top_n(splits.where(support > F.col("n") + 1e-6), ["stem"], [support.desc(), "cut"], 1)
-    compounds = best.select("stem", F.array("head", "tail").alias("parts"))
-    return nouns.join(compounds, "stem", "left").select(
-        "stem", F.coalesce("parts", F.array("stem")).alias("parts")
+    seen = readings.where(pos != VERB).groupBy("stem").agg(
+        F.count_if(pos == NOUN).alias("n_endings"),
+        F.count_if((pos == NOUN) & marks_noun).alias("n_marks"),
+        F.bool_or((pos == LIGHT_VERB) & marks_noun).alias("names_action"),
+    )
+    stems = seen.join(listed, "stem", "left")
+
+    # A compound is too rare to be seen with many particles, but its last part is not.
+    sure = stems.where((F.col("listed_as") == NOUN) | (F.col("n_marks") >= 5)).select("stem")
+    tails = F.array(*(F.right("stem", F.lit(size)) for size in (2, 3)))
+    compounds = (
+        stems.where(F.length("stem") >= 2 * _SHORTEST_PART)
+        .select("stem", F.explode(tails).alias("tail"))
+        .transform(skew_join, sure.toDF("tail"), "tail", "left_semi")
+        .select("stem", F.lit(True).alias("ends_in_noun"))
     )
+    return stems.join(compounds.distinct(), "stem", "left")
 
 
-def find_korean_nouns(texts: DataFrame, min_length: int = MIN_TERM_LENGTH) -> DataFrame:
-    """Replace ``text`` by a row per noun of ``min_length`` or more: position and term."""
-    tokens = materialize(tokenize(texts.withColumn("text", respell(F.col("text")))), "tokens")
-    words = tokens.groupBy("token").agg(F.count("*").alias("n"))
-    analysed = materialize(analyse_words(words), "words")
-    nouns = analysed.where(F.col("pos") == NOUN).groupBy("stem").agg(F.sum("n").alias("n"))
-    # The join keeps the roots of light verbs only if they occur as nouns elsewhere.
-    carriers = analysed.where(F.col("pos").isin(NOUN, LIGHT_VERB))
-    parts = carriers.join(split_compounds(nouns), "stem").select("token", "parts")
+def _verb_shapes(readings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``stem`` and ``shape`` of the dictionary's verbs, and of those that the corpus reveals."""
+
+    @F.arrow_udf("array<struct<shape: string, stem: string>>")
+    def conjugate(stems: pa.Array, irregular: pa.Array) -> pa.Array:
+        shapes = map(stem_shapes, stems.to_pylist(), irregular.to_pylist())
+        return pa.array(shapes, pa.list_(pa.struct({"shape": pa.string(), "stem": pa.string()})))
+
+    listed = dictionary.where(F.col("pos").isin(*_PREDICATES)).select(
+        F.regexp_replace("word", r"다\z", ""), F.col("conjugation") != "", F.lit(True)
+    )
+    past_or_light = (last_coda("stem") == "ㅆ") | F.col("stem").rlike(r"[하되]\z")
+    plain = readings.where(F.col("ending").isin(*grammar.STEM_REVEALING_ENDINGS) & ~past_or_light)
+    revealed = plain.select("stem", F.explode(F.lit([False, True])), F.lit(False))
+    verbs = listed.union(revealed).toDF("verb", "irregular", "listed").distinct()
     return (
-        skew_join(tokens, parts, "token")
-        .select("*", F.posexplode("parts").alias("part", "term"))
-        .where(F.length("term") >= min_length)
-        .withColumn("position", 2 * F.col("position") + F.col("part"))
-        .drop("token", "parts", "part")
+        verbs.where(F.col("verb").rlike(SYLLABLES))
+        .withColumn("shapes", conjugate("verb", "irregular"))
+        .select("verb", "listed", F.inline("shapes"))
+        .groupBy("stem", "shape")
+        .agg(F.bool_or("listed").alias("listed_verb"))
+    )
+
+
+def split_compounds(nouns: DataFrame, listed: DataFrame) -> DataFrame:
+    """Give each distinct noun (stem, n) its ``parts``: itself, or the nouns that it is made of.
+
+    A noun is split if the geometric mean of its parts' counts exceeds its own count (Koehn and
+    Knight, 2003). A noun that is ``listed`` is never split, and always counts as frequent enough.
+    """
+
+    @F.arrow_udf("array<string>")
+    def best_parts(stems: pa.Array, options: pa.Array) -> pa.Array:
+        def split(stem: str, matches: list[dict]) -> list[str]:
+            best = {0: (0.0, 0)}
+            for start, end, ratio in sorted(tuple(match.values()) for match in matches):
+                if start in best:
+                    offer = round(best[start][0] + log(ratio), 9), start
+                    best[end] = max(best.get(end, offer), offer)
+            if best.get(len(stem), (0.0,))[0] <= 1e-6:
+                return [stem]
+            parts, end = [], len(stem)
+            while end:
+                parts.append(stem[best[end][1] : end])
+                end = best[end][1]
+            return parts[::-1]
+
+        return pa.array(map(split, stems.to_pylist(), options.to_pylist()), pa.list_(pa.string()))
+
+    marked = listed.distinct().withColumn("listed", F.lit(True))
+    known = materialize(nouns.join(marked, "stem", "full"), "nouns")
+    sizes = [size for (size,) in known.select(F.length("stem")).distinct().collect()]
+    size, start, length = F.col("size"), F.col("start"), F.length("stem")
+    pieces = (
+        known.where(F.col("listed").isNull())
+        .select("stem", "n", F.explode(F.lit(sizes).cast("array<int>")).alias("size"))
+        .where(size.between(_SHORTEST_PART, length - _SHORTEST_PART))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - size)))
+        .withColumn("part", F.col("stem").substr(start + 1, size))
+    )
+    ratio = F.greatest(F.col("n_part") / F.col("n"), F.when(F.col("listed"), 2.0))
+    compounds = (
+        skew_join(pieces, known.toDF("part", "n_part", "listed"), "part")
+        .groupBy("stem")
+        .agg(F.collect_list(F.struct(start, start + size, ratio)).alias("options"))
+        .select("stem", best_parts("stem", "options").alias("parts"))
+    )
+    return nouns.join(compounds, "stem", "left").select(
+        "stem", F.coalesce("parts", F.array("stem")).alias("parts")
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicrec.operators import documents, profiling
-from topicrec.operators.descriptions import latest_records, line_texts
+from topicrec.operators.descriptions import latest_records, line_texts, record_texts
 from topicrec.operators.joins import skew_join
-from topicrec.operators.korean import find_korean_nouns
+from topicrec.operators.korean import dictionary_of, find_korean_nouns
 from topicrec.operators.text import normalize, stem, terms_in_order, tokenize
 from topicrec.queries.files import FETCHED_TEXTS_SQL
 from topicrec.queries.shared_sql import RATINGS, TEXTS
@@ -114,9 +114,17 @@ LEFT JOIN (SELECT record_id, list(term ORDER BY position) AS terms FROM {_NOUNS}
 
 
 def korean_noun_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every description's Korean nouns, found from the corpus alone, without curated tables."""
-    texts = Shop(spark, data_dir).texts()
-    return terms_in_order(texts, find_korean_nouns(texts))
+    """Every description's nouns by morphological analysis, with the lexicon as its dictionary."""
+    shop = Shop(spark, data_dir)
+    dictionary = dictionary_of(shop.table("lexicon"))
+    return terms_in_order(shop.texts(), find_korean_nouns(shop.texts(), dictionary))
+
+
+def korean_catalogue_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nouns of the second catalogue's blurbs, found with the help of a Korean dictionary."""
+    shop = Shop(spark, data_dir)
+    texts = record_texts(shop.table("korean_descriptions"))
+    return terms_in_order(texts, find_korean_nouns(texts, shop.table("korean_dictionary")))
 
 
 def attach_item_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,4 +25,6 @@ TABLES = {
     "text_rules": "rule_no bigint, old_text string, new_text string",
     "lexicon": "surface string, lemma string, pos string",
     "suffixes": "suffix string",
+    "korean_descriptions": "record_id bigint, item_id bigint, title string, intro string",
+    "korean_dictionary": "entry_id bigint, word string, pos string, conjugation string",
 }
