@@ -163,6 +163,9 @@ ODD_SHOP = {
                 ["9" * 18, "7"],
                 ["1" * 19, "8"],
                 ["9", ""],
+                ["10", str(-(2**63))],
+                ["11", "+" + "0" * 30 + "7"],
+                ["12", str(2**63)],
                 [""],
             ]
         ]

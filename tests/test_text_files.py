@@ -12,8 +12,15 @@ from tests.helpers import frame, lines_in, rows_of
 from tests.shops import csv_line, numbered
 from topicrec.functions.strings import SEPARATOR as SEP
 from topicrec.operators.dictionaries import Dictionaries
+from topicrec.plans.import_exports import HeaderError, import_exports, require_declared_header
 from topicrec.plans.intake import take_records
-from topicrec.plans.prepare import export_dictionaries, import_dictionaries, import_texts
+from topicrec.plans.prepare import (
+    DamagedLinesError,
+    export_dictionaries,
+    import_dictionaries,
+    import_texts,
+    prepare_exports,
+)
 from topicrec.sources import schemas
 from topicrec.sources.lines import read_lines
 from topicrec.sources.purchase_csv import HEADER, infer_column_types, parse_purchase_lines
@@ -56,7 +63,58 @@ def test_csv_files_are_read_and_their_bad_lines_quarantined(spark, tmp_path):
     assert records == [(1, "A", "001"), (2, "B\r", "001")]
     assert intake.n_set_aside == 2
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).drop("line_id")
-    assert rows_of(quarantined) == [("a.csv", cut_off, "bad_shape"), ("b.csv", wordy, "bad_value")]
+    assert rows_of(quarantined) == [
+        (f"file:{log}/a.csv", cut_off, "bad_shape"),
+        (f"file:{log}/b.csv", wordy, "bad_value"),
+    ]
+
+
+EXPORTS = {
+    "a.csv": ["", "isbn,note,title,category,uid,UID", '007,"x, ""y""",A,인문,+1,u', "1,,B,요리,2,"],
+    "b.csv": ['"uid",title,isbn,category,a.`b c', "3,C,,종교,", "three,C,,종교,", '3,"C,,종교,'],
+    "c.csv": ["uid,title,title,category,", "4,D,D,인문,"],
+}
+
+
+def export_lines(spark):
+    rows = [(name, line) for name, lines in EXPORTS.items() for line in lines]
+    return frame(spark, schemas.FILE_LINES, [(number, *row) for number, row in enumerate(rows)])
+
+
+def test_each_export_is_read_by_its_own_header(spark, tmp_path):
+    imported = import_exports(export_lines(spark), f"{tmp_path}/imported")
+    nothing = (None,) * 6
+    assert rows_of(imported.by_line()) == [
+        (2, "kept", 1, "A", "007", "인문", ["UID", "note"], ["u", 'x, "y"']),
+        (3, "other_category", *nothing),
+        (5, "kept", 3, "C", None, "종교", ["a.`b c"], [None]),
+        (6, "bad_value", *nothing),
+        (7, "bad_shape", *nothing),
+        (9, "bad_header", *nothing),
+    ]
+    assert imported.snapshot.columns[-3:] == ["UID_", "a.`b c", "note"]
+    unfit = imported.headers.where("not fit").select("file_name", "missing", "repeated")
+    assert rows_of(unfit) == [("c.csv", ["isbn"], ["title", ""])]
+    quarantined = spark.read.parquet(f"{tmp_path}/imported/quarantine/malformed")
+    assert [row[:2] for row in rows_of(quarantined)] == [(6, "b.csv"), (7, "b.csv"), (9, "c.csv")]
+
+
+def test_unfit_and_reordered_headers_stop_the_jobs_that_cannot_read_them(spark, tmp_path):
+    with pytest.raises(HeaderError, match=r"c.csv lacks \['isbn'\]"):
+        prepare_exports(export_lines(spark), f"{tmp_path}/prepared")
+    fit = export_lines(spark).where("file_name < 'c'")
+    prepared = prepare_exports(fit, f"{tmp_path}/prepared")
+    assert rows_of(prepared.dictionaries.items) == [(0, "A", "007"), (1, "C", "")]
+    with pytest.raises(HeaderError, match="a.csv, b.csv"):
+        require_declared_header(fit)
+
+
+def test_damaged_text_lines_are_quarantined_or_refused(spark, tmp_path):
+    (tmp_path / "books").write_text(f"1{SEP}Title\ncut off\n")
+    with pytest.raises(DamagedLinesError):
+        import_texts(spark, f"{tmp_path}/books")
+    assert rows_of(import_texts(spark, f"{tmp_path}/books", f"{tmp_path}/q")) == [(0, 1, "Title")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/q/descriptions")) == [(1, "cut off", "short")]
 
 
 def test_each_column_gets_the_narrowest_type_that_holds_all_its_values(spark):

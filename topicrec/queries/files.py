@@ -7,6 +7,7 @@ from topicrec.functions.strings import clean_isbn, trimmed
 from topicrec.operators.descriptions import latest_records
 from topicrec.operators.joins import skew_join
 from topicrec.plans import prepare, updates
+from topicrec.plans.import_exports import import_exports
 from topicrec.plans.intake import parse_once
 from topicrec.queries.shared_sql import CATEGORY_LIST, KEPT, SEP, TEXTS, trim
 from topicrec.queries.shop import Shop
@@ -24,13 +25,21 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CSV_FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
+
+
+def _csv_fields(line: str) -> str:
+    return f"""CASE WHEN regexp_full_match({line} || ',', '(?:(?:{_CSV_FIELD}),)+') THEN [
+        nullif(if(raw[1] = '"', replace(raw[2:-2], '""', '"'), raw), '')
+        FOR raw IN regexp_extract_all({line} || ',', '({_CSV_FIELD}),', 1)
+    ] END"""
+
+
 _CSV_FIELDS = f"""(
-    SELECT line_id,
-        CASE WHEN regexp_full_match(line || ',', '(?:(?:{_CSV_FIELD}),){{8}}') THEN [
-            nullif(if(raw[1] = '"', replace(raw[2:-2], '""', '"'), raw), '')
-            FOR raw IN regexp_extract_all(line || ',', '({_CSV_FIELD}),', 1)
-        ] END AS f
-    FROM purchase_csv WHERE line NOT IN ('', '{purchase_csv.HEADER}')
+    SELECT line_id, if(len(fields) = 8, fields, NULL) AS f
+    FROM (
+        SELECT line_id, {_csv_fields("line")} AS fields
+        FROM purchase_csv WHERE line NOT IN ('', '{purchase_csv.HEADER}')
+    )
 )"""
 
 
@@ -99,11 +108,11 @@ def category_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_SNAPSHOT_SQL = f"SELECT * FROM {KEPT}"
 
 
-def _split_lines(table: str, n_ids: int) -> str:
+def _split_lines(table: str, further_test: str = "true") -> str:
     return rf"""(
     SELECT line_id, f, CASE
         WHEN len(f) < 2 THEN 'short'
-        WHEN list_bool_and([regexp_full_match(id, '[0-9]{{1,18}}') FOR id IN f[:{n_ids}]]) THEN 'ok'
+        WHEN regexp_full_match(f[1], '[0-9]{{1,18}}') AND {further_test} THEN 'ok'
         ELSE 'bad_number' END AS status
     FROM (
         SELECT line_id, string_split(regexp_replace(line, '(\x1b\[31m)+$', ''), {SEP}) AS f
@@ -121,7 +130,7 @@ def user_index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_INDEX_SCAN_SQL = f"""
 SELECT line_id, status, if(status = 'ok', f[1], NULL)::bigint AS user_id,
     if(status = 'ok', f[2], NULL)::bigint AS uid
-FROM {_split_lines("user_index_lines", 2)}
+FROM {_split_lines("user_index_lines", _as_integer("f[2]", "bigint") + " IS NOT NULL")}
 """
 
 
@@ -134,7 +143,7 @@ def item_index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_INDEX_SCAN_SQL = f"""
 SELECT line_id, status, if(status = 'ok', f[1], NULL)::bigint AS item_id,
     if(status = 'ok', {trim("f[2]")}, NULL) AS title
-FROM {_split_lines("item_index_lines", 1)}
+FROM {_split_lines("item_index_lines")}
 """
 
 
@@ -148,7 +157,7 @@ ITEM_TEXT_SCAN_SQL = f"""
 SELECT line_id, status, if(status = 'ok', f[1], NULL)::bigint AS item_id,
     if(status = 'ok', if(len(f) = 5, f[5], f[2]), NULL) AS text,
     if(status = 'ok', if(len(f) = 5, 'intro', 'title'), NULL) AS source
-FROM {_split_lines("description_lines", 1)}
+FROM {_split_lines("description_lines")}
 """
 
 FETCHED_TEXTS_SQL = f"""
@@ -240,3 +249,42 @@ FROM (
         AND NOT regexp_matches(concat(title, ' ', r.isbn), '\x1b\[31m|\r|\n')
 )
 """
+
+
+def import_purchase_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import CSV files by their own headers; return each line's status and stored record."""
+    shop = Shop(spark, data_dir)
+    return import_exports(shop.table("purchase_csv"), shop.new_path("imported")).by_line()
+
+
+IMPORT_PURCHASE_EXPORTS_SQL = f"""
+WITH headers AS (
+    SELECT *, {_csv_fields("header")} AS names, ['uid', 'title', 'isbn', 'category'] AS required
+    FROM (
+        SELECT file_name, arg_min(line, line_id) AS header
+        FROM purchase_csv WHERE line <> '' GROUP BY file_name
+    )
+), split AS (
+    SELECT line_id, names, required, {_csv_fields("line")} AS f,
+        list_sort([name FOR name IN names IF NOT list_contains(required, name)]) AS extras
+    FROM purchase_csv JOIN headers USING (file_name) WHERE line NOT IN ('', header)
+), picked AS (
+    SELECT *, [f[list_position(names, name)] FOR name IN required] AS r,
+        [f[list_position(names, name)] FOR name IN extras] AS others
+    FROM split
+), judged AS (
+    SELECT *, CASE
+        WHEN names IS NULL OR NOT list_has_all(names, required) OR list_unique(names) < len(names)
+            THEN 'bad_header'
+        WHEN len(f) IS DISTINCT FROM len(names) THEN 'bad_shape'
+        WHEN r[1] IS NOT NULL AND {_as_integer("r[1]", "bigint")} IS NULL THEN 'bad_value'
+        WHEN r[4] IN {CATEGORY_LIST} THEN 'kept' ELSE 'other_category' END AS status
+    FROM picked
+)
+SELECT line_id, status, uid, title, isbn, category, extra_names, extra_values
+FROM judged LEFT JOIN (
+    SELECT line_id, try_cast(r[1] AS bigint) AS uid, r[2] AS title, r[3] AS isbn, r[4] AS category,
+        extras AS extra_names, others AS extra_values
+    FROM judged WHERE status = 'kept'
+) USING (line_id)
+"""
