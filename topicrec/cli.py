@@ -10,18 +10,36 @@ from importlib import import_module
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from topicrec.models.topics import TopicModel
 from topicrec.operators.descriptions import record_texts
-from topicrec.operators.dictionaries import Dictionaries
+from topicrec.operators.dictionaries import Dictionaries, encode
 from topicrec.operators.documents import build_corpus
 from topicrec.operators.korean import find_korean_nouns
-from topicrec.operators.ratings import keep_categories
+from topicrec.operators.ratings import distinct_pairs, keep_categories
 from topicrec.operators.text import MIN_TERM_LENGTH, Language, NounFinder
 from topicrec.operators.validation import check_inputs
 from topicrec.plans.all_jobs import RunSettings, run_all
+from topicrec.plans.describe import describe_clusters
 from topicrec.plans.evaluate import evaluate
-from topicrec.plans.prepare import import_dictionaries, import_texts, prepare, prepare_csv
-from topicrec.plans.recommend import RecommendSummary, recommend, recommend_per_category, refresh
+from topicrec.plans.import_exports import HeaderError, require_declared_header
+from topicrec.plans.prepare import (
+    DamagedLinesError,
+    import_dictionaries,
+    import_texts,
+    prepare,
+    prepare_csv,
+    prepare_exports,
+    read_snapshot,
+)
+from topicrec.plans.recommend import (
+    RecommendSummary,
+    current_text,
+    recommend,
+    recommend_per_category,
+    refresh,
+)
 from topicrec.session import session_builder
 from topicrec.settings import (
     CATEGORIES,
@@ -42,7 +60,8 @@ Summary = dict[str, Any]
 
 _OPTIONS = {
     "purchases": {"required": True, "help": "Parquet purchase log, or a snapshot of it"},
-    "log": {"required": True, "help": "the purchase log: CSV files with headers"},
+    "log": {"required": True, "help": "CSV files whose headers name uid, title, isbn, category"},
+    "declared-log": {"action": "store_true", "help": "demand and check the eight usual columns"},
     "parquet-log": {"action": "store_true", "help": "the log is a Parquet table"},
     "delivery": {"required": True, "help": "CSV files with the new purchases"},
     "users": {"required": True, "help": "Parquet user dictionary"},
@@ -50,6 +69,8 @@ _OPTIONS = {
     "text-dictionaries": {"action": "store_true", "help": "the dictionaries are delimited text"},
     "descriptions": {"required": True, "help": "Parquet description records"},
     "text-descriptions": {"action": "store_true", "help": "the descriptions are delimited text"},
+    "damaged-lines": {"help": "new folder for damaged text lines, which otherwise stop the job"},
+    "korean-dictionary": {"help": "Parquet dictionary that helps to find Korean nouns"},
     "language": {
         "help": "folder with text_rules.parquet, lexicon.parquet and suffixes.parquet; "
         "without it, Korean nouns are found from the descriptions alone"
@@ -58,6 +79,8 @@ _OPTIONS = {
     "categories": {"nargs": "+", "default": CATEGORIES, "help": "categories to keep"},
     "per-category": {"action": "store_true", "help": "model each category on its own"},
     "model": {"required": True, "help": "folder of the fitted model"},
+    "topic-model": {"required": True, "help": "a saved topic model, such as MODEL/topics"},
+    "progress": {"help": "folder in which the fits save their progress, and from which they go on"},
     "output": {"required": True, "help": "folder of the results"},
     "quarantine": {"required": True, "help": "new folder for the rows that cannot be used"},
     "single-file": {"action": "store_true", "help": "write each text output as one file"},
@@ -85,25 +108,29 @@ def _hybrid_settings(args: Namespace) -> HybridSettings:
 
 
 def _kept_purchases(spark: SparkSession, args: Namespace) -> DataFrame:
-    return keep_categories(read_table(spark, args.purchases, schemas.PURCHASES), args.categories)
+    log = read_snapshot(spark, args.purchases)
+    known = {"line_id", "file_name", *StructType.fromDDL(schemas.PURCHASES).names}
+    return keep_categories(log.select(*filter(known.__contains__, log.columns)), args.categories)
 
 
 def _dictionaries(spark: SparkSession, args: Namespace) -> Dictionaries:
     if args.text_dictionaries:
-        return import_dictionaries(spark, args.users, args.items)
+        return import_dictionaries(spark, args.users, args.items, args.damaged_lines)
     users = read_table(spark, args.users, schemas.USER_INDEX)
     return Dictionaries(users, read_table(spark, args.items, schemas.ITEM_INDEX))
 
 
 def _texts(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.text_descriptions:
-        return import_texts(spark, args.descriptions)
+        return import_texts(spark, args.descriptions, args.damaged_lines)
     return record_texts(read_text_table(spark, args.descriptions, schemas.ITEM_DESCRIPTIONS))
 
 
 def _noun_finder(spark: SparkSession, args: Namespace) -> NounFinder:
     if not args.language:
-        return partial(find_korean_nouns, min_length=args.min_term_length)
+        path, schema = args.korean_dictionary, schemas.TABLES["korean_dictionary"]
+        dictionary = read_table(spark, path, schema) if path else None
+        return partial(find_korean_nouns, dictionary=dictionary, min_length=args.min_term_length)
     tables = [
         read_table(spark, f"{args.language}/{name}.parquet", schemas.TABLES[name])
         for name in ("text_rules", "lexicon", "suffixes")
@@ -116,8 +143,10 @@ def _prepare(spark: SparkSession, args: Namespace) -> Summary:
     options = args.output, args.categories, args.single_file
     if args.parquet_log:
         prepared = prepare(read_table(spark, args.log, schemas.PURCHASES), *options)
+    elif args.declared_log:
+        prepared = prepare_csv(require_declared_header(read_lines(spark, args.log)), *options)
     else:
-        prepared = prepare_csv(read_lines(spark, args.log), *options)
+        prepared = prepare_exports(read_lines(spark, args.log), *options)
     return {
         "n_kept": prepared.snapshot.count(),
         "n_users": prepared.dictionaries.users.count(),
@@ -140,16 +169,29 @@ def _recommend(spark: SparkSession, args: Namespace) -> Summary:
     if args.per_category:
         lists = recommend_per_category(purchases, dictionaries, corpus, *options, args.categories)
         return {"n_recommendations": dict(lists.groupBy("category").count().collect())}
-    recommend(purchases, dictionaries, corpus, *options)
+    recommend(purchases, dictionaries, corpus, *options, args.progress)
     return asdict(RecommendSummary.load(spark, args.output))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> Summary:
     """Renew the stored lists of the users who bought something new in a delivery."""
-    inputs = read_lines(spark, args.delivery), _dictionaries(spark, args)
+    inputs = require_declared_header(read_lines(spark, args.delivery)), _dictionaries(spark, args)
     lists = refresh(*inputs, args.model, args.output, args.quarantine, args.categories)
     users = dict(lists.where(lists["rank"] == 1).groupBy("refreshed").count().collect())
-    return {"n_recommended_users": sum(users.values()), "n_refreshed_users": users.get(True, 0)}
+    return {
+        "n_recommended_users": sum(users.values()),
+        "n_refreshed_users": users.get(True, 0),
+        "text": current_text(spark, args.output),
+    }
+
+
+def _describe(spark: SparkSession, args: Namespace) -> Summary:
+    """Report each reader cluster of a saved topic model: its size, terms and bestsellers."""
+    refuse_existing(spark, args.output)
+    model, dictionaries = TopicModel.load(spark, args.topic_model), _dictionaries(spark, args)
+    ratings = distinct_pairs(encode(_kept_purchases(spark, args), dictionaries))
+    report = store(describe_clusters(model, ratings, dictionaries.items), args.output)
+    return {"n_members": [row.n_members for row in report.orderBy("topic_id").collect()]}
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> Summary:
@@ -204,14 +246,15 @@ def build_parser() -> ArgumentParser:
                     help=f"see {type(defaults).__name__}.{field}",
                 )
 
-    dictionaries = ["users", "items", "text-dictionaries"]
+    dictionaries = ["users", "items", "text-dictionaries", "damaged-lines"]
     inputs = ["purchases", *dictionaries, "descriptions", "text-descriptions"]
-    nouns = ["language", "min-term-length"]
-    lists = ["model", "output", "per-category", "single-file"]
-    add("prepare", _prepare, ["log", "parquet-log", "output", "single-file"])
+    nouns = ["language", "korean-dictionary", "min-term-length"]
+    lists = ["model", "output", "progress", "per-category", "single-file"]
+    add("prepare", _prepare, ["log", "declared-log", "parquet-log", "output", "single-file"])
     add("validate", _validate, inputs)
     add("recommend", _recommend, [*inputs, *nouns, *lists], _HYBRID_SETTINGS)
     add("refresh", _refresh, ["delivery", *dictionaries, "model", "output", "quarantine"])
+    add("describe", _describe, ["purchases", *dictionaries, "topic-model", "output"])
     add("evaluate", _evaluate, ["purchases", *dictionaries, "output"], _BASELINE_SETTINGS)
     all_settings = _HYBRID_SETTINGS + _BASELINE_SETTINGS
     add("run-all", _run_all, ["purchases", "descriptions", *nouns, "output"], all_settings)
@@ -232,6 +275,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             summary = args.job(spark, args)
-    except (FileExistsError, FileNotFoundError) as problem:
+    except (FileExistsError, FileNotFoundError, HeaderError, DamagedLinesError) as problem:
         raise SystemExit(f"topicrec: {problem}") from problem
     print(json.dumps(summary, ensure_ascii=False))

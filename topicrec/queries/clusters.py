@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topicrec.models.factors import FactorModel, fit_factors
 from topicrec.operators import blend, clusters
 from topicrec.operators.dictionaries import decode, has_both_ids
+from topicrec.operators.joins import skew_join
 from topicrec.operators.ranking import best_items
 from topicrec.operators.ratings import PAIR, collect_per_user, distinct_pairs, with_unit_rating
 from topicrec.queries.shared_sql import CATEGORY_LIST, ENCODED, RATINGS, trim
@@ -75,6 +76,19 @@ FROM {RATINGS} JOIN {_MEMBERSHIPS} USING (user_id)
 """
 
 
+def cluster_slice(spark: SparkSession, data_dir: str, *, cluster_id: int = 0) -> DataFrame:
+    """One cluster's training set, each rating with the weight of its user's membership."""
+    ratings, members = clusters.one_cluster(*_ratings_and_memberships(spark, data_dir), cluster_id)
+    weighted = skew_join(with_unit_rating(ratings), members.select("user_id", "weight"), "user_id")
+    return weighted.select("cluster_id", *PAIR, "rating", "weight")
+
+
+CLUSTER_SLICE_SQL = f"""
+SELECT cluster_id, user_id, item_id, 1.0::double AS rating, weight
+FROM {RATINGS} JOIN {_MEMBERSHIPS} USING (user_id) WHERE cluster_id = 0
+"""
+
+
 def cluster_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten books that the members of each cluster buy most."""
     ratings, memberships = _ratings_and_memberships(spark, data_dir)
@@ -143,7 +157,8 @@ JOIN user_index USING (user_id) JOIN item_index USING (item_id)
 
 
 def _cluster_models(spark: SparkSession, data_dir: str) -> FactorModel:
-    return fit_factors(cluster_ratings(spark, data_dir), _SETTINGS.factors, by="cluster_id")
+    ratings = materialize(cluster_ratings(spark, data_dir), "cluster-ratings")
+    return fit_factors(ratings, _SETTINGS.factors, by="cluster_id")
 
 
 def cluster_als(spark: SparkSession, data_dir: str) -> DataFrame:
