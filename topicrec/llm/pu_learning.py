@@ -12,7 +12,8 @@ import numpy as np
 
 _STEPS = 400
 _STEP_SIZE = 0.1
-_PENALTY = 1e-4
+# Weights are held back the more, the fewer positives there are.
+_PENALTY = 0.2
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -51,7 +52,7 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
         negative_slope = slopes[1] - prior * slopes[0]
         return -prior * slopes[0] + (negative_slope if negative_risk >= 0 else 0)
 
-    return _descend(gradient, _tell_apart(positives, unlabelled))
+    return _descend(gradient, _tell_apart(positives, unlabelled), len(positives))
 
 
 def _acceptance(examples: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -67,14 +68,16 @@ def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
             for examples, label in ((positives, 1), (unlabelled, 0))
         )
 
-    return _descend(gradient, np.zeros(positives.shape[1]))
+    return _descend(gradient, np.zeros(positives.shape[1]), len(positives))
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
+def _descend(
+    gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, n_positives: int
+) -> np.ndarray:
     """Adam (Kingma and Ba, 2015) on all examples at once, with steps that shrink to nothing."""
     mean, square = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + _PENALTY * weights
+        slope = gradient(weights) + _PENALTY / (n_positives + 1) * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights = weights - _STEP_SIZE * (1 - step / _STEPS) * direction

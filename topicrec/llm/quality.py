@@ -9,6 +9,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from topicrec.sources import files
 
 SAMPLE_SIZE = 20_000
 # Differences of less than this are never unusual.
-_LEAST_SPREAD = 0.005
+_LEAST_SPREAD = 0.015
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ def fit_quality(
     measured = map_texts(sample, _measured, "statistics array<double>", keep=["trusted", "doc_id"])
     one_each = measured.groupBy("trusted", "doc_id").agg(F.min("statistics").alias("statistics"))
     table = one_each.toArrow().sort_by("doc_id")
-    statistics = table["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    statistics = pc.list_flatten(table["statistics"]).to_numpy().reshape(-1, len(FEATURES))
     is_trusted, usable = table["trusted"].to_numpy().astype(bool), _has_words(statistics)
     return fit_statistics(statistics[is_trusted & usable], statistics[~is_trusted & usable], prior)
 

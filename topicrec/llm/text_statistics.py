@@ -24,7 +24,13 @@ FEATURES = (
     "repeated_word_pairs",
     "repeated_phrases",
 )
-_MARKS = {"line_ends": "\n", "spaces": WHITESPACE, "stops": ".?", "commas": ",;:", "exclamations": "!"}
+_MARKS = {
+    "line_ends": "\n",
+    "spaces": WHITESPACE,
+    "stops": ".?",
+    "commas": ",;:",
+    "exclamations": "!",
+}
 
 
 def measure(texts: list[str]) -> np.ndarray:
