@@ -25,10 +25,12 @@ class Encoder:
 
     The ids are those of ``Tokenizer.encode`` without added special tokens, padding or truncation.
     A byte-level tokenizer always starts anew at the space before a word, so it is asked only once
-    for each distinct word; any other kind is given whole texts.
+    for each distinct word; any other kind is given whole texts. With ``plain_specials``, the name
+    of a special token in a text is encoded like any other characters.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, plain_specials: bool = False) -> None:
+        self._plain_specials = plain_specials
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         self._definition = json.dumps(definition | {"truncation": None, "padding": None})
         self._by_words = _starts_anew_at_words(definition)
@@ -47,7 +49,9 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = self._plain_specials
+        return tokenizer
 
     @cached_property
     def _bytes_per_id(self) -> np.ndarray:
@@ -82,7 +86,7 @@ class Encoder:
         return places[:-1]
 
     def _encode_words(self, words: pa.Array) -> Sequences:
-        """Encode many words per call, and part their ids again by the bytes that each stands for."""
+        """Encode many words per call, and part the ids again by the bytes that each stands for."""
         strings = words.to_pylist()
         bounds = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
         data = np.frombuffer("".join(strings).encode(), np.uint8)

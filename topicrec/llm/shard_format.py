@@ -59,7 +59,7 @@ class ShardWriter:
         return self._block_tokens[-1]
 
     def append(self, doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> None:
-        """Add documents with the given numbers of ``ids``. Those without a doc_id must come first."""
+        """Add documents with the given numbers of ``ids``. Those without a doc_id come first."""
         self.n_docs += len(doc_ids)
         self._n_nameless += doc_ids.null_count
         self._doc_ids.append(doc_ids.drop_null().to_numpy().copy())

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicrec.llm.batches import list_column, text_slices
 from topicrec.llm.characters import Sequences
@@ -75,21 +76,21 @@ def write_token_files(
     folder: str,
     end_id: int = 0,
     shard_tokens: int = SHARD_TOKENS,
+    plain_specials: bool = False,
 ) -> TokenFiles:
     """Encode every text, append ``end_id``, and write the ids by rising doc_id to a new folder.
 
     A null or empty text is the end id alone. Every row is written, repeated ones too; rows without
-    an id come first, and those that share one are ordered by text. The stream is the same however
-    it is cut into shards, of which each task writes at least one.
+    an id come first, and those that share one follow the hashes of their texts. The stream is the
+    same however it is cut into shards. For ``plain_specials`` see ``Encoder``.
     """
-    spark, encoder = docs.sparkSession, Encoder(tokenizer_path)
+    spark, encoder = docs.sparkSession, Encoder(tokenizer_path, plain_specials)
     bits = bits_for(max(encoder.vocab_size, end_id + 1))
     folder = files.qualified(spark, files.OwnFolder(spark, folder).path)
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id")
+    order = "doc_id", F.xxhash64("text")
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_shards, folder, encoder, bits, end_id, shard_tokens)
-    written = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
-        write, "file string, n_tokens bigint, n_docs bigint"
-    )
+    written = ordered.mapInArrow(write, "file string, n_tokens bigint, n_docs bigint")
     rows = sorted(written.collect())
     starts = accumulate((row.n_tokens for row in rows), initial=0)
     shards = [row.asDict() | {"start": start} for row, start in zip(rows, starts, strict=False)]
