@@ -55,3 +55,16 @@ def classes_by_all_pairs(items, linked):
             low, high = sorted((label[first], label[second]))
             label = {key: low if value == high else value for key, value in label.items()}
     return label
+
+
+def count_meetings(monkeypatch, module):
+    """A list that gets the number of pairs to compare whenever the module cuts tiles."""
+    counts, cut_into_tiles = [], module.cut_into_tiles
+
+    def counting(members, load):
+        pairs = members.groupBy("bucket").agg((F.count_if("active") * F.count("*")).alias("n"))
+        counts.append(pairs.agg(F.sum("n")).first()[0] or 0)
+        return cut_into_tiles(members, load)
+
+    monkeypatch.setattr(module, "cut_into_tiles", counting)
+    return counts

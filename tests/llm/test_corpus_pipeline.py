@@ -35,11 +35,11 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, corpus_dir,
 
 
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, "one row", "one row", "no id"]], ids=len)
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
-def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, name, stage, texts):
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, name, texts):
     ids = [*range(len(ODD_TEXTS)), 50, 50, None][: len(texts)]
     nulls = [None] * len(texts)
     docs = documents(spark, texts, ids, lang=nulls, source=nulls, n_chars=nulls)
-    result = stage(spark, docs, corpus_dir)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
     assert {row.doc_id for row in result.collect()} <= set(ids)
     assert name == "token_files" or result.columns == docs.columns

@@ -1,4 +1,5 @@
 import re
+from itertools import starmap
 from random import Random
 
 import numpy as np
@@ -24,7 +25,7 @@ def tiles_by_all_pairs(pattern, text, min_length):
         return -length, start, other
 
     while True:
-        length, start, other = min(match(i, j) for i in range(len(pattern)) for j in range(len(text)))
+        length, start, other = min(starmap(match, np.ndindex(len(pattern), len(text))))
         if (length := -length) < min_length:
             return tiles
         pattern[start : start + length] = ["marked"] * length

@@ -7,11 +7,12 @@ from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
     classes_by_all_pairs,
+    count_meetings,
     documents,
     invent_words,
     words_of,
 )
-from topicrec.llm import queries, set_sketch
+from topicrec.llm import near_duplicates, queries, set_sketch
 from topicrec.llm.characters import Sequences, scramble
 from topicrec.llm.near_duplicates import Resemblance, drop_near_duplicates, group_near_duplicates
 
@@ -52,7 +53,8 @@ def test_the_joint_estimate_is_near_the_true_similarity(own, shared, other):
     for start in range(0, 200_000, 2_000):
         first = sketch_of(start, start + own + shared)
         second = sketch_of(start + own, start + own + shared + other)
-        joint = set_sketch.JointEstimate(first, own + shared, second[None], np.array([shared + other]))
+        sizes = np.array([shared + other])
+        joint = set_sketch.JointEstimate(first, own + shared, second[None], sizes)
         estimates.append(joint.similarity()[0])
         assert joint.may_reach(0.85, 5e-6)[0] == (truth >= 0.85)
     assert np.mean(estimates) == pytest.approx(truth, abs=0.01)
@@ -80,6 +82,17 @@ def test_a_crowd_of_loose_copies_loses_no_link_between_tiles(spark, no_broadcast
     assert 30 < len(set(first.values())) < 120
 
 
+def test_documents_that_only_share_a_long_passage_are_not_all_compared(spark, monkeypatch):
+    random = Random(13)
+    passage = invent_words(random, 140)
+    texts = [" ".join(passage + invent_words(random, 45)) for _ in range(2000)]
+    texts += [f"{text} more" for text in texts[1:20]]
+    meetings = count_meetings(monkeypatch, near_duplicates)
+    dropped = group_near_duplicates(documents(spark, texts)).where("not kept").collect()
+    assert {row.doc_id: row.component_id for row in dropped} == {1999 + n: n for n in range(1, 20)}
+    assert sum(meetings) < 50 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     a, b = invent_words(Random(3), 22), invent_words(Random(4), 21)
     texts = [" ".join(words) for words in (a, a[:19], b, b[:18], ["É"], ["é"])]

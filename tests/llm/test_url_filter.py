@@ -10,7 +10,8 @@ from topicrec.llm.url_filter import RULES, index_rules, judge_urls
 # All addresses are made up.
 HOSTS = ["example.net", "A.Example.NET", "myexample.net", "example.com", "net", "planet", "É.org"]
 HOSTS += ["example.net:80", "net.example.de", "", ".org", "example.com\n"]
-PATHS = ["", "/", "/en/", "/en", "/EN/x", "/de/1?a=b", "?x=/de/", "/fr/#top", "/x.net/", "/a://org/fr/"]
+PATHS = ["", "/", "/en/", "/en", "/EN/x", "/de/1?a=b", "?x=/de/", "/fr/#top"]
+PATHS += ["/x.net/", "/a://org/fr/"]
 
 
 def by_trying_all_rules(url):
@@ -35,7 +36,8 @@ def test_site_rules_decide_as_if_all_were_tried(spark, no_broadcasts):
     urls = [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
     urls += [None, "", "example.net/en/", "://net/", f"http://{'a.' * 50_000}net/{'b' * 100_000}"]
     rules = [(host, path, verdict, None) for verdict, host, path in queries.SITE_RULES]
-    assert [row[1:5] for row in verdicts(spark, urls, rules)] == list(map(by_trying_all_rules, urls))
+    found = [row[1:5] for row in verdicts(spark, urls, rules)]
+    assert found == list(map(by_trying_all_rules, urls))
 
 
 def test_sample_pages_without_a_site_rule_are_blocked_for_unwanted_words(spark, corpus_dir):

@@ -64,7 +64,10 @@ def map_texts(
 def map_rows(
     rows: DataFrame, work: Callable[[Iterator[Any]], Iterable[tuple]], schema: str | StructType
 ) -> DataFrame:
-    """Stream each partition through ``work`` as named tuples; it yields the result's rows."""
+    """Stream each partition through ``work`` as named tuples; it yields the result's rows.
+
+    Arrays arrive as NumPy arrays.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names, arrow_schema = rows.columns, to_arrow_schema(schema)
 
@@ -73,7 +76,7 @@ def map_rows(
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 piece = batch.slice(start, _ROWS_AT_ONCE)
-                yield from map(row, *(column.to_pylist() for column in piece.columns))
+                yield from map(row, *map(_values, piece.columns))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = iter(work(read(batches)))
@@ -83,6 +86,13 @@ def map_rows(
     return rows.mapInArrow(run, schema)
 
 
+def _values(column: pa.Array) -> list:
+    if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
+        bounds = column.offsets.to_numpy()
+        return np.split(column.flatten().to_numpy(zero_copy_only=False), bounds[1:-1] - bounds[0])
+    return column.to_pylist()
+
+
 def list_column(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Cut values into consecutive lists of the given sizes."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)

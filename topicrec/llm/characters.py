@@ -77,7 +77,7 @@ class Sequences(NamedTuple):
         return ordered.where(first[:-1])
 
     def shingles(self, width: int) -> "Sequences":
-        """The hash of every run of ``width`` values. A shorter sequence is one run, unless empty."""
+        """The hash of each run of ``width`` values. A shorter sequence is one, unless empty."""
         sizes = self.sizes
         counts = np.maximum(sizes - width + 1, np.minimum(sizes, 1))
         starts = ranges(self.bounds[:-1], counts)

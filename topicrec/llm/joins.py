@@ -40,13 +40,15 @@ def cut_into_tiles(members: DataFrame, load: Column) -> DataFrame:
     sizes = members.groupBy("bucket").agg(
         F.ceil(F.sum(F.when(active, load).otherwise(0))).alias("n_active"),
         F.ceil(F.sum(F.when(~active, load).otherwise(0))).alias("n_other"),
+        F.count("*").alias("n_members"),
     )
     n_active, n_other, chunk = F.col("n_active"), F.col("n_other"), F.col("chunk")
     salt = F.xxhash64(*members.columns)
     own_chunk = F.when(active, F.pmod(salt, n_active)).otherwise(n_active + F.pmod(salt, n_other))
     partners = F.sequence(F.lit(0), F.when(active, n_active + n_other).otherwise(n_active) - 1)
+    with_meetings = sizes.where((n_active > 0) & (F.col("n_members") > 1)).drop("n_members")
     return (
-        skew_join(members, lookup_table(sizes.where(n_active > 0), "chunks"), "bucket")
+        skew_join(members, lookup_table(with_meetings, "chunks"), "bucket")
         .withColumn("chunk", own_chunk)
         .withColumn("partner", F.explode(partners))
         .select(

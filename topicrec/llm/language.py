@@ -103,7 +103,9 @@ def _count_per_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 class _Judge:
     """The profiles as one table: a row for each known n-gram, with its rank in each language."""
 
-    def __init__(self, profiles: Mapping[str, Sequence[int]], size: int, document_size: int) -> None:
+    def __init__(
+        self, profiles: Mapping[str, Sequence[int]], size: int, document_size: int
+    ) -> None:
         self._languages = sorted(profiles)
         self._penalty = size
         self._document_size = document_size

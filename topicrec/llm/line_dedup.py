@@ -6,13 +6,14 @@ indexes of the lengths up to ``max_edits`` below its own, with those few substri
 segment could have become. Lines that meet under a key are verified by their edit distance.
 
 Only 64-bit hashes are shuffled until a key is known to be shared, and copies of a line count once.
-A crowded key is compared in tiles of bounded size, so no link is lost to a cap.
+The lines under a crowded key are cut anew, where they differ most from each other. What is still
+crowded then is compared in tiles of bounded size, so no link is lost to a cap.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress
 from typing import Any
 
 import numpy as np
@@ -20,17 +21,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicrec.llm.batches import Columns, list_column, map_texts
+from topicrec.llm.batches import Columns, list_column, map_rows, map_texts
 from topicrec.llm.characters import RollingHash, code_points, scramble
 from topicrec.llm.components import connected_components
 from topicrec.llm.edit_distance import within_edits
 from topicrec.llm.joins import cut_into_tiles, link_within_tiles, lookup_table
 from topicrec.operators.joins import skew_join
+from topicrec.operators.ranking import top_n
 from topicrec.sources.scratch import materialize
 
 # A line of this many characters takes the room of two in a tile.
 _CHARACTERS_PER_PLACE = 2_000
 _HISTOGRAM_BINS = 64
+# The lines from which a crowded key's new cuts are chosen. Any cuts give the same result.
+_SAMPLE_LINES = 64
 
 
 @dataclass(frozen=True)
@@ -83,7 +87,7 @@ def find_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     members = materialize(_members_of_shared_keys(lines, rule), "members")
     wording = materialize(_wording(texts, lines, members), "wording")
     load = (1 + F.length("text") / _CHARACTERS_PER_PLACE) / rule.chunk_size
-    tiles = cut_into_tiles(members.join(wording, "line"), load)
+    tiles = cut_into_tiles(_thin_out_crowds(members, wording, rule), load)
     links = link_within_tiles(tiles, partial(_link_tile, rule.max_edits))
     classes = lookup_table(connected_components(links).toDF("line", "class"), "classes")
 
@@ -199,6 +203,54 @@ def _wording(texts: DataFrame, lines: DataFrame, members: DataFrame) -> DataFram
     return split.select(F.inline(picked).alias("line", "text")).distinct()
 
 
+def _thin_out_crowds(members: DataFrame, wording: DataFrame, rule: LineRule) -> DataFrame:
+    """The members with their ``text``, those of crowded keys under the keys of a new partition.
+
+    Lines from one template share whole segments without being close. But one segment survives
+    wherever a line is cut, so the new cuts give each segment its share of what varies.
+    """
+    spelled = members.join(wording, "line").select("bucket", "line", "active", "text")
+    is_crowded = (F.count("*") > rule.chunk_size) & (F.count_if("active") > 1)
+    buckets = members.groupBy("bucket").agg(is_crowded.alias("crowded"))
+    crowded = lookup_table(buckets.where("crowded").select("bucket"), "crowded")
+    if crowded.isEmpty():
+        return spelled
+    indexed = skew_join(spelled.where("active"), crowded, "bucket", "left_semi")
+    samples = top_n(indexed, ["bucket"], ["line"], _SAMPLE_LINES).groupBy("bucket")
+    cuts = map_rows(
+        samples.agg(F.collect_list("text").alias("texts")),
+        lambda rows: ((row.bucket, _even_cuts(row.texts, rule.max_edits + 1)) for row in rows),
+        "bucket bigint, cuts array<bigint>",
+    )
+    crowd = skew_join(spelled, lookup_table(cuts, "cuts"), "bucket")
+    rekeyed = materialize(map_rows(crowd, partial(_rekey, rule), spelled.schema), "rekeyed")
+    return skew_join(spelled, crowded, "bucket", "left_anti").unionByName(rekeyed)
+
+
+def _even_cuts(lines: Sequence[str], n_segments: int) -> list[int]:
+    """Where to cut equally long lines so that each segment tells them apart about equally well."""
+    characters = code_points(lines).values.reshape(len(lines), -1)[:, :-1]
+    agreement = sum((characters == line).mean(axis=0) for line in characters) / len(lines)
+    variety = np.cumsum(1e-6 - np.log(agreement))
+    cuts, length = [0], characters.shape[1]
+    for segment in range(1, n_segments):
+        even = 1 + int(np.abs(variety - variety[-1] * segment / n_segments).argmin())
+        cuts.append(min(max(even, cuts[-1] + 1), length - n_segments + segment))
+    return [*cuts, length]
+
+
+def _rekey(rule: LineRule, members: Iterator[Any]) -> Iterator[tuple]:
+    substrings = rule.substrings()
+    for bucket, line, active, text, cuts in members:
+        is_indexed = defaultdict(bool)
+        for gap, segment, shift in substrings:
+            if gap == len(text) - cuts[-1]:
+                piece = text[cuts[segment] + shift : cuts[segment + 1] + shift]
+                key = xxhash.xxh3_64_intdigest(f"{bucket} {segment} {piece}".encode()) - 2**63
+                is_indexed[key] |= active and not shift
+        yield from ((key, line, indexed, text) for key, indexed in is_indexed.items())
+
+
 def _link_tile(
     max_edits: int, rows: Sequence[Any], meetings: list[tuple[int, int]]
 ) -> Iterator[tuple[int, int]]:
@@ -210,7 +262,7 @@ def _link_tile(
     for one, first in meetings:
         # An edit changes the counts of two characters at most.
         close = np.abs(histograms[first:] - histograms[one]).sum(axis=1) <= 2 * max_edits
-        for other in compress(range(first, len(rows)), close & (classes[first:] != classes[one])):
+        for other in first + np.flatnonzero(close & (classes[first:] != classes[one])):
             apart = classes[other] != classes[one]
             if apart and within_edits(rows[one].text, rows[other].text, max_edits):
                 classes[classes == classes[other]] = classes[one]

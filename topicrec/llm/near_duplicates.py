@@ -4,7 +4,8 @@
 2. Each band of a sketch names a bucket. Every member is compared with its bucket's first document,
    which connects even a huge group of near copies in linear time.
 3. Buckets that still span several components are finished in tiles of bounded size: the members
-   outside a bucket's largest component are compared with all others. No bucket is capped.
+   outside a bucket's largest component are compared with all others. No bucket is capped, but a
+   crowded one first loses the members who provably reach nobody in it.
 
 A comparison estimates the similarity from the sketches and, unless the likelihood rules a link
 out, intersects the two sets of 64-bit shingle hashes.
@@ -68,7 +69,7 @@ class Resemblance:
 
     def links(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two sorted sets reach the threshold, in exact arithmetic."""
-        shared = int(np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second))
+        shared = int((first.take(first.searchsorted(second), mode="clip") == second).sum())
         numerator, denominator = self._ratio
         return denominator * shared >= numerator * (len(first) + len(second) - shared)
 
@@ -88,12 +89,13 @@ def group_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
     contested = lookup_table(members.select("doc_id").distinct(), "contested")
     texts = docs.select("doc_id", "text").join(contested, "doc_id", "left_semi")
-    sets = map_texts(texts, partial(_describe, rule), "sketch binary, shingles binary")
-    link = partial(_link, rule, materialize(sets, "sets"))
+    sets = map_texts(texts, partial(_describe, rule), "sketch binary, shingles array<bigint>")
+    sets = materialize(sets, "sets")
 
-    links = link(_around_leaders(members)).union(copies.select("doc_id", "original"))
+    links = _link(rule, sets, _around_leaders(members)).union(copies.select("doc_id", "original"))
     early = lookup_table(connected_components(links).toDF("doc_id", "component"), "components")
-    links = link(_unfinished_buckets(members, early)).union(early)
+    unfinished = _without_loners(rule, sets, _unfinished_buckets(members, early))
+    links = _link(rule, sets, unfinished).union(early)
     final = lookup_table(connected_components(links).toDF("doc_id", "component"), "components")
 
     component = F.coalesce("component", "doc_id")
@@ -131,7 +133,7 @@ def _describe(rule: Resemblance, texts: list[str]) -> Columns:
     sets = rule.sets(texts)
     return {
         "sketch": [registers.tobytes() for registers in set_sketch.sketch(sets)],
-        "shingles": [shingles.tobytes() for shingles in sets.split()],
+        "shingles": list_column(sets.values.view(np.int64), sets.sizes),
     }
 
 
@@ -175,14 +177,39 @@ def _unfinished_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
     parts = followers.groupBy("bucket", "component").count().groupBy("bucket")
-    split = parts.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n"))
-    unfinished = lookup_table(split.where(F.col("n") > 1).drop("n"), "unfinished")
+    largest = F.max_by("component", "count").alias("largest")
+    split = parts.agg(largest, F.count("*").alias("n_parts"))
+    unfinished = lookup_table(split.where(F.col("n_parts") > 1), "unfinished")
     active = (F.col("component") != F.col("largest")).alias("active")
     return skew_join(followers, unfinished, "bucket").select(
-        "bucket", "band", "doc_id", "n_shingles", "component", active
+        "bucket", "band", "doc_id", "n_shingles", "component", active, "n_parts"
     )
 
 
+def _without_loners(rule: Resemblance, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Take from crowded buckets the documents with too many shingles that no other member has.
+
+    A passage that many different documents share fills buckets with just such documents.
+    """
+    is_crowded = F.col("n_parts") > rule.chunk_size // 4
+    if members.where(is_crowded).isEmpty():
+        return members
+    crowd = lookup_table(members.where(is_crowded).select("doc_id").distinct(), "crowd")
+    own_sets = sets.join(crowd, "doc_id", "left_semi")
+    shingles = own_sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n")
+    )
+    private = owners.where(F.col("n") == 1).groupBy("doc_id").agg(F.count("*").alias("n_private"))
+    sizes = own_sets.groupBy("doc_id").agg(F.sum(F.size("shingles")).alias("n_all"))
+    shareable = sizes.join(private, "doc_id").select(
+        "doc_id", (F.col("n_all") - F.col("n_private")).alias("n_shareable")
+    )
+    within_reach = F.coalesce("n_shareable", "n_shingles") / F.col("n_shingles") >= rule.threshold
+    marked = members.join(lookup_table(shareable, "shareable"), "doc_id", "left")
+    return marked.where(~is_crowded | within_reach).drop("n_shareable")
+
+
 def _link(rule: Resemblance, sets: DataFrame, members: DataFrame) -> DataFrame:
     load = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / rule.chunk_size
     tiles = skew_join(cut_into_tiles(members, load), sets, "doc_id")
@@ -193,7 +220,7 @@ def _link_tile(
     rule: Resemblance, rows: Sequence[Any], meetings: list[tuple[int, int]]
 ) -> Iterator[tuple[int, int]]:
     """Enough confirmed links to connect all that can be connected within a tile."""
-    sets = [np.frombuffer(row.shingles, np.uint64) for row in rows]
+    sets = [row.shingles.view(np.uint64) for row in rows]
     sizes = np.array([len(shingles) for shingles in sets])
     sketches = np.stack([np.frombuffer(row.sketch, set_sketch.REGISTER) for row in rows])
     earlier_bands = set_sketch.bands(sketches, rule.band_width)[:, : rows[0].band]
