@@ -6,6 +6,7 @@ iteration shuffles only parcels of vectors, each vector once per block that need
 them with the blocks. No vector is collected or broadcast.
 """
 
+import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -99,7 +100,14 @@ def _parcel_of(block: int, sender: int, kind: str, ids: bytes, values: bytes) ->
     return Parcel(block, sender, kind, ids, np.frombuffer(values, np.float64).reshape(len(ids), -1))
 
 
+def _spare_worker_the_sweep() -> None:
+    """Between two tasks a worker sweeps all loaded modules for garbage, which outlasts a step."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _inbox_of(table: pa.Table) -> Inbox:
+    _spare_worker_the_sweep()
     inbox, columns = defaultdict(list), (table[name].to_pylist() for name in Parcel._fields)
     for parcel in sorted(map(_parcel_of, *columns), key=lambda parcel: parcel.sender):
         inbox[parcel.kind].append(parcel)
