@@ -24,6 +24,7 @@ from topicrec.sources.scratch import materialize
 
 # The apportionment is planned from one collected row per source.
 MAX_SOURCES = 100_000
+_BLOCK = ["source_no", "block"]
 _SPACE = r"\x20\x09-\x0D"
 
 Source = str | None
@@ -116,7 +117,8 @@ def plan_mix(
     quotas = _shard_quotas(spark, targets, capacities, n_blocks, settings.blocks_per_shard)
     layout = _lay_out(sized, sources)
     selected = _select_blocks(quotas.join(sources, "source_no"), settings)
-    blocks = _spans(layout, settings.block_words).join(selected, ["source_no", "block"])
+    # Spark would judge the blocks by the few quotas that they come from, and broadcast them all.
+    blocks = _spans(layout, settings.block_words).join(selected.hint("merge"), _BLOCK)
     return Mix(sources.drop("awarded", "start"), quotas, layout, blocks, settings)
 
 
