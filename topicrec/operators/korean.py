@@ -3,8 +3,8 @@
 A Korean word is a stem followed by particles, if it is a noun, or by verb endings. A word often has
 several such readings: 고양이 could be a noun, or the noun 고양 with the particle 이. A reading wins
 if the dictionary has its stem, else if the corpus uses that stem with other endings of its class,
-else by the look of the ending. Only which forms occur matters, never how often, so repeating a
-corpus changes nothing.
+else by the look of the ending. No step looks at an absolute count, so repeating a corpus changes
+nothing.
 
 The analysis runs on the distinct words and is joined back to the texts once.
 """
@@ -84,40 +84,46 @@ def analyse_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     A light verb counts as its root where that is a noun.
     """
     readings = materialize(_readings(words), "readings")
-    pos, cut, is_long = F.col("pos"), F.col("cut"), F.length("stem") > 1
-    stems = materialize(_noun_evidence(readings, dictionary), "stems")
     weighed = (
-        readings.join(stems, "stem", "left")
+        readings.join(materialize(_noun_evidence(readings, dictionary), "stems"), "stem", "left")
         .join(_verb_shapes(readings, dictionary), ["stem", "shape"], "left")
         .where(F.col("shape").isNull() | F.col("listed_verb").isNotNull())
     )
-    listed_as, is_noun, agrees = F.col("listed_as"), pos == NOUN, ~F.col("disagrees")
-    is_listed = is_noun & agrees & ((listed_as != OTHER) | ((listed_as == OTHER) & (cut == 0)))
+    pos, listed_as = F.col("pos"), F.col("listed_as")
+    takes_ending = F.when(listed_as == OTHER, F.col("cut") == 0).otherwise(listed_as.isNotNull())
+    is_listed = (pos == NOUN) & ~F.col("disagrees") & takes_ending
     has_noun_root = (listed_as == NOUN) | (F.col("n_marks") > 0) | F.col("names_action")
     is_verbal_noun = (pos == LIGHT_VERB) & has_noun_root
-    has_long_ending = (pos != VERB) & agrees & (cut > 1) & ~F.col("doubtful")
-    evidence = (
-        F.when(is_listed & is_long, 0)
-        .when((F.col("listed_verb") & is_long) | (is_listed & (cut > 1)), 1)
-        .when(is_noun & (F.col("n_marks") > 1) & is_long, 2)
-        .when(is_listed | F.col("listed_verb"), 3)
-        .when((is_noun & F.col("ends_in_noun")) | (is_long & (is_verbal_noun | has_long_ending)), 4)
-        .when(F.col("shape").isNotNull(), 5)
-        .otherwise(6)
-    )
-    preference = [
-        evidence,
+    word_class = F.when(is_listed, listed_as).when(is_verbal_noun, NOUN).otherwise(pos)
+    chosen = top_n(weighed, ["token"], _preference(is_listed, is_verbal_noun), 1)
+    return chosen.select("token", "n", "stem", word_class.alias("pos"))
+
+
+def _preference(is_listed: Column, is_verbal_noun: Column) -> list[Column]:
+    """The order of a word's readings. A stem of one syllable fits by chance, and counts less."""
+    pos, cut, disagrees, doubtful = map(F.col, ("pos", "cut", "disagrees", "doubtful"))
+    is_noun, is_long = pos == NOUN, F.length("stem") > 1
+    has_long_ending = (pos != VERB) & ~disagrees & (cut > 1)
+    looks_like_noun = (is_noun & F.col("ends_in_noun")) | is_verbal_noun | has_long_ending
+    strongest_first = [
+        is_listed & is_long,
+        (F.col("listed_verb") & is_long) | (is_listed & (cut > 1)),
+        is_noun & (F.col("n_marks") > 1) & is_long,
+        is_listed | F.col("listed_verb"),
+        looks_like_noun & is_long,
+        F.col("shape").isNotNull(),
+    ]
+    evidence = F.coalesce(*(F.when(holds, place) for place, holds in enumerate(strongest_first)))
+    return [
+        evidence.asc_nulls_last(),
         F.when(is_listed & is_long, cut),
-        F.col("disagrees") & (evidence <= 4),
-        F.when(pos == NOUN, F.col("n_endings")).otherwise(1).desc(),
-        F.col("doubtful") & (~is_long | F.col("disagrees")),
+        disagrees & evidence.isNotNull(),
+        F.when(is_noun, F.col("n_endings")).otherwise(1).desc(),
+        doubtful & (~is_long | disagrees),
         cut.desc(),
-        "disagrees",
+        disagrees,
         pos.desc(),
     ]
-    word_class = F.when(is_listed, listed_as).when(is_verbal_noun, NOUN).otherwise(pos)
-    chosen = top_n(weighed, ["token"], preference, 1)
-    return chosen.select("token", "n", "stem", word_class.alias("pos"))
 
 
 def _readings(words: DataFrame) -> DataFrame:
