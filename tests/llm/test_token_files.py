@@ -49,6 +49,13 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(encoder, encode, te
     assert [ids.tolist() for ids in encoder.encode(texts).split()] == list(map(encode, texts))
 
 
+def test_forgetting_words_changes_no_id(monkeypatch, corpus, path, encode):
+    monkeypatch.setattr("topicrec.llm.encoding._REMEMBERED_BYTES", 2_000)
+    forgetful = Encoder(path)
+    for doc in corpus[:30]:
+        assert forgetful.encode([doc["text"]]).values.tolist() == encode(doc["text"])
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path, texts = queries.tokenizer_file("word_bpe_49k.json"), ["Two  WORDS here", ""]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)

@@ -17,7 +17,8 @@ from topicrec.llm.pieces import SPACE, cut_words, sum_per_text
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 200
-_REMEMBERED_WORDS = 500_000
+# The words that are remembered take this much room at most, and their ids about as much again.
+_REMEMBERED_BYTES = 24 << 20
 
 
 class Encoder:
@@ -35,7 +36,8 @@ class Encoder:
         self._definition = json.dumps(definition | {"truncation": None, "padding": None})
         self._by_words = _starts_anew_at_words(definition)
         self.vocab_size = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
-        self._forget()
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = Sequences(np.empty(0, np.uint32), np.zeros(1, np.intp))
 
     def encode(self, texts: list[str]) -> Sequences:
         """The ids of each text."""
@@ -43,7 +45,8 @@ class Encoder:
             return self._encode_each(texts)
         words = cut_words(texts, _spaces_before_words)
         places = self._remember(words.distinct)
-        starts, sizes = self._known_ids.bounds[places], self._known_ids.sizes[places]
+        starts = self._known_ids.bounds[places]
+        sizes = self._known_ids.bounds[places + 1] - starts
         ids = self._known_ids.values[ranges(starts[words.texts.values], sizes[words.texts.values])]
         return Sequences(ids, np.append(0, np.cumsum(sum_per_text(words, sizes))))
 
@@ -64,14 +67,16 @@ class Encoder:
         ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return Sequences(np.fromiter(chain(*ids), np.uint32), np.cumsum([0, *map(len, ids)]))
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = Sequences(np.empty(0, np.uint32), np.zeros(1, np.intp))
+    def _make_room(self) -> None:
+        """Forget the latest words. Frequent ones turn up early, so those stay."""
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            n_kept, (ids, bounds) = len(self._known) * 3 // 4, self._known_ids
+            self._known = self._known[:n_kept]
+            self._known_ids = Sequences(ids[: bounds[n_kept]], bounds[: n_kept + 1])
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode the words that are new, and return the place of each among the known ones."""
-        if len(self._known) > _REMEMBERED_WORDS or self._known.nbytes > 32 * _REMEMBERED_WORDS:
-            self._forget()
+        self._make_room()
         found = pc.index_in(self._known, words).fill_null(len(words)).to_numpy()
         places = np.full(len(words) + 1, -1)
         places[found] = np.arange(len(found))

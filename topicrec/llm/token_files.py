@@ -89,7 +89,13 @@ def write_token_files(
     folder = files.qualified(spark, files.OwnFolder(spark, folder).path)
     order = "doc_id", F.xxhash64("text")
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_shards, folder, encoder, bits, end_id, shard_tokens)
+    # A worker keeps a broadcast from task to task, and so its encoder with the words it knows.
+    per_worker = spark.sparkContext.broadcast({})
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = per_worker.value.setdefault("encoder", encoder)
+        return _write_shards(folder, own, bits, end_id, shard_tokens, batches)
+
     written = ordered.mapInArrow(write, "file string, n_tokens bigint, n_docs bigint")
     rows = sorted(written.collect())
     starts = accumulate((row.n_tokens for row in rows), initial=0)
