@@ -78,7 +78,9 @@ class Mix:
         uses = self.blocks.groupBy("identity", "offset", "size", "pass_no", "run").agg(
             F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words")
         )
-        rows = docs.select(_identity(self.settings.seed), F.struct("*").alias("row"))
+        # With the very type of the stored key, one shuffle of the texts serves both steps below.
+        identity = _identity(self.settings.seed).cast(uses.schema["identity"].dataType)
+        rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
         words = F.regexp_extract_all("row.text", F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), 0)
         part = F.slice(words, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int"))
         is_whole = F.col("n_words") == F.col("size")
