@@ -26,6 +26,7 @@ from topicrec.llm.characters import RollingHash, code_points, scramble
 from topicrec.llm.components import connected_components
 from topicrec.llm.edit_distance import within_edits
 from topicrec.llm.joins import cut_into_tiles, link_within_tiles, lookup_table
+from topicrec.llm.shared_keys import members_of_shared_keys
 from topicrec.operators.joins import skew_join
 from topicrec.operators.ranking import top_n
 from topicrec.sources.scratch import materialize
@@ -176,14 +177,11 @@ def _segment_keys(rule: LineRule, lines: Sequence[str]) -> tuple[np.ndarray, np.
 
 def _members_of_shared_keys(lines: DataFrame, rule: LineRule) -> DataFrame:
     """bucket, line and active (indexed, not just probing) where an indexed line has company."""
-    entries = lines.select("line", F.posexplode("keys").alias("place", "bucket")).select(
-        "bucket", "line", (F.col("place") <= rule.max_edits).alias("active")
-    )
-    is_shared = (F.min("line") < F.max("line")) & F.bool_or("active")
-    buckets = entries.groupBy("bucket").agg(is_shared.alias("shared")).where("shared")
-    shared = lookup_table(buckets.select("bucket"), "shared-keys")
-    members = skew_join(entries, shared, "bucket", "left_semi")
-    return members.groupBy("bucket", "line").agg(F.bool_or("active").alias("active"))
+    entries = members_of_shared_keys(lines.withColumnRenamed("line", "member"))
+    active = (F.col("place") <= rule.max_edits).alias("active")
+    members = materialize(entries.select("bucket", F.col("member").alias("line"), active), "met")
+    indexed = lookup_table(members.where("active").select("bucket").distinct(), "indexed-keys")
+    return skew_join(members, indexed, "bucket", "left_semi")
 
 
 def _wording(texts: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
