@@ -13,21 +13,17 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicrec.llm.batches import Columns, list_column, map_rows, map_texts
+from topicrec.llm.bloom import BloomFilter
 from topicrec.llm.characters import Sequences, code_points, translate, word_hashes, word_spans
 from topicrec.llm.joins import lookup_table
 from topicrec.llm.string_tiling import greedy_tiles
 from topicrec.operators.joins import skew_join
 from topicrec.sources.scratch import materialize
 
-# The filter has a 64-bit cell for each seed, within these limits: 512 KB to 32 MB.
-_FILTER_CELLS = 1 << 16, 1 << 22
-# Which groups of six bits of a seed choose its bits in its cell.
-_FILTER_SHIFTS = (40, 46, 52, 58)
 _MATCHES = (
     "doc_id bigint, item_id bigint, item_words int, covered_words int, coverage double, "
     "tiles array<struct<item_word: int, n_words: int, start: bigint, end: bigint>>"
@@ -66,7 +62,8 @@ def find_benchmark_items(
     item_seeds = items.select("item", "n_words", F.explode("seeds").alias("seed"))
 
     schema = "words binary, spans binary, seeds array<bigint>"
-    excerpts = map_texts(docs, partial(_excerpts, rule, _seed_filter(item_seeds)), schema)
+    seed_filter = BloomFilter(item_seeds.select("seed"))
+    excerpts = map_texts(docs, partial(_excerpts, rule, seed_filter), schema)
     excerpt = F.struct("doc_id", F.xxhash64("words", "spans").alias("hash")).alias("excerpt")
     excerpts = materialize(excerpts.select("*", excerpt).dropDuplicates(["excerpt"]), "excerpts")
 
@@ -134,33 +131,14 @@ def _read_items(rule: Overlap, texts: list[str]) -> Columns:
     }
 
 
-def _seed_filter(seeds: DataFrame) -> Broadcast:
-    """A Bloom filter in which each seed sets a few bits of one cell."""
-    fewest, most = _FILTER_CELLS
-    n_cells = min(max(1 << seeds.count().bit_length(), fewest), most)
-    bits = " | ".join(f"shiftleft(1L, int((seed >>> {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    by_cell = seeds.groupBy(F.col("seed").bitwiseAND(n_cells - 1).alias("cell"))
-    filled = by_cell.agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    cells = np.zeros(n_cells, np.int64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
-
-
-def _passes(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    found, passed = cells[(seeds & (len(cells) - 1)).view(np.int64)], np.uint64(1)
-    for shift in _FILTER_SHIFTS:
-        passed = passed & (found >> ((seeds >> shift) & 63))
-    return passed.astype(bool)
-
-
-def _excerpts(rule: Overlap, seed_filter: Broadcast, texts: list[str]) -> Columns:
+def _excerpts(rule: Overlap, seed_filter: BloomFilter, texts: list[str]) -> Columns:
     """The words under the seeds that pass. A zero after each stretch keeps tiles from spanning."""
     characters = _word_characters(texts)
     words, (starts, ends) = word_hashes(characters), word_spans(characters)
     seeds = _seeds(words, rule)
     places = Sequences(np.arange(len(seeds.values)), seeds.bounds)
     columns = {"row": [], "words": [], "spans": [], "seeds": []}
-    for row, hits in enumerate(places.where(_passes(seed_filter.value, seeds.values)).split()):
+    for row, hits in enumerate(places.where(seed_filter.passes(seeds.values)).split()):
         if not len(hits):
             continue
         firsts = hits - seeds.bounds[row] + words.bounds[row]

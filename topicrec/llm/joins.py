@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicrec.llm import bloom
 from topicrec.llm.batches import map_rows
 from topicrec.operators.joins import skew_join, spread
 from topicrec.sources.files import size_in_bytes
@@ -22,10 +23,28 @@ Compare = Callable[[Sequence[Any], list[tuple[int, int]]], Iterable[tuple[int, i
 
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:
     """Store rows for the right side of a join; they are broadcast only if the files are small."""
+    stored, is_small = _store(rows, label)
+    return F.broadcast(stored) if is_small else stored
+
+
+def pick_rows(rows: DataFrame, wanted: DataFrame, key: str, label: str) -> DataFrame:
+    """Join wide rows, such as texts, with the ``wanted`` ones' keys, which must be distinct.
+
+    If those are too many to broadcast, a Bloom filter of them keeps most other rows out of the
+    shuffle. Only beyond what the filter can hold are all rows shuffled.
+    """
+    stored, is_small = _store(wanted, label)
+    if is_small:
+        return rows.join(F.broadcast(stored), key)
+    if stored.count() <= bloom.CAPACITY:
+        hashed = F.xxhash64(F.col(key).cast(stored.schema[key].dataType))
+        rows = rows.where(bloom.BloomFilter(stored.select(hashed)).may_hold(hashed))
+    return skew_join(rows, stored, key)
+
+
+def _store(rows: DataFrame, label: str) -> tuple[DataFrame, bool]:
     path = scratch_path(rows.sparkSession, label)
-    stored = store(rows, path)
-    small = size_in_bytes(rows.sparkSession, path) <= BROADCAST_BYTES
-    return F.broadcast(stored) if small else stored
+    return store(rows, path), size_in_bytes(rows.sparkSession, path) <= BROADCAST_BYTES
 
 
 def cut_into_tiles(members: DataFrame, load: Column) -> DataFrame:

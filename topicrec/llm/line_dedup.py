@@ -25,7 +25,7 @@ from topicrec.llm.batches import Columns, list_column, map_rows, map_texts
 from topicrec.llm.characters import RollingHash, code_points, scramble
 from topicrec.llm.components import connected_components
 from topicrec.llm.edit_distance import within_edits
-from topicrec.llm.joins import cut_into_tiles, link_within_tiles, lookup_table
+from topicrec.llm.joins import cut_into_tiles, link_within_tiles, lookup_table, pick_rows
 from topicrec.llm.shared_keys import members_of_shared_keys
 from topicrec.operators.joins import skew_join
 from topicrec.operators.ranking import top_n
@@ -192,7 +192,7 @@ def _wording(texts: DataFrame, lines: DataFrame, members: DataFrame) -> DataFram
     requests = one_each.groupBy("place.document").agg(
         F.collect_list(F.struct("line", "place.line_no")).alias("wanted")
     )
-    found = texts.select(_document(), "text").join(lookup_table(requests, "requests"), "document")
+    found = pick_rows(texts.select(_document(), "text"), requests, "document", "requests")
     # Exploding a one-element array splits each text once, however many lines are wanted of it.
     split = found.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
     picked = F.transform(

@@ -26,7 +26,7 @@ from topicrec.llm import set_sketch
 from topicrec.llm.batches import Columns, list_column, map_texts
 from topicrec.llm.characters import Sequences, code_points, spaced_words
 from topicrec.llm.components import connected_components
-from topicrec.llm.joins import cut_into_tiles, link_within_tiles, lookup_table
+from topicrec.llm.joins import cut_into_tiles, link_within_tiles, lookup_table, pick_rows
 from topicrec.operators.joins import skew_join
 from topicrec.sources.scratch import materialize
 
@@ -87,8 +87,8 @@ def group_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
     members = materialize(_members_of_shared_buckets(originals), "members")
 
-    contested = lookup_table(members.select("doc_id").distinct(), "contested")
-    texts = docs.select("doc_id", "text").join(contested, "doc_id", "left_semi")
+    contested = members.select("doc_id").distinct()
+    texts = pick_rows(docs.select("doc_id", "text"), contested, "doc_id", "contested")
     sets = map_texts(texts, partial(_describe, rule), "sketch binary, shingles array<bigint>")
     sets = materialize(sets, "sets")
 
