@@ -8,8 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, invent_words, table
-from topicrec.llm import queries
-from topicrec.llm.decontamination import drop_contaminated, report_contamination
+from topicrec.llm import decontamination, queries
+from topicrec.llm.decontamination import (
+    drop_contaminated,
+    find_benchmark_items,
+    report_contamination,
+)
 from topicrec.llm.string_tiling import greedy_tiles
 
 TOKENS = st.lists(st.integers(1, 3), max_size=25)
@@ -72,6 +76,50 @@ def test_reordered_passages_are_caught_and_scattered_words_are_not(spark, no_bro
     assert quoted == [item[:5], item[5:14], item[14:]]
 
 
+def test_a_shared_template_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    random, n_hits, join = Random(12), [], decontamination.skew_join
+    template = invent_words(random, 9)
+    items = [template + invent_words(random, 11) for _ in range(200)]
+    texts = [[*template, "yet", *invent_words(random, 30)] for _ in range(300)] + [items[5][:10]]
+
+    def counting(left, right, on):
+        joined = join(left, right, on)
+        if left.columns == ["excerpt", "seed"]:
+            n_hits.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(decontamination, "skew_join", counting)
+    benchmark = table(spark, item_id=range(len(items)), text=list(map(" ".join, items)))
+    found = find_benchmark_items(documents(spark, list(map(" ".join, texts))), benchmark)
+    assert found.select("doc_id", "item_id", "coverage").collect() == [(300, 5, 0.5)]
+    assert n_hits == [1]
+
+
+def test_matches_among_common_phrases_equal_those_of_tiling_all_pairs(spark, no_broadcasts):
+    random = Random(13)
+    phrases = [random.sample(range(1, 1000), random.randint(4, 9)) for _ in range(5)]
+
+    def compose(sources, n_parts):
+        parts = random.choices(sources, k=n_parts) + [random.sample(range(1, 1000), 6)]
+        return [word for part in random.sample(parts, len(parts)) for word in part]
+
+    def spell(rows):
+        return [" ".join(map(str, words)) for words in rows]
+
+    items = [compose(phrases, random.randint(1, 3)) for _ in range(40)]
+    texts = [compose(phrases + [random.choice(items)[3:12]], 3) for _ in range(60)]
+    expected = set()
+    for doc_id, item_id in np.ndindex(len(texts), len(items)):
+        sides = (np.array(words, np.uint64) for words in (items[item_id], texts[doc_id]))
+        covered = sum(tile.length for tile in greedy_tiles(*sides, 4))
+        if 2 * covered >= len(items[item_id]):
+            expected.add((doc_id, item_id, covered))
+    benchmark = table(spark, item_id=range(len(items)), text=spell(items))
+    found = find_benchmark_items(documents(spark, spell(texts)), benchmark)
+    assert sorted(found.select("doc_id", "item_id", "covered_words").collect()) == sorted(expected)
+    assert 100 < len(expected) < len(texts) * len(items) / 2
+
+
 def test_dropping_keeps_all_columns_and_handles_repeated_rows_and_null_ids(spark):
     quote = "again and " * 30
     docs = documents(spark, [ODD_TEXTS[-1], quote, quote, "clean", "clean"], [None, 1, 1, 2, 2])

@@ -5,6 +5,10 @@ under seeds that a Bloom filter of the benchmark lets pass, which for most docum
 These seeds are joined with the items' own. A pair with enough shared seeds is then tiled, and is a
 match if its tiles cover enough of the item. The filter has a bounded size and only saves work, so
 the benchmark may be of any size.
+
+Many items may share a phrase, such as a question's template, which would pair each of them with
+every document that has it too. Such seeds stay out of the join, and count as found, as long as they
+cover too little of an item to make a match by themselves. No match is lost that way.
 """
 
 from collections.abc import Iterator
@@ -28,6 +32,8 @@ _MATCHES = (
     "doc_id bigint, item_id bigint, item_words int, covered_words int, coverage double, "
     "tiles array<struct<item_word: int, n_words: int, start: bigint, end: bigint>>"
 )
+# A seed that the benchmark uses more often than this is common. Any value gives the same result.
+_FEW_USES = 8
 
 
 @dataclass(frozen=True)
@@ -59,17 +65,17 @@ def find_benchmark_items(
     distinct_items = benchmark.select("item_id", "text").distinct()
     items = map_texts(distinct_items, partial(_read_items, rule), schema, keep=["item_id"])
     items = materialize(items.withColumn("item", F.xxhash64("item_id", "pattern")), "items")
-    item_seeds = items.select("item", "n_words", F.explode("seeds").alias("seed"))
 
     schema = "words binary, spans binary, seeds array<bigint>"
-    seed_filter = BloomFilter(item_seeds.select("seed"))
+    seed_filter = BloomFilter(items.select(F.explode("seeds")))
     excerpts = map_texts(docs, partial(_excerpts, rule, seed_filter), schema)
     excerpt = F.struct("doc_id", F.xxhash64("words", "spans").alias("hash")).alias("excerpt")
     excerpts = materialize(excerpts.select("*", excerpt).dropDuplicates(["excerpt"]), "excerpts")
 
     seeds = excerpts.select("excerpt", F.explode("seeds").alias("seed"))
-    shared = skew_join(seeds, item_seeds, "seed").groupBy("excerpt", "item", "n_words").count()
-    reachable = F.col("count") * rule.min_match / F.col("n_words")
+    hits = skew_join(seeds, _telling_seeds(items, rule), "seed")
+    shared = hits.groupBy("excerpt", "item", "n_words", "n_granted").count()
+    reachable = (F.col("n_granted") + F.col("count") * rule.min_match) / F.col("n_words")
     pairs = shared.where(reachable >= rule.min_coverage).select("excerpt", "item")
     patterns = items.select("item", "item_id", "pattern").distinct()
     paired = skew_join(skew_join(pairs, patterns, "item"), excerpts, "excerpt")
@@ -131,6 +137,31 @@ def _read_items(rule: Overlap, texts: list[str]) -> Columns:
     }
 
 
+def _telling_seeds(items: DataFrame, rule: Overlap) -> DataFrame:
+    """item, n_words and each seed to join on; ``n_granted`` words lie under the other seeds."""
+    placed = items.select("item", F.posexplode("seeds").alias("place", "seed"))
+    common = placed.groupBy("seed").count().where(F.col("count") > _FEW_USES)
+    most_used_first = F.sort_array(F.collect_set(F.struct("count", "place")), asc=False)["place"]
+    places = skew_join(placed, common, "seed").groupBy("item").agg(most_used_first.alias("common"))
+    marked = items.join(places, "item", "left").select(
+        "item", "n_words", "seeds", F.coalesce("common", F.array()).alias("common")
+    )
+    schema = "item bigint, n_words int, n_granted int, seeds array<bigint>"
+    telling = materialize(map_rows(marked, partial(_grant_common_seeds, rule), schema), "seeds")
+    return telling.withColumn("seed", F.explode("seeds")).drop("seeds")
+
+
+def _grant_common_seeds(rule: Overlap, items: Iterator[Any]) -> Iterator[tuple]:
+    for item, n_words, seeds, common in items:
+        granted, joined = set(), np.ones(len(seeds), bool)
+        for place in common.tolist():
+            further = set(range(place, place + rule.min_match)) - granted
+            if (len(granted) + len(further)) / n_words < rule.min_coverage:
+                granted |= further
+                joined[place] = False
+        yield item, n_words, len(granted), seeds[joined]
+
+
 def _excerpts(rule: Overlap, seed_filter: BloomFilter, texts: list[str]) -> Columns:
     """The words under the seeds that pass. A zero after each stretch keeps tiles from spanning."""
     characters = _word_characters(texts)
