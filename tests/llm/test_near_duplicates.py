@@ -110,3 +110,9 @@ def test_dropping_keeps_all_columns_one_of_repeated_rows_and_rows_without_id(spa
 
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_long_words_of_mirrored_letters_are_told_apart(spark):
+    word, mirrored = ("".join(two[n.bit_count() % 2] for n in range(2048)) for two in ("ab", "ba"))
+    result = by_id(group_near_duplicates(documents(spark, [word, mirrored, word.upper()])))
+    assert [result[doc_id].component_id for doc_id in range(3)] == [0, 1, 0]

@@ -5,11 +5,14 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITESPACE = " \t\n\v\f\r"
 # 2**64 divided by the golden ratio; being odd, it has an inverse modulo 2**64.
 GOLDEN = 0x9E3779B97F4A7C15
+# Some regular strings longer than this, such as Thue-Morse words, share their Karp-Rabin hash.
+_LONG_WORD = 128
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -111,6 +114,8 @@ def word_hashes(characters: Sequences) -> Sequences:
     """The hash of each run of non-zero values."""
     starts, ends = word_spans(characters)
     hashes = RollingHash(characters.values).of(starts, ends)
+    for word in np.flatnonzero(ends - starts > _LONG_WORD):
+        hashes[word] = xxhash.xxh3_64_intdigest(characters.values[starts[word] : ends[word]])
     return Sequences(hashes, np.searchsorted(starts, characters.bounds))
 
 
