@@ -2,6 +2,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents
 from topicrec.llm import queries
+from topicrec.llm.batches import batches_of
 from topicrec.llm.encoding import Encoder
 from topicrec.llm.shard_format import bits_for, pack, unpack
 from topicrec.llm.token_files import TokenFiles, write_token_files
@@ -108,3 +110,17 @@ def test_an_empty_table_gives_an_empty_stream_and_no_folder_is_overwritten(spark
     assert write_token_files(empty, path, f"{tmp_path}/tokens").documents(spark).isEmpty()
     with pytest.raises(FileExistsError):
         write_token_files(empty, path, f"{tmp_path}/tokens")
+
+
+def test_batches_are_small_only_within_the_block(spark):
+    texts = documents(spark, ["word " * 200] * 100).select("text").coalesce(1)
+
+    def largest_batch():
+        def sizes(batches):
+            return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+        return max(texts.mapInArrow(sizes, "n bigint").collect()).n
+
+    with batches_of(spark, 10_000):
+        assert largest_batch() <= 11
+    assert largest_batch() == 100

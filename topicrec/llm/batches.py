@@ -2,13 +2,14 @@
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import islice, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,10 +17,30 @@ from pyspark.sql.types import StructType
 # The arrays made from this much text stay near the processor's cache.
 SLICE_BYTES = 256 << 10
 _ROWS_AT_ONCE = 256
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
 
+@contextmanager
+def batches_of(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Have the jobs run inside the block hand their rows to Python in batches of about this size.
+
+    A batch is held several times over, outside the heap, by the executor and by its worker.
+    """
+    before = spark.conf.get(_BATCH_BYTES_OPTION)
+    spark.conf.set(_BATCH_BYTES_OPTION, max_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_OPTION, before)
+
+
+def release_memory() -> None:
+    """Give back what Arrow has freed; a worker would otherwise keep it through all later jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(
     column: pa.Array, max_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[slice, list[str]]]:
@@ -31,6 +52,7 @@ def text_slices(
     for start, end in pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)), len(raw)]):
         rows = slice(int(start), int(end))
         yield rows, [text.decode(errors="replace") for text in raw[rows].to_pylist()]
+    release_memory()
 
 
 def map_texts(
@@ -82,6 +104,7 @@ def map_rows(
         results = iter(work(read(batches)))
         while piece := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.record_batch(list(zip(*piece, strict=True)), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from topicrec.llm.batches import release_memory
 from topicrec.llm.characters import Sequences, ranges
 from topicrec.llm.pieces import SPACE, cut_words, sum_per_text
 
@@ -18,7 +19,7 @@ from topicrec.llm.pieces import SPACE, cut_words, sum_per_text
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 200
 # The words that are remembered take this much room at most, and their ids about as much again.
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 8 << 20
 
 
 class Encoder:
@@ -45,6 +46,7 @@ class Encoder:
             return self._encode_each(texts)
         words = cut_words(texts, _spaces_before_words)
         places = self._remember(words.distinct)
+        release_memory()
         starts = self._known_ids.bounds[places]
         sizes = self._known_ids.bounds[places + 1] - starts
         ids = self._known_ids.values[ranges(starts[words.texts.values], sizes[words.texts.values])]

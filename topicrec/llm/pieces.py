@@ -8,8 +8,8 @@ import pyarrow as pa
 
 from topicrec.llm.characters import Sequences
 
-# The more text is cut at once, the more of its words are repeats.
-SLICE_BYTES = 4 << 20
+# The more text is cut at once, the more of its words are repeats, and the more memory it takes.
+SLICE_BYTES = 2 << 20
 SPACE = 0x20
 
 

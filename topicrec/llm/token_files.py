@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicrec.llm.batches import list_column, text_slices
+from topicrec.llm.batches import batches_of, list_column, text_slices
 from topicrec.llm.characters import Sequences
 from topicrec.llm.encoding import Encoder
 from topicrec.llm.pieces import SLICE_BYTES
@@ -97,7 +97,9 @@ def write_token_files(
         return _write_shards(folder, own, bits, end_id, shard_tokens, batches)
 
     written = ordered.mapInArrow(write, "file string, n_tokens bigint, n_docs bigint")
-    rows = sorted(written.collect())
+    # Somewhat less than a slice, so that no batch leaves a small one over.
+    with batches_of(spark, SLICE_BYTES - SLICE_BYTES // 8):
+        rows = sorted(written.collect())
     starts = accumulate((row.n_tokens for row in rows), initial=0)
     shards = [row.asDict() | {"start": start} for row, start in zip(rows, starts, strict=False)]
     manifest = {"bits": bits, "end_id": end_id, "shards": shards}
