@@ -96,5 +96,11 @@ def lines_in(folder):
     return [part.read_bytes().decode().split("\n")[:-1] for part in parts]
 
 
+def shuffle_files(spark):
+    """The shuffle files that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {file for folder in folders for file in Path(str(folder)).glob("*/shuffle_*.data")}
+
+
 class Stopped(Exception):
     """Stands for whatever ends a job before its time."""

@@ -1,11 +1,12 @@
 import random
+import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.helpers import Stopped, frame, rows_of
+from tests.helpers import Stopped, frame, rows_of, shuffle_files
 from topicrec.models import block_als, progress
 from topicrec.models.factors import FactorModel, fit_factors, fit_factors_reproducibly
 from topicrec.settings import FactorSettings
@@ -161,3 +162,21 @@ def test_a_saved_model_comes_back_unchanged_and_is_not_overwritten(spark, model,
 def test_settings_that_cannot_be_fitted_are_refused(change):
     with pytest.raises(ValueError, match="must be positive"):
         replace(SETTINGS, **change)
+
+
+def test_a_save_frees_its_shuffle_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    earlier = shuffle_files(spark)
+    progress.write_packed(spark.range(1000).repartition(3), f"{tmp_path}/state")
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - earlier
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_a_fit_that_shuffles_much_saves_sooner(spark, monkeypatch):
+    write, saved = progress.write_packed, []
+    monkeypatch.setattr(block_als, "SHUFFLE_BYTES_PER_SLOT", 1)
+    monkeypatch.setattr(progress, "write_packed", lambda *given: saved.append(write(*given)))
+    fit_factors(frame(spark, PAIRS, skewed_pairs()), replace(SETTINGS, iterations=2))
+    assert len(saved) == 2

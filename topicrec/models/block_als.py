@@ -21,7 +21,7 @@ from topicrec.models import als_steps
 from topicrec.models.als_steps import ITEM, USER
 from topicrec.models.blocks import Blocks, cached_blocks, plan_cut, write_blocks
 from topicrec.models.progress import fingerprint, iterate, open_progress
-from topicrec.session import run_together
+from topicrec.session import run_together, task_slots
 from topicrec.settings import FactorSettings
 from topicrec.sources import files
 from topicrec.sources.scratch import materialize, scratch_path
@@ -32,6 +32,8 @@ BLOCK_RATINGS = 1_000_000
 MAX_MODELS = 10_000
 # No block sends its Gram matrix to more blocks than this. The sums are the same either way.
 DIRECT_BLOCKS = 16
+# Shuffle files are freed at each save, so a large fit saves before a task slot has this many bytes.
+SHUFFLE_BYTES_PER_SLOT = 2**30
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,7 @@ def fit_in_blocks(
     """Fit a model for each ``model_id``; the result does not depend on the cluster's size.
 
     Called again with the same ``progress_path``, the fit goes on from its last saved iteration.
+    It saves after ``save_every`` iterations at the latest.
     """
     spark = ratings.sparkSession
     models = _per_model(ratings, F.count("*"), fingerprint("user_id", "item_id"))
@@ -59,6 +62,10 @@ def fit_in_blocks(
     progress = open_progress(spark, progress_path, identity)
     sizes = {model: size for model, size, _ in models}
     folder = progress.write_once("blocks", partial(_write_sides, ratings, sizes, block_limit))
+    # An iteration sends at most two vectors of doubles per rating.
+    iteration_bytes = 16 * settings.n_factors * max(1, sum(sizes.values()))
+    affordable = SHUFFLE_BYTES_PER_SLOT * task_slots(spark) // iteration_bytes
+    save_every = min(save_every, max(1, affordable))
 
     with _open_solver(spark, folder, settings) as solver:
 

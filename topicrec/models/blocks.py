@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicrec.models.arrays import column_of, matrix_of
-from topicrec.session import task_slots
+from topicrec.session import releasing_shuffles, task_slots
 
 # Below this many entries a block is not worth a task of its own.
 _MIN_BLOCK_ENTRIES = 25_000
@@ -131,7 +131,8 @@ def sum_parcels(parcels: DataFrame, kind: str) -> list[list[float]]:
 
 def write_packed(rows: DataFrame, path: str) -> None:
     """Write blocks or parcels. Their values never repeat, so Parquet builds no dictionaries."""
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
 
 
 def write_blocks(

@@ -1,8 +1,11 @@
 """Starting a Spark session and running independent jobs on it side by side."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -27,6 +30,11 @@ TUNING = {
     ),
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = Lock()
+_cleaning: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+
 
 def session_builder(app_name: str = "topicrec") -> SparkSession.Builder:
     """A session builder with ``TUNING`` applied; the master and sizes are left to the caller."""
@@ -45,6 +53,28 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) << 10 * ["", *"kmgtp"].index(unit)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block as soon as it ends.
+
+    Otherwise they stay until the driver happens to collect garbage. The setting belongs to the
+    session, so the last thread to leave restores it.
+    """
+    with _cleanup_lock:
+        if not _cleaning[spark]:
+            _cleanup_before[spark] = spark.conf.get(_SHUFFLE_CLEANUP)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _cleaning[spark] += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleaning[spark] -= 1
+            if not _cleaning[spark]:
+                del _cleaning[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of a report as a DataFrame. Keys that the schema does not name are left out."""
     return spark.createDataFrame(
