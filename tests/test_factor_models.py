@@ -180,3 +180,11 @@ def test_a_fit_that_shuffles_much_saves_sooner(spark, monkeypatch):
     monkeypatch.setattr(progress, "write_packed", lambda *given: saved.append(write(*given)))
     fit_factors(frame(spark, PAIRS, skewed_pairs()), replace(SETTINGS, iterations=2))
     assert len(saved) == 2
+
+
+def test_a_saved_iteration_holds_each_vector_once(spark, tmp_path):
+    ratings = frame(spark, PAIRS, skewed_pairs())
+    fit_factors_reproducibly(ratings, replace(SETTINGS, iterations=1), str(tmp_path))
+    (state,) = tmp_path.glob("iteration-1.*/parcels")
+    kinds = {row.kind for row in spark.read.parquet(str(state)).collect()}
+    assert kinds == {"user", "item", "gram", "loss"}

@@ -72,6 +72,8 @@ def fit_in_blocks(
         def advance(parcels: DataFrame | None, iterations: range) -> DataFrame:
             if parcels is None:
                 parcels = solver.announce(_start_vectors(ratings, settings))
+            else:
+                parcels = solver.resume(parcels)
             for iteration in iterations:
                 for side in (USER, ITEM):
                     parcels = solver.solve(side, parcels, iteration, iteration == iterations[-1])
@@ -229,6 +231,10 @@ class _Solver:
         given = self.sides[ITEM].wrap(homed, als_steps.GIVEN)
         return self._publishing_step(ITEM, given, als_steps.announce)
 
+    def resume(self, state: DataFrame) -> DataFrame:
+        needed = state.where(F.col("kind").isin(ITEM, als_steps.GRAM, als_steps.LOSS))
+        return self.sides[ITEM].step(needed, als_steps.resume)
+
     def solve(self, side: str, parcels: DataFrame, iteration: int, keep: bool) -> DataFrame:
         weights = {"reg": self.settings.reg, "alpha": self.settings.alpha}
         work = partial(als_steps.solve, side=side, iteration=iteration, keep=keep, **weights)
