@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from topicrec.models.arrays import narrowed, padded_groups
-from topicrec.models.blocks import Arrays, Inbox, Parcel, add_up, address
+from topicrec.models.blocks import Arrays, Inbox, Parcel, add_up, address, distinct_ids
 
 # Kinds of parcel. Results travel under the name of their side.
 GIVEN, VECTORS, MOMENTS, GRAM, LOSS = "given", "vectors", "moments", "gram", "loss"
@@ -138,19 +138,27 @@ def _solve_batch(partners: np.ndarray, diagonals: np.ndarray, alpha: float) -> n
     return (1 + alpha) * (np.linalg.solve(lhs, np.ones(n_ratings))[:, None, :] @ scaled)[:, 0, :]
 
 
+def _turned(parcels: list[Parcel], axes: np.ndarray) -> np.ndarray:
+    """The received vectors along the axes, by rising id, and a last one of zeros."""
+    ids = distinct_ids(parcels) if parcels else []
+    turned = np.zeros((len(ids) + 1, len(axes)))
+    for parcel in parcels:
+        turned[np.searchsorted(ids, parcel.ids)] = parcel.values @ axes
+    return turned
+
+
 def _solve_members(
     arrays: Arrays, inbox: Inbox, reg: float, alpha: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each member its best vector, the sum of its partners' vectors, and their number."""
     gram = add_up(inbox[GRAM])[1]
     k = len(gram)
-    received = add_up(inbox[VECTORS])[1] if inbox[VECTORS] else np.empty((0, k))
     n_ratings = arrays["n_held"].astype(np.int64)
     ends = np.cumsum(n_ratings)
 
     # Along its own axes the Gram matrix is diagonal, as the penalty is.
     variances, axes = np.linalg.eigh(gram)
-    turned = np.vstack([received @ axes, np.zeros(k)])
+    turned = _turned(inbox[VECTORS], axes)
     vectors, partner_sums = np.empty((2, len(n_ratings), k))
     for members, places in padded_groups(n_ratings):
         rows = np.where(places < 0, places, arrays["held_partners"][places])
@@ -163,7 +171,7 @@ def _solve_members(
     for hot, sums in zip(np.searchsorted(arrays["ids"], hot_ids), hot_sums, strict=True):
         # Ratings between two hot members are held at home like ordinary ones.
         held = arrays["held_partners"][ends[hot] - n_ratings[hot] : ends[hot]]
-        moments = (sums + _moments(received[held])).reshape(k + 1, k + 1)
+        moments = (sums + _moments(turned[held] @ axes.T)).reshape(k + 1, k + 1)
         partner_sums[hot], n_ratings[hot] = moments[k, :k], moments[k, k]
         lhs = gram + alpha * moments[:k, :k] + reg * n_ratings[hot] * np.eye(k)
         vectors[hot] = np.linalg.solve(lhs, (1 + alpha) * partner_sums[hot])

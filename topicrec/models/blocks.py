@@ -10,11 +10,13 @@ import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -77,9 +79,16 @@ def stack(parcels: Sequence[Parcel]) -> np.ndarray:
     return np.concatenate([parcel.values for parcel in parcels])
 
 
+def distinct_ids(parcels: Sequence[Parcel]) -> np.ndarray:
+    """The distinct ids of several parcels in rising order."""
+    # Each parcel is a sorted run, and a stable sort only has to merge those.
+    ids = np.sort(np.concatenate([parcel.ids for parcel in parcels]), kind="stable")
+    return ids[np.append(True, ids[1:] != ids[:-1])]
+
+
 def add_up(parcels: Sequence[Parcel]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids of several parcels in rising order, and the sum of the values of each."""
-    ids = np.unique(np.concatenate([parcel.ids for parcel in parcels]))
+    ids = distinct_ids(parcels)
     sums = np.zeros((len(ids), parcels[0].values.shape[1]))
     for parcel in parcels:
         sums[np.searchsorted(ids, parcel.ids)] += parcel.values
@@ -106,21 +115,44 @@ def _spare_worker_the_sweep() -> None:
         gc.freeze()
 
 
+def _buffers(column: pa.ChunkedArray) -> Iterator[memoryview]:
+    """The values of a binary column, without the copy that Arrow's scalars would make."""
+    bound = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    for chunk in filter(len, column.chunks):
+        _, offsets, data = chunk.buffers()
+        bounds = np.frombuffer(offsets, bound, chunk.offset + len(chunk) + 1)[chunk.offset :]
+        yield from (memoryview(data or b"")[start:end] for start, end in pairwise(bounds))
+
+
+def _binary(numbers: np.ndarray) -> pa.Array:
+    """A binary column whose one value is the memory of the numbers, without a copy."""
+    data = pa.py_buffer(np.ascontiguousarray(numbers))
+    bounds = pa.py_buffer(np.array([0, data.size], np.int32))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, bounds, data])
+
+
+def _arrays_of(stored: pa.Table) -> Arrays:
+    views = map(np.frombuffer, _buffers(stored["data"]), stored["dtype"].to_pylist())
+    aligned = (np.require(view, requirements="A") for view in views)
+    return dict(zip(stored["name"].to_pylist(), aligned, strict=True))
+
+
 def _inbox_of(table: pa.Table) -> Inbox:
     _spare_worker_the_sweep()
-    inbox, columns = defaultdict(list), (table[name].to_pylist() for name in Parcel._fields)
-    for parcel in sorted(map(_parcel_of, *columns), key=lambda parcel: parcel.sender):
+    labels = (table[name].to_pylist() for name in ("block", "sender", "kind"))
+    parcels = map(_parcel_of, *labels, _buffers(table["ids"]), _buffers(table["values"]))
+    inbox = defaultdict(list)
+    for parcel in sorted(parcels, key=lambda parcel: parcel.sender):
         inbox[parcel.kind].append(parcel)
     return inbox
 
 
 def _table_of(parcels: Iterable[Parcel]) -> pa.Table:
-    if not (columns := list(zip(*parcels, strict=True))):
-        return _PARCEL_ROWS.empty_table()
-    *labels, ids, values = columns
-    ids = [np.asarray(own, np.int64).tobytes() for own in ids]
-    values = [np.asarray(own, np.float64).tobytes() for own in values]
-    return pa.table([*labels, ids, values], schema=_PARCEL_ROWS)
+    rows = []
+    for block, sender, kind, ids, values in parcels:
+        contents = _binary(np.asarray(ids, np.int64)), _binary(np.asarray(values, np.float64))
+        rows.append(pa.record_batch([[block], [sender], [kind], *contents], schema=_PARCEL_ROWS))
+    return pa.Table.from_batches(rows) if rows else _PARCEL_ROWS.empty_table()
 
 
 def sum_parcels(parcels: DataFrame, kind: str) -> list[list[float]]:
@@ -135,17 +167,32 @@ def write_packed(rows: DataFrame, path: str) -> None:
         rows.write.option("parquet.enable.dictionary", "false").parquet(path)
 
 
+def _compact(batch: pa.RecordBatch) -> pa.Table:
+    """A copy of the rows, with each integer column in the smallest type that holds it."""
+    columns = []
+    for column in batch.columns:
+        if pa.types.is_integer(column.type):
+            low, high = (bound or 0 for bound in pc.min_max(column).as_py().values())
+            column = column.cast(pa.from_numpy_dtype(np.min_scalar_type(min(low, -1 - high))))
+        # A column that shared the batch's memory would keep all of it alive.
+        columns.append(pa.concat_arrays([column]))
+    return pa.table(columns, batch.schema.names)
+
+
 def write_blocks(
     entries: DataFrame, pack: Callable[[pa.Table], Arrays], partitions: int, path: str
 ) -> None:
     """Turn the entries of each ``block`` into named flat arrays with ``pack``, and store them."""
 
-    def pack_block(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        rows = [
-            {"block": key[0].as_py(), "name": name, "dtype": data.dtype.str, "data": data.tobytes()}
-            for name, data in pack(table).items()
-        ]
-        return pa.Table.from_pylist(rows, _ARRAY_ROWS)
+    def pack_block(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        arrays = pack(pa.concat_tables(map(_compact, batches), promote_options="permissive"))
+        pa.default_memory_pool().release_unused()
+        # With the widest types first, every array is aligned when they are read back to back.
+        for name, data in sorted(arrays.items(), key=lambda named: -named[1].itemsize):
+            labels = [key[0].as_py()], [name], [data.dtype.str]
+            yield pa.record_batch([*labels, _binary(data)], schema=_ARRAY_ROWS)
 
     grouped = entries.repartitionById(partitions, "block").groupBy("block")
     write_packed(grouped.applyInArrow(pack_block, ARRAYS), path)
@@ -165,8 +212,7 @@ class Blocks:
         """Call ``work`` with each block's number, arrays and inbox; return what it sends on."""
 
         def run(key: tuple[pa.Scalar], stored: pa.Table, received: pa.Table) -> pa.Table:
-            arrays = {r["name"]: np.frombuffer(r["data"], r["dtype"]) for r in stored.to_pylist()}
-            return _table_of(work(key[0].as_py(), arrays, _inbox_of(received)))
+            return _table_of(work(key[0].as_py(), _arrays_of(stored), _inbox_of(received)))
 
         if parcels is None:
             parcels = self._arrays.sparkSession.createDataFrame(_PARCEL_ROWS.empty_table())
