@@ -1,3 +1,4 @@
+import json
 import random
 import time
 from dataclasses import replace
@@ -188,3 +189,11 @@ def test_a_saved_iteration_holds_each_vector_once(spark, tmp_path):
     (state,) = tmp_path.glob("iteration-1.*/parcels")
     kinds = {row.kind for row in spark.read.parquet(str(state)).collect()}
     assert kinds == {"user", "item", "gram", "loss"}
+
+
+def test_short_vectors_are_fitted_in_fewer_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(block_als, "BLOCK_RATINGS", 10)
+    ratings = frame(spark, MODEL_PAIRS, [(0, n, n % 40) for n in range(120)])
+    block_als.fit_in_blocks(ratings, replace(SETTINGS, n_factors=10, iterations=1), str(tmp_path))
+    (layout,) = tmp_path.glob("blocks.*/layout.json")
+    assert json.loads(layout.read_text())["partitions"] == 4

@@ -44,12 +44,21 @@ class BlockFit:
     losses: DataFrame
 
 
+def ratings_per_block(n_factors: int) -> int:
+    """How many ratings take the memory that ``BLOCK_RATINGS`` do with 30 factors.
+
+    A vector is sent once to each block that needs it, so fewer blocks shuffle less. Below ten
+    factors the ratings themselves outweigh the vectors.
+    """
+    return BLOCK_RATINGS * 30 // max(n_factors, 10)
+
+
 def fit_in_blocks(
     ratings: DataFrame,
     settings: FactorSettings,
     progress_path: str | None = None,
     save_every: int = 5,
-    block_limit: int = BLOCK_RATINGS,
+    block_limit: int | None = None,
 ) -> BlockFit:
     """Fit a model for each ``model_id``; the result does not depend on the cluster's size.
 
@@ -61,6 +70,7 @@ def fit_in_blocks(
     identity = {**asdict(settings), "iterations": None, "ratings": models}
     progress = open_progress(spark, progress_path, identity)
     sizes = {model: size for model, size, _ in models}
+    block_limit = block_limit or ratings_per_block(settings.n_factors)
     folder = progress.write_once("blocks", partial(_write_sides, ratings, sizes, block_limit))
     # An iteration sends at most two vectors of doubles per rating.
     iteration_bytes = 16 * settings.n_factors * max(1, sum(sizes.values()))
