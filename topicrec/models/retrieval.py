@@ -9,7 +9,7 @@ Users and items have model_id, their id and ``factors``.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from math import ceil
 
@@ -23,7 +23,7 @@ from topicrec.functions.hashing import bucket
 from topicrec.models.arrays import matrix_of
 from topicrec.operators.joins import skew_join
 from topicrec.operators.ranking import best_items
-from topicrec.session import task_slots
+from topicrec.session import releasing_shuffles, task_slots
 from topicrec.sources.scratch import materialize
 
 # Later shelves are four times as large, since sending a user to one costs as much as searching it.
@@ -31,6 +31,8 @@ FIRST_SHELF_ITEMS = 2048
 USERS_PER_BATCH = 4096
 # A tile is one batch of users at one shelf.
 TILES_PER_TASK = 32
+# The tiles that are shuffled at a time for each task slot: 400 MB at most with 30 factors.
+TILES_PER_SLOT = 128
 # This many scores fit the processor's cache.
 _SCORES_AT_ONCE = 131_072
 
@@ -173,17 +175,22 @@ def search_shelves(
 ) -> DataFrame:
     """For each visit of a user to a ``shelf``, the ``best`` items there that reach ``to_beat``.
 
-    A shelf's visitors are cut into batches that each get a copy of it.
+    A shelf's visitors are cut into batches that each get a copy of it. A large search runs in
+    waves of tiles, and frees the shuffle files of each before the next.
     """
     n_batches = F.ceil(F.count("*") / USERS_PER_BATCH).cast("int").alias("n_batches")
     crowds = materialize(visits.groupBy(*_SHELF).agg(n_batches), "crowds")
+    spark, n_tiles = visits.sparkSession, crowds.agg(F.sum("n_batches")).first()[0] or 0
+    n_waves = max(1, ceil(n_tiles / (TILES_PER_SLOT * task_slots(spark))))
+    n_tasks = max(task_slots(spark), ceil(n_tiles / n_waves / TILES_PER_TASK))
     if exclude is not None:
         excluded = (
             skew_join(exclude, shelves.select(*_SHELF, "item_id"), ["model_id", "item_id"])
             .groupBy(*_SHELF, "user_id")
             .agg(F.collect_set("item_id").alias("excluded"))
         )
-        visits = visits.join(excluded, [*_SHELF, "user_id"], "left")
+        if n_waves > 1:
+            excluded = materialize(excluded, "excluded")
 
     tile = [*_SHELF, "batch"]
     own_batch = bucket(F.col("n_batches"), "user_id").alias("batch")
@@ -194,10 +201,22 @@ def search_shelves(
         .select(*_SHELF, every_batch, "item_id", "factors")
         .toDF(*tile, "item_id", "factors")
     )
-    n_tiles = crowds.agg(F.sum("n_batches")).first()[0] or 0
-    n_tasks = max(task_slots(visits.sparkSession), ceil(n_tiles / TILES_PER_TASK))
-    batches, stock = (rows.repartition(n_tasks, *tile).groupBy(*tile) for rows in (users, copies))
-    return batches.cogroup(stock).applyInArrow(partial(_search_shelf, n), _FINDS)
+    wave_of_tile = bucket(n_waves, *(F.col(name).cast("bigint") for name in tile))
+
+    def search(wave: int) -> DataFrame:
+        visitors, items = (rows.where(wave_of_tile == wave) for rows in (users, copies))
+        if exclude is not None:
+            visitors = visitors.join(excluded, [*_SHELF, "user_id"], "left")
+        batches, stock = (
+            rows.repartition(n_tasks, *tile).groupBy(*tile) for rows in (visitors, items)
+        )
+        return batches.cogroup(stock).applyInArrow(partial(_search_shelf, n), _FINDS)
+
+    if n_waves == 1:
+        return search(0)
+    with releasing_shuffles(spark):
+        finds = [materialize(search(wave), "finds") for wave in range(n_waves)]
+    return reduce(DataFrame.union, finds)
 
 
 def _search_shelf(n: int, users: pa.Table, items: pa.Table) -> pa.Table:
