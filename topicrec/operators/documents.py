@@ -4,6 +4,7 @@ A document is kept as one row per user and term, so even the largest buyer is sp
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 from topicrec.functions.hashing import bucket
 from topicrec.operators.joins import fits_a_broadcast, skew_join, spread
 from topicrec.operators.ranking import number_rows
+from topicrec.session import task_slots
 from topicrec.sources.scratch import materialize
 
 TERMS_PER_PIECE = 128
+# A task sums about this many terms of rated items, which it can do without spilling.
+TERMS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -75,23 +79,42 @@ def count_per_user(ratings: DataFrame, item_terms: DataFrame, term: str = "term_
     Stored item terms that are small enough are broadcast to ratings that were dealt out evenly.
     Larger ones are joined by a shuffle, and then the ratings need no other.
     """
-    pairs, terms = ratings.select("user_id", "item_id"), item_terms.select("item_id", term, "n")
+    return _documents(ratings, item_terms, term)[0]
+
+
+def _documents(ratings: DataFrame, item_terms: DataFrame, term: str) -> tuple[DataFrame, int]:
+    """The documents, and the number of tasks that their size calls for.
+
+    A user's items meet their terms in different tasks, so summing before the shuffle would fill
+    the memory and save next to nothing. After it, a user's terms lie in one task, unless the user
+    is heavy. There are at most four heavy users for each task, and only their ids are collected.
+    """
+    pairs = materialize(ratings.select("user_id", "item_id"), "ratings")
+    terms = item_terms.select("item_id", term, "n")
+    lengths = materialize(terms.groupBy("item_id").agg(F.count("*").alias("length")), "lengths")
+    loads = skew_join(pairs, lengths, "item_id").groupBy("user_id").agg(F.sum("length").alias("n"))
+    heavy_user = F.when(F.col("n") > TERMS_PER_TASK / 4, F.col("user_id"))
+    total, heavy_users = loads.agg(F.sum("n"), F.collect_list(heavy_user)).first()
+    n_tasks = max(task_slots(ratings.sparkSession), ceil((total or 0) / TERMS_PER_TASK))
+
     if fits_a_broadcast(terms):
         bought = spread(pairs, *pairs.columns).join(F.broadcast(terms), "item_id")
     else:
-        bought = _join_in_pieces(pairs, terms, term)
-    return bought.groupBy("user_id", term).agg(F.sum("n").alias("n"))
+        bought = _join_in_pieces(pairs, terms, lengths, term)
+    lane = F.when(F.col("user_id").isin(heavy_users), bucket(n_tasks, term)).otherwise(0)
+    dealt = bought.select("user_id", lane.alias("lane"), term, "n")
+    together = dealt.repartition(n_tasks, "user_id", "lane").groupBy("user_id", "lane", term)
+    return together.agg(F.sum("n").alias("n")).drop("lane"), n_tasks
 
 
-def _join_in_pieces(pairs: DataFrame, item_terms: DataFrame, term: str) -> DataFrame:
+def _join_in_pieces(
+    pairs: DataFrame, item_terms: DataFrame, lengths: DataFrame, term: str
+) -> DataFrame:
     """Join so that no input row has many more matches than ``TERMS_PER_PIECE``.
 
     Spark judges a join's skew by its input, and would miss a popular book with a very long text.
     """
-    n_pieces = F.col("n_pieces")
-    lengths = item_terms.groupBy("item_id").agg(
-        F.ceil(F.count("*") / TERMS_PER_PIECE).cast("int").alias("n_pieces")
-    )
+    n_pieces = F.ceil(F.col("length") / TERMS_PER_PIECE).cast("int")
     pieces = item_terms.join(lengths, "item_id").select(
         "item_id", bucket(n_pieces, term).alias("piece"), term, "n"
     )
