@@ -134,10 +134,12 @@ def sparse_vectors(ratings: DataFrame, corpus: Corpus) -> DataFrame:
 
     This is an export format for other modelling tools; a row holds at most the vocabulary.
     """
-    documents = count_per_user(ratings, corpus.item_terms)
-    collected = documents.groupBy("user_id").agg(_sorted_counts().alias("entries"))
+    documents, n_tasks = _documents(ratings, corpus.item_terms, "term_id")
+    per_user = documents.repartition(n_tasks, "user_id").groupBy("user_id")
+    collected = per_user.agg(_sorted_counts().alias("entries"))
     users = ratings.select("user_id").distinct()
-    return users.join(collected, "user_id", "left").select(
+    # Spark cannot tell how long the vectors are, and must not broadcast them.
+    return users.join(collected.hint("merge"), "user_id", "left").select(
         "user_id",
         F.lit(corpus.vocabulary.count()).alias("size"),
         F.coalesce("entries.term_id", F.array()).alias("indices"),
