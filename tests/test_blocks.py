@@ -1,8 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from topicrec.models import blocks
+from topicrec.models import blocks, em_steps
 
 
 @pytest.fixture(autouse=True)
@@ -22,3 +24,18 @@ def test_compacted_entries_keep_their_values():
     compact = blocks._compact(pa.record_batch(columns))
     assert compact.to_pydict() == columns
     assert [kind.bit_width for kind in compact.schema.types] == [8, 16, 64, 32]
+
+
+def test_a_topic_iteration_takes_few_bytes_per_count():
+    users, terms = np.divmod(np.arange(500_000), 500)
+    zeros = dict.fromkeys(["user_pool", "term_pool"], np.zeros_like(users))
+    entries = {"user_id": users, "term_id": terms, "n": 1 + terms % 3, "first_topic": users % 4}
+    arrays = em_steps.pack(pa.table(entries | zeros))
+    inbox = blocks._inbox_of(blocks._table_of(em_steps.start(0, arrays, {}, n_topics=4)))
+    settings = {"doc_prior": 2, "topic_prior": 1.1, "vocab_size": 500}
+    tracemalloc.start()
+    *_, total = em_steps.reassign(0, arrays, inbox, iteration=1, measure=True, **settings)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.isclose(total.values.sum(), entries["n"].sum())
+    assert peak < 14 * len(users)
