@@ -67,14 +67,15 @@ def top_items(
         only_shelf = items.select("*", on_first_shelf)
         return _as_ranked_rows(search_shelves(first_visits, only_shelf, exclude, n))
 
-    user_length, item_length = _lengths(items, n_factors)
-    shelves, bands = _shelve(items.withColumn("length", item_length), shelf_size)
-    first = materialize(search_shelves(first_visits, shelves, exclude, n), "finds")
-    to_beat = F.coalesce(F.get("best", n - 1)["score"] + tolerance, "to_beat")
-    hurdles = first_visits.join(first, _USER, "left").select(
-        *_USER, "factors", to_beat.alias("to_beat"), user_length.alias("length")
-    )
-    visits = _further_visits(hurdles, bands)
+    with releasing_shuffles(users.sparkSession):
+        user_length, item_length = _lengths(items, n_factors)
+        shelves, bands = _shelve(items.withColumn("length", item_length), shelf_size)
+        first = materialize(search_shelves(first_visits, shelves, exclude, n), "finds")
+        to_beat = F.coalesce(F.get("best", n - 1)["score"] + tolerance, "to_beat")
+        hurdles = first_visits.join(first, _USER, "left").select(
+            *_USER, "factors", to_beat.alias("to_beat"), user_length.alias("length")
+        )
+        visits = _further_visits(hurdles, bands)
     if visits.isEmpty():
         return _as_ranked_rows(first)
     return merge_finds(first.union(search_shelves(visits, shelves, exclude, n)), n)
@@ -206,7 +207,9 @@ def search_shelves(
     def search(wave: int) -> DataFrame:
         visitors, items = (rows.where(wave_of_tile == wave) for rows in (users, copies))
         if exclude is not None:
-            visitors = visitors.join(excluded, [*_SHELF, "user_id"], "left")
+            # These travel with the items, since joining them to the visits would move every vector.
+            bans = excluded.join(visitors.select(*tile, "user_id"), [*_SHELF, "user_id"])
+            items = items.unionByName(bans, allowMissingColumns=True)
         batches, stock = (
             rows.repartition(n_tasks, *tile).groupBy(*tile) for rows in (visitors, items)
         )
@@ -221,6 +224,10 @@ def search_shelves(
 
 def _search_shelf(n: int, users: pa.Table, items: pa.Table) -> pa.Table:
     """Each user's ``n`` best contenders on one shelf, best first; no row for a user without any."""
+    if len(users) and "excluded" in items.column_names:
+        places = pc.index_in(users["user_id"], items["user_id"])
+        users = users.append_column("excluded", items["excluded"].take(places))
+        items = items.filter(items["item_id"].is_valid())
     if not (len(users) and len(items)):
         return pa.table({})
     batches = _contenders(users, items.sort_by("item_id"), min(n, len(items)))
