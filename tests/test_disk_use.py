@@ -1,5 +1,6 @@
 """Jobs free their scratch tables and shuffle files as they go."""
 
+import threading
 import time
 from contextlib import contextmanager
 
@@ -7,12 +8,15 @@ import pytest
 
 from tests.helpers import frame, shuffle_files
 from topicrec.models.factors import fit_factors
+from topicrec.models.hybrid import fit_hybrid
 from topicrec.operators.dictionaries import Dictionaries
+from topicrec.operators.documents import Corpus
 from topicrec.plans import evaluate
-from topicrec.settings import FactorSettings
+from topicrec.settings import FactorSettings, HybridSettings, TopicSettings
 from topicrec.sources import scratch
 
 FACTORS = FactorSettings(n_factors=2, iterations=1, reg=0.05, alpha=0.5)
+HYBRID = HybridSettings(TopicSettings(n_topics=3, iterations=1), FACTORS)
 PAIRS = sorted({(user, user * step % 31) for user in range(1, 31) for step in range(1, 7)})
 
 
@@ -32,6 +36,13 @@ def dictionaries(spark):
     return Dictionaries(users, users.selectExpr("uid AS item_id", "string(uid) AS title"))
 
 
+@pytest.fixture
+def corpus(spark):
+    vocabulary = frame(spark, "term string, term_id int", [(f"t{n}", n) for n in range(7)])
+    item_terms = [(item, item % 7, 2) for item in range(31)]
+    return Corpus(vocabulary, frame(spark, "item_id bigint, term_id int, n bigint", item_terms))
+
+
 @pytest.fixture
 def leaving_only(spark, monkeypatch, tmp_path):
     """Checks which scratch tables a block leaves, and that only its ``caches`` leave a shuffle."""
@@ -64,3 +75,25 @@ def test_an_evaluation_leaves_only_its_report(purchases, dictionaries, tmp_path,
     with leaving_only(caches=2):
         report = evaluate.evaluate(purchases, dictionaries, f"{tmp_path}/result", FACTORS)
     assert report.n_train + report.n_test == len(PAIRS)
+
+
+def test_large_recommenders_are_compared_one_after_the_other(
+    ratings, corpus, monkeypatch, leaving_only
+):
+    hybrid_is_done = threading.Event()
+
+    def fit_first(*given):
+        with leaving_only(caches=3):
+            model = fit_hybrid(*given)
+        hybrid_is_done.set()
+        return model
+
+    def fit_second(*given):
+        assert hybrid_is_done.is_set()
+        return fit_factors(*given)
+
+    monkeypatch.setattr(evaluate, "models_at_once", lambda spark, n_ratings: 1)
+    monkeypatch.setattr(evaluate, "fit_hybrid", fit_first)
+    monkeypatch.setattr(evaluate, "fit_factors", fit_second)
+    first, second = evaluate.compare_recommenders(ratings, corpus, HYBRID, FACTORS).collect()
+    assert first.n_held_out == second.n_held_out > 0
