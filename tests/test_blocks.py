@@ -39,3 +39,9 @@ def test_a_topic_iteration_takes_few_bytes_per_count():
     tracemalloc.stop()
     assert np.isclose(total.values.sum(), entries["n"].sum())
     assert peak < 14 * len(users)
+
+
+@pytest.mark.parametrize(("millions", "n_blocks"), [(12, 12), (13, 12), (16, 24), (73, 60)])
+def test_large_matrices_are_cut_into_whole_waves_of_tasks(monkeypatch, millions, n_blocks):
+    monkeypatch.setattr(blocks, "task_slots", lambda spark: 12)
+    assert blocks.plan_cut(None, millions * 10**6, limit=10**6).n_blocks == n_blocks
