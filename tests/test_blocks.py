@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from topicrec.models import blocks, em_steps
+from topicrec.models import als_steps, blocks, em_steps
 
 
 @pytest.fixture(autouse=True)
@@ -45,3 +45,19 @@ def test_a_topic_iteration_takes_few_bytes_per_count():
 def test_large_matrices_are_cut_into_whole_waves_of_tasks(monkeypatch, millions, n_blocks):
     monkeypatch.setattr(blocks, "task_slots", lambda spark: 12)
     assert blocks.plan_cut(None, millions * 10**6, limit=10**6).n_blocks == n_blocks
+
+
+def ratings_block(ids, partners, partner_blocks):
+    columns = {"id": ids, "partner": partners, "partner_block": partner_blocks}
+    return als_steps.pack(pa.table(columns | {"sum_for_partner": [False] * len(ids)}))
+
+
+def test_received_vectors_are_used_in_the_order_of_their_arrival():
+    arrays = ratings_block([1, 1, 2, 2], [10, 30, 20, 30], [1, 0, 1, 0])
+    received = [
+        *als_steps._share(0, ratings_block([30, 30], [1, 2], [0, 0]), np.array([[30.0]])),
+        *als_steps._share(1, ratings_block([10, 20], [1, 2], [0, 0]), np.array([[10.0], [20.0]])),
+    ]
+    vectors = als_steps._turned(received, np.eye(1))[:, 0]
+    assert vectors.tolist() == [30, 10, 20, 0]
+    assert vectors[arrays["held_partners"]].tolist() == [10, 30, 20, 30]
