@@ -7,11 +7,12 @@ from contextlib import contextmanager
 import pytest
 
 from tests.helpers import frame, shuffle_files
+from topicrec.models import block_em
 from topicrec.models.factors import fit_factors
 from topicrec.models.hybrid import fit_hybrid
 from topicrec.operators.dictionaries import Dictionaries
 from topicrec.operators.documents import Corpus
-from topicrec.plans import evaluate
+from topicrec.plans import evaluate, topic_sweep
 from topicrec.settings import FactorSettings, HybridSettings, TopicSettings
 from topicrec.sources import scratch
 
@@ -97,3 +98,22 @@ def test_large_recommenders_are_compared_one_after_the_other(
     monkeypatch.setattr(evaluate, "fit_factors", fit_second)
     first, second = evaluate.compare_recommenders(ratings, corpus, HYBRID, FACTORS).collect()
     assert first.n_held_out == second.n_held_out > 0
+
+
+def test_a_large_sweep_keeps_the_blocks_of_one_fit_at_a_time(
+    ratings, corpus, tmp_path, monkeypatch, leaving_only
+):
+    fit, blocks_on_disk = topic_sweep.fit_topics, []
+
+    def noting_the_blocks(*given):
+        model = fit(*given)
+        blocks_on_disk.append(len(list(tmp_path.glob("scratch/**/layout.json"))))
+        return model
+
+    monkeypatch.setattr(block_em, "BLOCK_COUNTS", 1)
+    monkeypatch.setattr(topic_sweep, "fit_topics", noting_the_blocks)
+    counts = ratings.selectExpr("user_id", "int(item_id % 7) AS term_id", "1L AS n").distinct()
+    candidates = [TopicSettings(2, 1), TopicSettings(3, 1)]
+    with leaving_only(caches=2):
+        topic_sweep.sweep_topics(counts, corpus.vocabulary, candidates, f"{tmp_path}/models")
+    assert blocks_on_disk == [1, 1]
