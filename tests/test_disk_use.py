@@ -134,3 +134,18 @@ def test_large_categories_run_one_after_the_other(purchases, tmp_path, monkeypat
     paths = f"{tmp_path}/models", f"{tmp_path}/results"
     lists = recommend.recommend_per_category(log, None, None, *paths, categories=["0", "1"])
     assert lists.count() == len(PAIRS)
+
+
+def test_recommending_and_refreshing_leave_only_their_results(
+    spark, purchases, dictionaries, corpus, tmp_path, leaving_only
+):
+    paths = f"{tmp_path}/model", f"{tmp_path}/result"
+    with leaving_only(caches=3):
+        recommend.recommend(purchases, dictionaries, corpus, *paths, HYBRID)
+    # This purchase is made up for the test.
+    line = "1,1,30,,novels,1,100,2024-01-31 09:05:00"
+    lines = frame(spark, "line_id bigint, file_name string, line string", [(1, "a.csv", line)])
+    # Inference caches one table; placing users and refitting clusters cache two each.
+    with leaving_only(caches=5):
+        lists = recommend.refresh(lines, dictionaries, *paths, f"{tmp_path}/set-aside", ["novels"])
+    assert {row.uid for row in lists.collect() if row.refreshed} == {"1"}
