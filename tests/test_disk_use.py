@@ -149,3 +149,10 @@ def test_recommending_and_refreshing_leave_only_their_results(
     with leaving_only(caches=5):
         lists = recommend.refresh(lines, dictionaries, *paths, f"{tmp_path}/set-aside", ["novels"])
     assert {row.uid for row in lists.collect() if row.refreshed} == {"1"}
+
+
+def test_placing_new_users_drops_its_blocks_and_shuffles(ratings, leaving_only):
+    model = fit_factors(ratings, FACTORS)
+    with leaving_only("ratings", "user-vectors", caches=2):
+        placed = model.for_users(ratings.selectExpr("-user_id AS user_id", "item_id"))
+    assert placed.users.where("user_id < 0").count() == 30

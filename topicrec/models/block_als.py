@@ -21,10 +21,10 @@ from topicrec.models import als_steps
 from topicrec.models.als_steps import ITEM, USER
 from topicrec.models.blocks import Blocks, cached_blocks, plan_cut, write_blocks
 from topicrec.models.progress import fingerprint, iterate, open_progress
-from topicrec.session import run_together, task_slots
+from topicrec.session import releasing_shuffles, run_together, task_slots
 from topicrec.settings import FactorSettings
 from topicrec.sources import files
-from topicrec.sources.scratch import materialize, scratch_path
+from topicrec.sources.scratch import scratch_path, scratch_scope, store
 
 # A block receives at most one vector per rating: 240 MB with 30 factors.
 BLOCK_RATINGS = 1_000_000
@@ -111,11 +111,13 @@ def solve_users(
     spark = ratings.sparkSession
     # Unrated items take up room too: they enter the Gram matrix.
     entries = ratings.select("model_id").unionByName(items.select("model_id"))
-    folder = scratch_path(spark, "blocks")
-    _write_sides(ratings, dict(_per_model(entries, F.count("*"))), block_limit, folder)
-    with _open_solver(spark, folder, settings) as solver:
-        solved = solver.solve(USER, solver.announce(items), iteration=1, keep=True)
-        return materialize(solver.vectors(solved), "user-vectors")
+    path = scratch_path(spark, "user-vectors")
+    with scratch_scope(spark), releasing_shuffles(spark):
+        folder = scratch_path(spark, "blocks")
+        _write_sides(ratings, dict(_per_model(entries, F.count("*"))), block_limit, folder)
+        with _open_solver(spark, folder, settings) as solver:
+            solved = solver.solve(USER, solver.announce(items), iteration=1, keep=True)
+            return store(solver.vectors(solved), path)
 
 
 def _ratings_per_member(ratings: DataFrame) -> DataFrame:

@@ -100,7 +100,8 @@ class FactorModel:
         pairs = _with_model_id(ratings, self.by)
         known = skew_join(pairs, self.items, ["model_id", "item_id"], "left_semi")
         items = self._side(ITEM)
-        users = solve_users(materialize(known, "ratings"), items, self.settings)
+        with releasing_shuffles(ratings.sparkSession):
+            users = solve_users(materialize(known, "ratings"), items, self.settings)
         return replace(self, vectors=users.unionByName(items))
 
     def for_known_users(self, users: DataFrame) -> "FactorModel":
