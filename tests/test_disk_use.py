@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.helpers import frame, shuffle_files
+from tests.helpers import frame, shuffle_files, write_file
 from topicrec.models import block_als, block_em
 from topicrec.models.factors import fit_factors
 from topicrec.models.hybrid import fit_hybrid
@@ -15,10 +15,14 @@ from topicrec.operators.documents import Corpus
 from topicrec.plans import evaluate, recommend, topic_sweep
 from topicrec.settings import FactorSettings, HybridSettings, TopicSettings
 from topicrec.sources import scratch
+from topicrec.streaming.scoring import ScoreStream
 
 FACTORS = FactorSettings(n_factors=2, iterations=1, reg=0.05, alpha=0.5)
 HYBRID = HybridSettings(TopicSettings(n_topics=3, iterations=1), FACTORS)
 PAIRS = sorted({(user, user * step % 31) for user in range(1, 31) for step in range(1, 7)})
+LINES = "line_id bigint, file_name string, line string"
+# This purchase is made up for the tests.
+DELIVERY = [(1, "a.csv", "1,1,30,,novels,1,100,2024-01-31 09:05:00")]
 
 
 @pytest.fixture
@@ -142,9 +146,7 @@ def test_recommending_and_refreshing_leave_only_their_results(
     paths = f"{tmp_path}/model", f"{tmp_path}/result"
     with leaving_only(caches=3):
         recommend.recommend(purchases, dictionaries, corpus, *paths, HYBRID)
-    # This purchase is made up for the test.
-    line = "1,1,30,,novels,1,100,2024-01-31 09:05:00"
-    lines = frame(spark, "line_id bigint, file_name string, line string", [(1, "a.csv", line)])
+    lines = frame(spark, LINES, DELIVERY)
     # Inference caches one table; placing users and refitting clusters cache two each.
     with leaving_only(caches=5):
         lists = recommend.refresh(lines, dictionaries, *paths, f"{tmp_path}/set-aside", ["novels"])
@@ -156,3 +158,14 @@ def test_placing_new_users_drops_its_blocks_and_shuffles(ratings, leaving_only):
     with leaving_only("ratings", "user-vectors", caches=2):
         placed = model.for_users(ratings.selectExpr("-user_id AS user_id", "item_id"))
     assert placed.users.where("user_id < 0").count() == 30
+
+
+def test_a_stream_frees_the_shuffles_of_each_batch(
+    spark, ratings, dictionaries, tmp_path, leaving_only
+):
+    write_file(f"{tmp_path}/lines/first.parquet", LINES, DELIVERY)
+    model = fit_factors(ratings, FACTORS)
+    job = ScoreStream(spark, f"{tmp_path}/job", dictionaries, model, ratings, ["novels"])
+    with leaving_only():
+        scores = job.catch_up(spark.readStream.schema(LINES).parquet(f"{tmp_path}/lines"))
+    assert [(row.user_id, row.item_id) for row in scores.collect()] == [(1, 30)]

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topicrec.session import releasing_shuffles
 from topicrec.sources.scratch import scratch_scope
 
 
@@ -55,7 +56,12 @@ class BatchwiseJob(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def write(rows: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
+            # A batch belongs to the stream's own session, which has settings of its own.
+            with (
+                scratch_scope(self.spark),
+                releasing_shuffles(self.spark),
+                releasing_shuffles(rows.sparkSession),
+            ):
                 self._write_batch(rows, batch_id)
 
         return self._before_batches(stream).writeStream.foreachBatch(write)
