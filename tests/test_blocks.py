@@ -61,3 +61,9 @@ def test_received_vectors_are_used_in_the_order_of_their_arrival():
     vectors = als_steps._turned(received, np.eye(1))[:, 0]
     assert vectors.tolist() == [30, 10, 20, 0]
     assert vectors[arrays["held_partners"]].tolist() == [10, 30, 20, 30]
+
+
+def test_vectors_travel_without_their_ids():
+    arrays, vectors = ratings_block(range(100), [7] * 100, [3] * 100), np.ones((100, 10))
+    (parcel,) = als_steps._share(0, arrays, vectors)
+    assert parcel.block == 3 and parcel.ids.nbytes + parcel.values.nbytes == vectors.nbytes + 8

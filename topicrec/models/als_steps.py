@@ -78,8 +78,10 @@ def _moments(vectors: np.ndarray) -> np.ndarray:
 
 def _share(block: int, arrays: Arrays, vectors: np.ndarray) -> Iterator[Parcel]:
     """Send the members' vectors, or for hot partners their moments, to the partners' homes."""
-    ids, routed = arrays["ids"], arrays["route_members"]
-    yield from address(arrays["route_blocks"], block, VECTORS, ids[routed], vectors[routed])
+    routed = arrays["route_members"]
+    for parcel in address(arrays["route_blocks"], block, VECTORS, routed, vectors[routed]):
+        # The receiver knows whose vectors come in which order, so they go as one row without ids.
+        yield parcel._replace(ids=np.array([0]), values=parcel.values.reshape(1, -1))
     per_partner = np.split(arrays["summed_members"], arrays["hot_starts"])[1:]
     sums = np.array([_moments(vectors[members]) for members in per_partner])
     yield from address(arrays["hot_blocks"], block, MOMENTS, arrays["hot_ids"], sums)
@@ -148,10 +150,11 @@ def _solve_batch(partners: np.ndarray, diagonals: np.ndarray, alpha: float) -> n
 
 def _turned(parcels: list[Parcel], axes: np.ndarray) -> np.ndarray:
     """The received vectors along the axes, as they arrived, and a last one of zeros."""
-    turned, end = np.zeros((sum(len(parcel.ids) for parcel in parcels) + 1, len(axes))), 0
-    for parcel in parcels:
-        start, end = end, end + len(parcel.ids)
-        np.matmul(parcel.values, axes, out=turned[start:end])
+    received = [parcel.values.reshape(-1, len(axes)) for parcel in parcels]
+    turned, end = np.zeros((sum(map(len, received)) + 1, len(axes))), 0
+    for vectors in received:
+        start, end = end, end + len(vectors)
+        np.matmul(vectors, axes, out=turned[start:end])
     return turned
 
 
