@@ -5,9 +5,10 @@ import time
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, shuffle_files, write_file
-from topicrec.models import block_als, block_em
+from topicrec.models import block_als, block_em, blocks
 from topicrec.models.factors import fit_factors
 from topicrec.models.hybrid import fit_hybrid
 from topicrec.operators.dictionaries import Dictionaries
@@ -169,3 +170,13 @@ def test_a_stream_frees_the_shuffles_of_each_batch(
     with leaving_only():
         scores = job.catch_up(spark.readStream.schema(LINES).parquet(f"{tmp_path}/lines"))
     assert [(row.user_id, row.item_id) for row in scores.collect()] == [(1, 30)]
+
+
+def test_only_the_counts_are_shuffled_into_a_topic_fits_blocks(
+    ratings, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(blocks, "write_packed", lambda rows, path: rows.explain("formatted"))
+    counts = ratings.selectExpr("user_id", "item_id AS term_id", "1L AS n")
+    block_em._Documents.measure(counts, 1000).write(F.col("term_id") % 2, 31, str(tmp_path))
+    (shuffle,) = (step for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step)
+    assert "Input [4]" in shuffle
