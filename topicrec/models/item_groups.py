@@ -43,7 +43,7 @@ def approximate_top_items(users: DataFrame, items: DataFrame, n: int, recall: fl
     trial = materialize(_sample(users, "user_id", TRIAL_USERS), "trial-users")
     best = top_items(trial, items, groups.centres.shape[1], n)
     needs = best.join(groups.items.select("item_id", "group"), "item_id").join(trial, "user_id")
-    place = F.array_position(groups.promising(F.lit(-np.inf)), F.col("group")).alias("place")
+    place = groups.place_of(F.col("group")).alias("place")
     n_visits = ceil(needs.select(place).agg(F.percentile("place", recall)).first()[0])
     # No group is empty, so n visits fill a list.
     return merge_finds(groups.search(users, n, end=max(n_visits, n)), n)
@@ -112,11 +112,9 @@ class _Groups:
         user_axes, centres, radii = self.user_axes, self.centres, self.radii
 
         def choose(vectors: np.ndarray, hurdles: np.ndarray) -> pa.Array:
-            points = vectors @ user_axes
-            middles, reach = points @ centres.T, np.outer(np.linalg.norm(points, axis=1), radii)
-            # A group's best item seldom lies straight in the user's direction.
-            order = np.argsort(-(middles + reach / 3), axis=1, kind="stable")[:, start:end]
-            highest = np.take_along_axis(middles + reach, order, axis=1)
+            order, highest = _by_promise(vectors @ user_axes, centres, radii)
+            order = order[:, start:end]
+            highest = np.take_along_axis(highest, order, axis=1)
             hopeful = highest + 1e-6 * (1 + np.abs(highest)) >= hurdles[:, None]
             bounds = np.append(0, np.cumsum(hopeful.sum(axis=1)))
             return pa.ListArray.from_arrays(bounds.astype(np.int32), order[hopeful])
@@ -128,6 +126,21 @@ class _Groups:
 
         return groups("factors", to_beat)
 
+    def place_of(self, group: Column) -> Column:
+        """The place of one group among a user's groups by falling promise, counted from 1."""
+        user_axes, centres, radii = self.user_axes, self.centres, self.radii
+
+        def find(vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            order, _ = _by_promise(vectors @ user_axes, centres, radii)
+            return (order == wanted[:, None]).argmax(axis=1) + 1
+
+        @F.arrow_udf("bigint")
+        def place(factors: pa.Array, wanted: pa.Array) -> pa.Array:
+            parts = (_in_parts(rows) for rows in (matrix_of(factors), wanted.to_numpy()))
+            return pa.array(np.concatenate(list(map(find, *parts))))
+
+        return place("factors", group)
+
     def search(
         self,
         users: DataFrame,
@@ -153,6 +166,15 @@ class _Groups:
         return search_shelves(visits, shelves, exclude, n)
 
 
+def _by_promise(
+    points: np.ndarray, centres: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each user the groups by falling promise and, by group number, the most they can score."""
+    middles, reach = points @ centres.T, np.outer(np.linalg.norm(points, axis=1), radii)
+    # A group's best item seldom lies straight in the user's direction.
+    return np.argsort(-(middles + reach / 3), axis=1, kind="stable"), middles + reach
+
+
 def _sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key), key).limit(size)
 

@@ -259,7 +259,12 @@ def _contenders(
         hopeful = np.flatnonzero(scores.max(axis=1).astype(np.float32) >= to_beat[batch])
         scores = scores[hopeful].astype(np.float32)
         bar = np.maximum(np.partition(scores, -n, axis=1)[:, -n], _LOWEST)
-        rows, columns = np.divmod(np.flatnonzero(scores >= bar[:, None]), len(items))
+        reaching = scores >= bar[:, None]
+        if np.count_nonzero(reaching) > 2 * n * len(scores):
+            # Books with the same buyers all tie, and only the n with the lowest ids can be listed.
+            tied = scores == bar[:, None]
+            reaching &= ~tied | (tied.cumsum(axis=1) <= n)
+        rows, columns = np.divmod(np.flatnonzero(reaching), len(items))
         found, rows = scores[rows, columns].astype(np.float64), first + hopeful[rows]
         good = found >= to_beat[rows]
         yield rows[good], item_ids[columns[good]], found[good]
