@@ -97,33 +97,57 @@ def _documents(ratings: DataFrame, item_terms: DataFrame, term: str) -> tuple[Da
     total, heavy_users = loads.agg(F.sum("n"), F.collect_list(heavy_user)).first()
     n_tasks = max(task_slots(ratings.sparkSession), ceil((total or 0) / TERMS_PER_TASK))
 
+    pieces = _pieces(terms, lengths, term)
     if fits_a_broadcast(terms):
-        bought = spread(pairs, *pairs.columns).join(F.broadcast(terms), "item_id")
+        bought = spread(pairs, *pairs.columns).join(F.broadcast(pieces), "item_id")
     else:
-        bought = _join_in_pieces(pairs, terms, lengths, term)
-    lane = F.when(F.col("user_id").isin(heavy_users), bucket(n_tasks, term)).otherwise(0)
-    dealt = bought.select("user_id", lane.alias("lane"), term, "n")
-    together = dealt.repartition(n_tasks, "user_id", "lane").groupBy("user_id", "lane", term)
-    return together.agg(F.sum("n").alias("n")).drop("lane"), n_tasks
+        bought = _join_in_pieces(pairs, pieces, lengths)
+    together = _in_lanes(bought, heavy_users, n_tasks).repartition(n_tasks, "user_id", "lane")
+    counts = together.select("user_id", "lane", F.inline(F.arrays_zip("terms", "counts")))
+    per_term = counts.groupBy("user_id", "lane", F.col("terms").alias(term))
+    return per_term.agg(F.sum("counts").alias("n")).drop("lane"), n_tasks
 
 
-def _join_in_pieces(
-    pairs: DataFrame, item_terms: DataFrame, lengths: DataFrame, term: str
-) -> DataFrame:
-    """Join so that no input row has many more matches than ``TERMS_PER_PIECE``.
+def _n_pieces() -> Column:
+    return F.ceil(F.col("length") / TERMS_PER_PIECE).cast("int")
 
-    Spark judges a join's skew by its input, and would miss a popular book with a very long text.
+
+def _pieces(item_terms: DataFrame, lengths: DataFrame, term: str) -> DataFrame:
+    """Each item's ``terms`` and ``counts`` as arrays, of about ``TERMS_PER_PIECE`` at most.
+
+    In this form they are shuffled to their buyers in fewer bytes than as a row per term.
     """
-    n_pieces = F.ceil(F.col("length") / TERMS_PER_PIECE).cast("int")
-    pieces = item_terms.join(lengths, "item_id").select(
-        "item_id", bucket(n_pieces, term).alias("piece"), term, "n"
+    return (
+        skew_join(item_terms, lengths, "item_id")
+        .groupBy("item_id", bucket(_n_pieces(), term).alias("piece"))
+        .agg(F.collect_list(F.struct(F.col(term).alias("term"), "n")).alias("entries"))
+        .select("item_id", "piece", "entries.term", "entries.n")
+        .toDF("item_id", "piece", "terms", "counts")
     )
+
+
+def _join_in_pieces(pairs: DataFrame, pieces: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Join so that no input row meets many more terms than ``TERMS_PER_PIECE``.
+
+    Spark judges a join's skew by its input, and would miss a popular book with a very long text.
+    """
     wanted = skew_join(pairs, lengths, "item_id").select(
-        "user_id", "item_id", F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("piece")
+        "user_id", "item_id", F.explode(F.sequence(F.lit(0), _n_pieces() - 1)).alias("piece")
     )
     return skew_join(wanted, pieces, ["item_id", "piece"])
 
 
+def _in_lanes(bought: DataFrame, heavy_users: list[int], n_lanes: int) -> DataFrame:
+    """Give each piece a ``lane``. Those of heavy users fall apart, into a lane for each term."""
+    all_places = F.sequence(F.lit(1), F.size("terms"))
+    place = F.explode_outer(F.when(F.col("user_id").isin(heavy_users), all_places))
+    return bought.withColumn("place", place).select(
+        "user_id",
+        F.nvl2("place", bucket(n_lanes, F.slice("terms", "place", 1)), F.lit(0)).alias("lane"),
+        *(F.coalesce(F.slice(name, "place", 1), name).alias(name) for name in ("terms", "counts")),
+    )
+
+
 def _sorted_counts() -> Column:
     known = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "n"))
     return F.sort_array(F.collect_list(known))
