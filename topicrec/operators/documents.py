@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicrec.functions.hashing import bucket
-from topicrec.operators.joins import fits_a_broadcast, skew_join, spread
+from topicrec.operators.joins import fits_a_broadcast, skew_join
 from topicrec.operators.ranking import number_rows
 from topicrec.session import task_slots
 from topicrec.sources.scratch import materialize
@@ -96,12 +96,14 @@ def _documents(ratings: DataFrame, item_terms: DataFrame, term: str) -> tuple[Da
     heavy_user = F.when(F.col("n") > TERMS_PER_TASK / 4, F.col("user_id"))
     total, heavy_users = loads.agg(F.sum("n"), F.collect_list(heavy_user)).first()
     n_tasks = max(task_slots(ratings.sparkSession), ceil((total or 0) / TERMS_PER_TASK))
+    # Passing terms on takes a fraction of the memory that summing them does.
+    n_joiners = max(task_slots(ratings.sparkSession), n_tasks // 4)
 
     pieces = _pieces(terms, lengths, term)
     if fits_a_broadcast(terms):
-        bought = spread(pairs, *pairs.columns).join(F.broadcast(pieces), "item_id")
+        bought = pairs.repartition(n_joiners, *pairs.columns).join(F.broadcast(pieces), "item_id")
     else:
-        bought = _join_in_pieces(pairs, pieces, lengths)
+        bought = _join_in_pieces(pairs, pieces, lengths, n_joiners)
     together = _in_lanes(bought, heavy_users, n_tasks).repartition(n_tasks, "user_id", "lane")
     counts = together.select("user_id", "lane", F.inline(F.arrays_zip("terms", "counts")))
     per_term = counts.groupBy("user_id", "lane", F.col("terms").alias(term))
@@ -126,15 +128,29 @@ def _pieces(item_terms: DataFrame, lengths: DataFrame, term: str) -> DataFrame:
     )
 
 
-def _join_in_pieces(pairs: DataFrame, pieces: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Join so that no input row meets many more terms than ``TERMS_PER_PIECE``.
+def _join_in_pieces(
+    pairs: DataFrame, pieces: DataFrame, lengths: DataFrame, n_tasks: int
+) -> DataFrame:
+    """Join in tasks that put out about equally many terms.
 
-    Spark judges a join's skew by its input, and would miss a popular book with a very long text.
+    Spark sizes a join's tasks and judges its skew by the input, which is many times smaller. The
+    buyers of a popular book share out copies of its pieces, so that no key outweighs a task.
     """
-    wanted = skew_join(pairs, lengths, "item_id").select(
-        "user_id", "item_id", F.explode(F.sequence(F.lit(0), _n_pieces() - 1)).alias("piece")
+    load = F.col("count") * F.least("length", F.lit(TERMS_PER_PIECE))
+    items = pairs.groupBy("item_id").count().join(lengths, "item_id")
+    n_copies = F.ceil(4 * load / TERMS_PER_TASK).cast("int").alias("n_copies")
+    items = materialize(items.select("item_id", "length", n_copies), "copies")
+    wanted = skew_join(pairs, items, "item_id").select(
+        "user_id",
+        "item_id",
+        F.explode(F.sequence(F.lit(0), _n_pieces() - 1)).alias("piece"),
+        bucket(F.col("n_copies"), "user_id").alias("copy"),
     )
-    return skew_join(wanted, pieces, ["item_id", "piece"])
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)).alias("copy")
+    copies = pieces.join(items, "item_id").select(*pieces.columns, every_copy)
+    keys = ["item_id", "piece", "copy"]
+    wanted, copies = (rows.repartition(n_tasks, *keys) for rows in (wanted, copies))
+    return wanted.join(copies.hint("merge"), keys)
 
 
 def _in_lanes(bought: DataFrame, heavy_users: list[int], n_lanes: int) -> DataFrame:
